@@ -7,12 +7,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tripmill.functions.columns import FLOAT_TYPES, finite, nan_as_null
+from tripmill.functions.times import MICROSECOND, interval, midnight
 
 # Accepted spellings. Spaces may surround each.
 PLAIN_INTEGER = r"\A *[+-]?\d++ *\z"
 DECIMAL_NUMBER = r"\A *[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)? *\z"
 WALL_CLOCK_TIME = r"\A *(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(?:\.\d{1,6})? *\z"
 
+_WHOLE_NUMBER = r"\A *[+-]?\d++(?:\.0*+)? *\z"
 _BIGINT_BOUND = float(2**63)
 
 
@@ -32,7 +34,7 @@ def text_to_integer(text: Column) -> Column:
     # Testing the magnitude first keeps extreme exponents out of decimal arithmetic.
     in_range = F.abs(text.try_cast("double")).between(1, _BIGINT_BOUND)
     return (
-        F.when(text.rlike(PLAIN_INTEGER), text.try_cast("bigint"))
+        F.when(text.rlike(_WHOLE_NUMBER), F.substring_index(text, ".", 1).try_cast("bigint"))
         .when(~text.rlike(DECIMAL_NUMBER), None)
         .when(digits == "", 0)
         .when(in_range & (digits == _significant_digits(nearest.cast("string"))), nearest)
@@ -70,7 +72,7 @@ def convert(value: Column, source_type: str, target_type: str) -> Column:
         return number_to_integer(value)
     if (source_type, target_type) == ("timestamp", "timestamp_ntz"):
         # Publishers that store wall-clock times as instants write them as if the clock showed UTC.
-        return F.expr("TIMESTAMP_NTZ '1970-01-01'") + (value - F.timestamp_micros(F.lit(0)))
+        return midnight("1970-01-01") + interval(MICROSECOND) * F.unix_micros(value)
     return value.try_cast(target_type)
 
 

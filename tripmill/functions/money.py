@@ -4,6 +4,8 @@ Adding such amounts directly gives last digits that depend on the order of the r
 cents add up exactly in a double, so sums are taken in cents and converted back at the end.
 """
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,10 +22,8 @@ def cents(amount: ColumnOrName) -> Column:
 
 def nearest_cent(amount: ColumnOrName) -> Column:
     """An amount as a whole number of cents, halves going away from zero."""
-    scaled = column(amount) * 100
-    whole = F.rint(scaled)
-    # ``round`` goes through decimal text, so it is kept for the halves, which ``rint`` sends to even.
-    return F.when(F.abs(scaled - whole) == 0.5, F.round(scaled)).otherwise(whole)
+    # ``round`` is slow, as it goes through decimal text. A factor just above 100 tips halves for ``rint``.
+    return F.rint(column(amount) * math.nextafter(100, math.inf))
 
 
 def to_amount(total_cents: ColumnOrName) -> Column:

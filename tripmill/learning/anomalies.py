@@ -6,10 +6,10 @@ anomalies among the peers hardly move, and are learnt from histograms of bounded
 """
 
 import operator
-from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions.columns import all_present, finite
@@ -17,6 +17,22 @@ from tripmill.learning.features import distance_band, is_weekend, trip_minutes
 from tripmill.schema import CHARGES, PICKUP, ROUTE
 from tripmill.scratch import materialize
 
+
+class Aspect(NamedTuple):
+    """What makes trips peers of each other in one respect, and the least spread that peers are granted."""
+
+    peers: tuple[str, ...]
+    min_spread: float
+
+
+ASPECTS = {
+    "distance": Aspect(ROUTE, 0.1),
+    "duration": Aspect(("distance_band", "hour", "weekend"), 0.2),
+    "fare": Aspect(("distance_band", "ratecodeid", "year"), 0.15),
+    "tip": Aspect(("distance_band", "payment_type"), 0.5),
+    "total": Aspect(("vendorid",), 0.5),
+}
+
 # Peer groups smaller than this borrow the norm of all trips.
 MIN_PEERS = 10
 
@@ -29,48 +45,44 @@ _BINS_PER_UNIT = 50
 _QUARTILE_RANGE = 1.349
 
 
-@dataclass(frozen=True)
-class _Aspect:
-    """A quantity, the columns that define a trip's peers for it, and the least spread that they are granted."""
-
-    quantity: Column
-    peers: list[Column | str]
-    min_spread: float
+def _readings(trips: DataFrame) -> DataFrame:
+    """Each trip's value and peer group in every aspect.
 
-    @property
-    def value(self) -> Column:
-        """The quantity on a scale that is logarithmic for large values and still has zero and negative ones."""
-        return F.asinh(finite(self.quantity))
-
-    @property
-    def peer_group(self) -> Column:
-        """A key for the peers. The null flags keep a missing value from letting the next one take its place."""
-        return F.xxhash64(*self.peers, *map(F.isnull, self.peers))
-
-
-def _aspects() -> dict[str, _Aspect]:
-    charges = reduce(operator.add, (F.zeroifnull(finite(name)) for name in CHARGES))
-    return {
-        "distance": _Aspect(F.col("trip_distance"), list(ROUTE), 0.1),
-        "duration": _Aspect(trip_minutes(), [distance_band(4), F.hour(PICKUP), is_weekend()], 0.2),
-        "fare": _Aspect(F.col("fare_amount"), [distance_band(4), "ratecodeid", F.year(PICKUP)], 0.15),
-        "tip": _Aspect(F.col("tip_amount"), [distance_band(1), "payment_type"], 0.5),
-        "total": _Aspect(F.col("total_amount") - charges, ["vendorid"], 0.5),
+    Values are on the ``asinh`` scale, which is logarithmic for large ones and yet has zero and negatives.
+    """
+    quantities = {
+        "distance": F.col("trip_distance"),
+        "duration": trip_minutes(),
+        "fare": F.col("fare_amount"),
+        "tip": F.col("tip_amount"),
+        "total": F.col("total_amount") - reduce(operator.add, map(F.zeroifnull, CHARGES)),
     }
+    context = {
+        "distance_band": distance_band(4),
+        "hour": F.hour(PICKUP),
+        "weekend": is_weekend().cast("int"),
+        "year": F.year(PICKUP),
+    }
+    # A hash skips nulls, which would let the next column take their place.
+    peer_groups = [
+        F.xxhash64(*[F.coalesce(peer, F.lit(-1_000)) for peer in aspect.peers]).alias(f"{name}_peers")
+        for name, aspect in ASPECTS.items()
+    ]
+    values = [F.asinh(finite(name)).alias(name) for name in ASPECTS]
+    return trips.withColumns(quantities | context).select("row_id", *values, *peer_groups)
 
 
 def learn_norms(trips: DataFrame) -> DataFrame:
-    """The ``centre`` and ``spread`` per aspect and peer group; a null group stands for all trips."""
-    readings = [
-        F.struct(
-            F.lit(name).alias("aspect"),
-            aspect.peer_group.alias("peer_group"),
-            (F.rint(aspect.value * _BINS_PER_UNIT) / _BINS_PER_UNIT).alias("bin"),
-        )
-        for name, aspect in _aspects().items()
-    ]
-    histograms = trips.select(F.inline(F.array(*readings))).where(all_present("bin")).groupBy("aspect", "peer_group", "bin").count()
-    quartiles = F.percentile("bin", [0.25, 0.5, 0.75], F.col("count"))
+    """The ``centre`` and ``spread`` per ``aspect`` and ``peer_group``; a null group stands for all trips."""
+    binned = ", ".join(f"'{name}', {name}_peers, bigint(rint({name} * {_BINS_PER_UNIT}))" for name in ASPECTS)
+    histograms = (
+        _readings(trips)
+        .selectExpr(f"stack({len(ASPECTS)}, {binned}) AS (aspect, peer_group, bin)")
+        .where(all_present("bin"))
+        .groupBy("aspect", "peer_group", "bin")
+        .count()
+    )
+    quartiles = F.percentile(F.col("bin") / _BINS_PER_UNIT, [0.25, 0.5, 0.75], F.col("count"))
     return (
         histograms.groupingSets([["aspect", "peer_group"], ["aspect"]], "aspect", "peer_group")
         .agg(
@@ -88,28 +100,25 @@ def score_trips(trips: DataFrame, norms: DataFrame) -> DataFrame:
     ``anomaly_score`` is the length of the vector of deviations and ``main_aspect`` names the largest. An
     aspect that cannot be measured has a null deviation and adds nothing.
     """
-    aspects = _aspects()
     norms = materialize(norms)
-    general = {norm.aspect: norm for norm in norms.where(F.col("peer_group").isNull()).take(len(aspects))}
-    deviations = {}
-    for name, aspect in aspects.items():
-        own = norms.where(F.col("aspect") == name).select(
-            F.col("peer_group").alias(f"{name}_peers"), F.struct("centre", "spread").alias(f"{name}_norm")
-        )
-        trips = trips.join(own, aspect.peer_group == F.col(f"{name}_peers"), "left")
+    general = {norm.aspect: norm for norm in norms.where(F.col("peer_group").isNull()).take(len(ASPECTS))}
+    readings, deviations = _readings(trips), {}
+    for name, aspect in ASPECTS.items():
+        own = norms.where(F.col("aspect") == name).select("peer_group", "centre", "spread")
+        readings = readings.join(own.toDF(f"{name}_peers", f"{name}_centre", f"{name}_spread"), f"{name}_peers", "left")
         centre, spread = (
-            F.coalesce(f"{name}_norm.{part}", F.lit(general[name][part] if name in general else None))
+            F.coalesce(f"{name}_{part}", F.lit(getattr(general.get(name), part, None)))
             for part in ("centre", "spread")
         )
-        deviations[f"{name}_deviation"] = (aspect.value - centre) / F.greatest(spread, F.lit(aspect.min_spread))
-
-    sizes = {name: F.abs(f"{name}_deviation") for name in aspects}
-    score = F.sqrt(reduce(operator.add, (F.zeroifnull(size * size) for size in sizes.values())))
-    largest = F.greatest(*sizes.values())
-    return trips.withColumns(deviations).select(
-        "row_id",
-        score.alias("anomaly_score"),
-        (score >= ANOMALY_SCORE).alias("is_anomaly"),
-        F.coalesce(*[F.when(size == largest, name) for name, size in sizes.items()]).alias("main_aspect"),
-        *deviations,
+        deviations[f"{name}_deviation"] = (F.col(name) - centre) / F.greatest(spread, F.lit(aspect.min_spread))
+
+    sizes = F.col("sizes")
+    squares = F.aggregate(sizes, F.lit(0.0), lambda total, size: total + F.coalesce(size * size, F.lit(0.0)))
+    largest = F.array_position(sizes, F.array_max(sizes)).cast("int") - 1
+    return (
+        readings.withColumns(deviations)
+        .withColumn("sizes", F.array(*map(F.abs, deviations)))
+        .withColumns({"anomaly_score": F.sqrt(squares), "main_aspect": F.get(F.lit(list(ASPECTS)), largest)})
+        .withColumn("is_anomaly", F.col("anomaly_score") >= ANOMALY_SCORE)
+        .select("row_id", "anomaly_score", "is_anomaly", "main_aspect", *deviations)
     )

@@ -2,52 +2,65 @@
 
 import math
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.scratch import materialize
+from tripmill.scratch import materialize, materialize_measured
 
-_STEPS_PER_CHECK = 8
 
-
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
+def page_rank(
+    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9, block_nodes: int = 1_000
+) -> DataFrame:
     """Each ``node``'s ``score``: the share of time that a random walker spends there.
 
     ``edges`` has ``source``, ``target`` and a positive ``weight``. With probability ``damping`` the walker
     follows an edge chosen by weight; otherwise, and at a dead end, it jumps to any node. The scores add up
     to 1, and their errors to at most ``tolerance``.
+
+    Jumps of both kinds land evenly, so the scores are proportional to the visits that follow from one
+    landing at every node. These are found by block Jacobi iteration: the nodes are hashed into blocks of
+    about ``block_nodes``, a task solves one block exactly, and joins carry the flow between the blocks.
+    Plain power iteration would need a Spark stage for each of about a hundred steps.
     """
     if not 0 < damping < 1:
         raise ValueError(f"damping must lie between 0 and 1, got {damping}")
-    links = materialize(_transitions(materialize(edges)))
-    # Jumps of both kinds land evenly, so they only scale the result. Counting the visits that follow from
-    # one landing at every node, and normalising at the end, saves a global sum in each step.
-    visits = links.select(F.col("target").alias("node")).distinct().withColumn("visits", F.lit(1 / (1 - damping)))
-    shrinkage = damping**_STEPS_PER_CHECK
-    error = math.inf
-    while error > tolerance:
-        stepped = visits
-        for _ in range(_STEPS_PER_CHECK):
-            stepped = _step(links, stepped, damping)
-        visits = materialize(stepped.join(visits.select("node", F.col("visits").alias("before")), "node"))
-        total, change = visits.agg(F.sum("visits"), F.sum(F.abs(F.col("visits") - F.col("before")))).first()
-        error = 2 * change / total * shrinkage / (1 - shrinkage) if total else 0
-    return visits.select("node", (F.col("visits") / total).alias("score"))
-
-
-def _transitions(edges: DataFrame) -> DataFrame:
-    """Each edge's share of its source's weight, plus idle loops that keep unreached nodes in the result."""
     outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    shares = edges.join(outgoing, "source").select("source", "target", F.expr("weight / outgoing").alias("share"))
-    nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    return shares.union(nodes.select("node", "node", F.lit(0.0)))
-
-
-def _step(links: DataFrame, visits: DataFrame, damping: float) -> DataFrame:
-    # Visits come out of a step partitioned by node, so a hash join needs no further exchange of them.
-    leaving = visits.select(F.col("node").alias("source"), "visits").hint("shuffle_hash")
-    return (
-        links.join(leaving, "source")
-        .groupBy(F.col("target").alias("node"))
-        .agg((1 + damping * F.sum(F.col("share") * F.col("visits"))).alias("visits"))
-    )
+    links = materialize(edges.join(outgoing, "source").selectExpr("source", "target", "weight / outgoing AS share"))
+    landings = links.selectExpr("explode(array(source, target)) AS node", "1D AS inflow").distinct()
+    blocks = math.ceil(landings.count() / block_nodes)
+    if not blocks:
+        return landings.toDF("node", "score")
+
+    is_inner = _block_of("source", blocks) == _block_of("target", blocks)
+    inflows, total = landings, 0.0
+    while True:
+        solved = _solve_blocks(inflows, links.where(is_inner), blocks, damping)
+        earlier_total = total
+        visits, (total,) = materialize_measured(solved, F.sum("visits"))
+        # Visits only grow, and what is still to come is bounded by a geometric series.
+        if blocks == 1 or 2 * (total - earlier_total) * damping / (1 - damping) <= tolerance * total:
+            return visits.select("node", (F.col("visits") / total).alias("score"))
+        crossing = links.where(~is_inner).join(visits.withColumnRenamed("node", "source"), "source")
+        arriving = crossing.select("target", damping * F.col("share") * F.col("visits"))
+        inflows = landings.union(arriving).groupBy("node").agg(F.sum("inflow").alias("inflow"))
+
+
+def _block_of(node: str, blocks: int) -> Column:
+    return F.pmod(F.xxhash64(node), F.lit(blocks))
+
+
+def _solve_blocks(inflows: DataFrame, inner_links: DataFrame, blocks: int, damping: float) -> DataFrame:
+    """The ``visits`` of each ``node`` when its block's inflow circulates within the block."""
+
+    # Nested, the function is sent to the executors as it is, and they don't need this package.
+    def solve(nodes: pa.Table, links: pa.Table) -> pa.Table:
+        nodes = nodes.sort_by("node")
+        target, source = (np.searchsorted(nodes["node"], links[end]) for end in ("target", "source"))
+        system = np.identity(len(nodes))
+        np.subtract.at(system, (target, source), damping * links["share"].to_numpy())
+        return pa.table({"node": nodes["node"], "visits": np.linalg.solve(system, nodes["inflow"])})
+
+    grouped = inflows.groupBy(_block_of("node", blocks)).cogroup(inner_links.groupBy(_block_of("source", blocks)))
+    return grouped.applyInArrow(solve, "node bigint, visits double")

@@ -5,10 +5,10 @@ that would if edges were drawn at random. Unlike the first share alone, one all-
 maximise it.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmill.scratch import materialize
+from tripmill.scratch import materialize, materialize_measured
 
 
 def communities(edges: DataFrame, resolution: float = 1.0, min_gain: float = 1e-3) -> DataFrame:
@@ -17,8 +17,9 @@ def communities(edges: DataFrame, resolution: float = 1.0, min_gain: float = 1e-
     ``edges`` has ``source``, ``target`` and a positive ``weight``; direction is ignored. A higher
     ``resolution`` gives smaller communities. The search ends when a step adds less than ``min_gain``.
     """
-    both_ways = F.array(F.struct("source", "target"), F.expr("struct(target AS source, source AS target)"))
-    graph = _summed(edges.select(F.inline(both_ways), "weight"))
+    both_ways = edges.select("source", "target", "weight").union(edges.select("target", "source", "weight"))
+    # A loop without weight at every node makes staying put one of its choices.
+    graph = _summed(both_ways.union(both_ways.select("source", "source", F.lit(0))))
     total_weight = graph.agg(F.sum("weight")).first()[0]
     assigned = graph.select(F.col("source").alias("node"), F.col("source").alias("community")).distinct()
     while total_weight and (grouping := _group_nodes(graph, total_weight, resolution, min_gain)) is not None:
@@ -39,54 +40,57 @@ def _relabel(rows: DataFrame, column: str, grouping: DataFrame) -> DataFrame:
     return rows.join(labels, column).withColumn(column, F.col("label")).drop("label")
 
 
-def _group_nodes(graph: DataFrame, total_weight: float, resolution: float, min_gain: float) -> DataFrame | None:
+def _group_nodes(
+    graph: DataFrame, total_weight: float, resolution: float, min_gain: float
+) -> DataFrame | None:
     """Move nodes, each alone at first, for as long as that pays. ``None`` means that it never did."""
     alone = graph.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
-    members = materialize(alone.withColumn("community", F.col("node")))
+    members = materialize(alone.selectExpr("*", "node AS community", "degree AS volume", "1L AS nodes"))
     best, best_quality = None, None
     while True:
-        moved = materialize(_move(graph, members, resolution / total_weight))
-        quality, movers = moved.agg(F.sum("fit_before") / total_weight, F.count_if("has_moved")).first()
+        moved, (quality, movers) = materialize_measured(
+            _move(graph, members, resolution / total_weight),
+            F.sum("fit_before") / total_weight,
+            F.count_if("has_moved"),
+        )
         if best_quality is not None:
             if quality < best_quality + min_gain:
                 return best
             best = members
         if not movers:
             return best
-        members, best_quality = moved.select("node", "degree", "community"), quality
+        members, best_quality = moved.select(members.columns), quality
 
 
 def _move(graph: DataFrame, members: DataFrame, penalty: float) -> DataFrame:
     """Put every node in the neighbouring community that it fits best.
 
-    ``fit_before`` rates the community that it was in. Summed over all nodes and divided by the total weight,
-    it is the modularity of ``members`` up to a constant.
+    ``members`` gives each node's ``degree`` and its community's summed ``volume`` and number of ``nodes``.
+    ``fit_before`` rates the community that a node was in. Summed over all nodes and divided by the total
+    weight, it is the modularity of ``members`` up to a constant.
     """
-    sizes = members.groupBy("community").agg(F.sum("degree").alias("volume"), F.count("*").alias("nodes"))
-    pull = (
-        _relabel(graph.where("source != target"), "target", members)
-        .select(F.col("source").alias("node"), F.col("target").alias("choice"), "weight")
-        .union(members.select("node", "community", F.lit(0)))
-        .groupBy("node", "choice")
-        .agg(F.sum("weight").alias("weight"))
-    )
+    own = members.toDF("source", "degree", "home", "home_volume", "home_nodes")
+    neighbours = members.toDF("target", "target_degree", "choice", "volume", "nodes")
     choices = (
-        pull.join(members, "node")
-        .join(sizes.withColumnRenamed("community", "choice"), "choice")
-        .join(sizes.toDF("community", "own_volume", "own_nodes"), "community")
+        graph.join(own, "source")
+        .join(neighbours, "target")
+        .groupBy("source", "degree", "home", "home_nodes", "choice", "volume", "nodes")
+        # A node takes its loop along wherever it goes.
+        .agg(F.expr("sum(if(source = target, 0, weight)) AS weight"))
     )
-    stays = F.col("choice") == F.col("community")
     # Two lone nodes that choose each other would swap forever, so only the lighter one may go.
-    would_swap = F.expr("nodes = 1 AND own_nodes = 1 AND (volume < degree OR volume = degree AND choice > community)")
-    others_volume = F.col("volume") - F.when(stays, F.col("degree")).otherwise(0)
-    fit = F.col("weight") - penalty * F.col("degree") * others_volume
+    would_swap = F.expr("nodes = 1 AND home_nodes = 1 AND (volume, home) < (degree, choice)")
+    stays = F.expr("choice = home")
+    fit = F.col("weight") - penalty * F.col("degree") * F.expr("volume - if(choice = home, degree, 0)")
     favourite = F.max_by("choice", F.struct(fit, stays, "choice"))
+    community = Window.partitionBy("community")
     return (
         choices.where(~would_swap)
-        .groupBy("node", "degree")
+        .groupBy(F.col("source").alias("node"), "degree", "home")
         .agg(
             favourite.alias("community"),
-            (favourite != F.max("community")).alias("has_moved"),
+            (favourite != F.col("home")).alias("has_moved"),
             F.max(F.when(stays, fit)).alias("fit_before"),
         )
+        .withColumns({"volume": F.sum("degree").over(community), "nodes": F.count("*").over(community)})
     )

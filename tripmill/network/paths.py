@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.scratch import materialize
+from tripmill.session import shuffle_tasks
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
@@ -16,15 +17,24 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     best = materialize(edges.select("source", "target", "weight", F.lit(1).cast("bigint").alias("legs")))
     length = 1
     while not (longest := best.where(F.col("legs") == length)).isEmpty():
-        head, tail = longest.alias("head"), best.alias("tail")
-        extended = head.join(tail, F.expr("head.target = tail.source AND head.source != tail.target")).selectExpr(
-            "head.source", "tail.target", "head.weight + tail.weight AS weight", "head.legs + tail.legs AS legs"
-        )
-        best = materialize(_best_per_pair(best.unionByName(extended)))
+        best = materialize(_best_per_pair(best.unionByName(_chained(longest, best))))
         length *= 2
     return best
 
 
+def _chained(heads: DataFrame, tails: DataFrame) -> DataFrame:
+    """Every head continued by every tail that starts at its end and doesn't lead back to its start."""
+    # The join yields far more rows than it reads, so it is spread out however small its input is.
+    tasks = shuffle_tasks(heads.sparkSession)
+    heads = heads.toDF("source", "via", "head_weight", "head_legs").repartition(tasks, "via")
+    tails = tails.withColumnRenamed("source", "via").repartition(tasks, "via")
+    return (
+        heads.join(tails, "via")
+        .where("source != target")
+        .selectExpr("source", "target", "head_weight + weight AS weight", "head_legs + legs AS legs")
+    )
+
+
 def _best_per_pair(paths: DataFrame) -> DataFrame:
     # The minimum of a number is taken in a hash table, which leaves few rows for that of a struct, a sort.
     return (

@@ -1,6 +1,6 @@
 """The graph algorithms applied to trips. The trips are read once, to be condensed into one edge per route."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmill.functions.times import SECOND, whole_units_between
@@ -56,9 +56,11 @@ def zone_districts(trips: DataFrame, resolution: float = 1.0) -> DataFrame:
         .groupBy(F.col("source").alias("locationid"))
         .agg(F.sum("weight").alias("departures"), F.sum(F.when(stays, F.col("weight"))).alias("internal_departures"))
     )
-    zones = districts.join(departures, "locationid", "left").fillna(0)
-    totals = zones.groupBy("district_id").agg(
-        F.count("*").alias("district_size"),
-        F.try_divide(F.sum("internal_departures"), F.sum("departures")).alias("district_internal_share"),
+    district = Window.partitionBy("district_id")
+    internal, total = F.sum("internal_departures").over(district), F.sum("departures").over(district)
+    return (
+        districts.join(departures, "locationid", "left")
+        .fillna(0)
+        .withColumn("district_size", F.count("*").over(district))
+        .withColumn("district_internal_share", F.try_divide(internal, total))
     )
-    return zones.join(totals, "district_id").select(*zones.columns, "district_size", "district_internal_share")

@@ -5,6 +5,7 @@ typed in one pass, in a batch or in a stream.
 """
 
 from collections.abc import Iterable, Mapping
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,47 +27,68 @@ def header_columns(headers: DataFrame, required: Iterable[str] = ()) -> DataFram
     return named.withColumn("missing", F.array_except(F.lit(list(required)).cast("array<string>"), "names"))
 
 
-def parse_csv(text: CsvText, required: Mapping[str, str], optional: Mapping[str, str] | None = None) -> DataFrame:
+def parse_csv(
+    text: CsvText, required: Mapping[str, str], optional: Mapping[str, str] | None = None
+) -> DataFrame:
     """Type every non-empty line, or tell why it cannot be typed.
 
     The result has ``source_file``, ``line_id``, the required and optional columns, ``reject_reason`` and
     ``line_text``. The last two are null for a good line. An optional column is null in files without it.
+    Store or cache the result before filtering it, or Spark will parse each line again for the filter.
     """
     types = {**required, **(optional or {})}
-    places = F.transform(F.lit(list(types)), lambda name: F.array_position("names", name).cast("int") - 1)
+    # Columns of one type are converted together, as an array. With an expression per column, the code that
+    # Spark generates gets too long for the JVM to compile.
+    groups = {kind: [name for name in types if types[name] == kind] for kind in types.values()}
     layouts = header_columns(text.headers, required).select(
-        "source_file", F.size("names").alias("_width"), F.get("missing", 0).alias("_missing"), places.alias("_places")
+        "source_file",
+        F.size("names").alias("width"),
+        F.get("missing", 0).alias("missing"),
+        *[_places(names).alias(f"{kind}_places") for kind, names in groups.items()],
     )
-    lines = text.lines.where(F.col("line_text") != "").join(layouts, "source_file", "left")
-
-    texts, values, unfit = {}, {}, []
-    for index, (name, kind) in enumerate(types.items()):
-        raw, typed = f"_text_{index}", f"_value_{index}"
-        texts[raw] = field_value(F.get("_fields", F.col("_places")[index]))
-        values[typed] = convert(F.col(raw), "string", kind)
-        unfit.append(F.when(F.col(raw).isNotNull() & F.col(typed).isNull(), f"bad value in {name}"))
     reason = (
-        F.when(F.col("_width").isNull(), "no header")
-        .when(F.col("_missing").isNotNull(), F.concat(F.lit("header lacks "), "_missing"))
-        .when(F.col("_fields").isNull(), "broken quotes")
-        .when(F.size("_fields") != F.col("_width"), "wrong field count")
-        .otherwise(F.coalesce(*unfit))
+        F.when(F.col("width").isNull(), "no header")
+        .when(F.col("missing").isNotNull(), F.concat(F.lit("header lacks "), "missing"))
+        .when(F.col("fields").isNull(), "broken quotes")
+        .when(F.size("fields") != F.col("width"), "wrong field count")
+        .otherwise(F.concat(F.lit("bad value in "), F.coalesce(*starmap(_first_unfit, groups.items()))))
     )
     return (
-        lines.withColumn("_fields", split_fields(F.col("line_text")))
-        .withColumns(texts)
-        .withColumns(values)
+        text.lines.where(F.col("line_text") != "")
+        .join(layouts, "source_file", "left")
+        .withColumn("fields", split_fields(F.col("line_text")))
+        .withColumns({f"{kind}_texts": _texts(kind) for kind in groups})
+        .withColumns({f"{kind}_values": _values(kind) for kind in groups})
         .withColumn(REJECT_REASON, reason)
         .select(
             "source_file",
             "line_id",
-            *[F.col(typed).alias(name) for typed, name in zip(values, types, strict=True)],
+            *[F.get(f"{kind}_values", groups[kind].index(name)).alias(name) for name, kind in types.items()],
             REJECT_REASON,
             F.when(F.col(REJECT_REASON).isNotNull(), F.col("line_text")).alias("line_text"),
         )
     )
 
 
+def _places(names: list[str]) -> Column:
+    """Where each name stands in a header, from 0; -1 if it is absent."""
+    return F.transform(F.lit(names), lambda name: F.array_position("names", name).cast("int") - 1)
+
+
+def _texts(kind: str) -> Column:
+    return F.transform(f"{kind}_places", lambda place: field_value(F.get("fields", place)))
+
+
+def _values(kind: str) -> Column:
+    return F.transform(f"{kind}_texts", lambda text: convert(text, "string", kind))
+
+
+def _first_unfit(kind: str, names: list[str]) -> Column:
+    """The first of a type's columns whose text gave no value."""
+    lost = F.zip_with(f"{kind}_texts", f"{kind}_values", lambda text, value: text.isNotNull() & value.isNull())
+    return F.get(F.lit(names), F.array_position(lost, True).cast("int") - 1)
+
+
 def accepted_rows(parsed: DataFrame) -> DataFrame:
     """The good lines of ``parse_csv`` as typed rows."""
     return parsed.where(F.col(REJECT_REASON).isNull()).drop(REJECT_REASON, "line_text")

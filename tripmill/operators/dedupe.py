@@ -23,13 +23,14 @@ def _keep_one(
 ) -> DataFrame:
     """Aggregate rather than rank, so that a hot key shrinks in every task before the shuffle.
 
-    ``order`` must be unique and not null. Spark sorts in order to aggregate text; a leading hash of the
+    ``order`` must be unique and not null. Spark sorts in order to aggregate a struct; a leading hash of the
     key settles nearly all of those comparisons at once.
     """
-    picked = [pick(column(name), column(order)).alias(name) for name in rows.columns if name not in keys]
+    details = F.struct(*[column(name) for name in rows.columns if name not in keys])
     key_columns = [column(name) for name in keys]
     return (
-        rows.groupBy(F.xxhash64(*key_columns), *key_columns)
-        .agg(*picked, F.count("*").alias("copies"))
+        rows.groupBy(F.hash(*key_columns), *key_columns)
+        .agg(pick(details, column(order)).alias("_kept"), F.count("*").alias("copies"))
+        .select(*key_columns, "_kept.*", "copies")
         .select(*map(column, rows.columns), "copies")
     )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tripmill.functions.columns import ColumnOrName, column
 from tripmill.operators.combine import join_null_safe
 from tripmill.scratch import materialize
+from tripmill.session import shuffle_tasks
 
 _SLICE = "_slice"
 
@@ -79,9 +80,8 @@ def with_running(
     rows form one group.
     """
     sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id()))
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     in_slice = Window.partitionBy(_SLICE, *keys).orderBy(*order)
-    own = sliced.repartitionById(tasks, _SLICE).withColumns(
+    own = sliced.repartitionById(shuffle_tasks(rows.sparkSession), _SLICE).withColumns(
         {name: each.aggregate(each.value).over(each.own_rows(in_slice)) for name, each in aggregates.items()}
     )
     # Only the first and the last group of a slice can continue elsewhere: at most two rows per slice.

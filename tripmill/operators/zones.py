@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tripmill.functions.conversion import text_to_integer
 from tripmill.operators.csv_columns import accepted_rows, parse_csv
+from tripmill.scratch import materialize
 from tripmill.sources.csv_text import CsvText
 
 # The header names of the lookup file, in lower case.
@@ -18,9 +19,10 @@ def parse_zones(text: CsvText, other_types: Mapping[str, str] | None = None) ->
 
     Malformed lines give no row. An id that is no integer becomes null, and repeated ids stay.
     """
-    entries = accepted_rows(parse_csv(text, dict.fromkeys(ZONE_FILE_COLUMNS, "string"), other_types))
+    parsed = materialize(parse_csv(text, dict.fromkeys(ZONE_FILE_COLUMNS, "string"), other_types))
     return (
-        entries.drop("source_file", "line_id")
+        accepted_rows(parsed)
+        .drop("source_file", "line_id")
         .withColumn("locationid", text_to_integer(F.col("locationid")))
         .withColumnRenamed("zone", "zone_name")
     )

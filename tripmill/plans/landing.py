@@ -5,10 +5,10 @@ drift, and land side by side so that a failing one holds up none of the rest.
 """
 
 import logging
-import time
 from collections.abc import Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from time import sleep
 
 from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
@@ -105,7 +105,7 @@ class _Dataset:
         for attempt in range(1, self.policy.attempts + 1):
             if problem:
                 logger.warning("Trying %s again after: %s", path, problem)
-                time.sleep(self.policy.pause_seconds)
+                sleep(self.policy.pause_seconds)
             try:
                 if not exists(self.spark, path):
                     return Outcome("missing", attempts=attempt)

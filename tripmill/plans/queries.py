@@ -94,11 +94,27 @@ def vendors_in_range(
     catalog: Catalog | None = None,
 ) -> DataFrame:
     """Store a year's yellow files plain and partitioned, and ask both which vendors drove on some days."""
+    return _both_copies(spark, data_dir, year, catalog).active_vendors([PARTITIONED, PLAIN], first, last)
+
+
+def layout_scan_costs(
+    spark: SparkSession,
+    data_dir: str,
+    first: Day = date(2024, 3, 1),
+    last: Day = date(2024, 3, 15),
+    year: int = 2024,
+    catalog: Catalog | None = None,
+) -> DataFrame:
+    """Store a year's yellow files plain and partitioned, and measure what each opens to find some days."""
+    return _both_copies(spark, data_dir, year, catalog).scan_costs([PARTITIONED, PLAIN], first, last)
+
+
+def _both_copies(spark: SparkSession, data_dir: str, year: int, catalog: Catalog | None) -> Warehouse:
     warehouse = Warehouse(catalog or Catalog.temporary(spark), YELLOW, year)
     trips = read_table(spark, data_dir, "yellow_trips").where(from_files_of(YELLOW, year))
     warehouse.store_plain(trips)
     warehouse.store_partitioned(trips)
-    return warehouse.active_vendors([PARTITIONED, PLAIN], first, last)
+    return warehouse
 
 
 def merge_new_trips(spark: SparkSession, data_dir: str, catalog: Catalog | None = None) -> DataFrame:

@@ -13,6 +13,7 @@ from tripmill.periods import Day
 from tripmill.reports.counts import trip_count
 from tripmill.reports.revenue import revenue_by
 from tripmill.schema import Service
+from tripmill.session import shuffle_tasks
 from tripmill.sinks.catalog import Catalog
 
 EXTERNAL = "external"
@@ -69,7 +70,7 @@ class Warehouse:
         clustered = (
             trips.withColumn(DROPOFF_DATE, F.to_date(self.service.dropoff))
             .withColumn("_spread", F.xxhash64("*"))
-            .repartitionByRange(DROPOFF_DATE, "vendorid", "_spread")
+            .repartitionByRange(shuffle_tasks(self.catalog.spark), DROPOFF_DATE, "vendorid", "_spread")
             .drop("_spread")
             .sortWithinPartitions(DROPOFF_DATE, "vendorid")
         )
@@ -77,11 +78,37 @@ class Warehouse:
 
     def dropped_off_on(self, layout: str, first: Day, last: Day) -> DataFrame:
         """The trips that ended on a range of days. Of the partitioned table, only those days are read."""
+        trips = self._scan_for_days(layout, first, last).drop(DROPOFF_DATE)
+        return trips if layout == PARTITIONED else trips.where(on_days(self.service.dropoff, first, last))
+
+    def _scan_for_days(self, layout: str, first: Day, last: Day) -> DataFrame:
+        """All rows of the files that Spark has to open in order to find a range of days."""
         trips = self.catalog.read(self.table(layout))
-        if DROPOFF_DATE not in trips.columns:
-            return trips.where(on_days(self.service.dropoff, first, last))
+        if layout != PARTITIONED:
+            return trips
         # Spark doesn't derive a partition filter from one on the time that the partition column came from.
-        return trips.where(F.col(DROPOFF_DATE).between(date_literal(first), date_literal(last))).drop(DROPOFF_DATE)
+        return trips.where(F.col(DROPOFF_DATE).between(date_literal(first), date_literal(last)))
+
+    def scan_costs(self, layouts: Sequence[str], first: Day, last: Day) -> DataFrame:
+        """What each table opens to find a range of days, in files, bytes and rows, and the rows it finds."""
+
+        def cost(layout: str) -> DataFrame:
+            files = (
+                self._scan_for_days(layout, first, last)
+                .groupBy("_metadata.file_path", "_metadata.file_size")
+                .agg(
+                    F.count("*").alias("file_rows"),
+                    F.count_if(on_days(self.service.dropoff, first, last)).alias("matches"),
+                )
+            )
+            return files.agg(
+                F.count("*").alias("opened_files"),
+                F.sum("file_size").alias("opened_bytes"),
+                F.sum("file_rows").alias("opened_rows"),
+                F.sum("matches").alias("matching_rows"),
+            )
+
+        return _per_layout(layouts, cost).fillna(0)
 
     def row_counts(self, layouts: Sequence[str]) -> DataFrame:
         """Each layout's number of rows, which Parquet footers give without any column being read."""

@@ -17,19 +17,14 @@ from tripmill.scratch import materialize
 
 def unreconciled_totals(trips: DataFrame) -> DataFrame:
     """The records whose billed total is at least a cent off the sum of their charges."""
-    in_cents = trips.withColumns({name: nearest_cent(name) for name in CHARGES})
-    charges = reduce(operator.add, (F.zeroifnull(finite(name)) for name in CHARGES))
-    difference = finite(nearest_cent("total_amount")) - F.col("charge_cents")
-    return (
-        in_cents.withColumn("charge_cents", charges)
-        .where(difference != 0)
-        .select(
-            "row_id",
-            "vendorid",
-            "total_amount",
-            (F.col("charge_cents") / 100).alias("charges"),
-            (difference / 100).alias("difference"),
-        )
+    charges = reduce(operator.add, (nearest_cent(F.zeroifnull(finite(name))) for name in CHARGES))
+    difference = nearest_cent(finite("total_amount")) - charges
+    return trips.where(difference != 0).select(
+        "row_id",
+        "vendorid",
+        "total_amount",
+        (charges / 100).alias("charges"),
+        (difference / 100).alias("difference"),
     )
 
 

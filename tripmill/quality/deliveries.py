@@ -16,31 +16,31 @@ from tripmill.schema import DROPOFF, PICKUP, TRIP_TYPES, Service
 from tripmill.sources.literals import literal_rows
 
 
-def verify_landing(source: DataFrame, landed: DataFrame, service: Service, months: Sequence[Month]) -> DataFrame:
-    """Per requested month, its rows at the source and in the store, and a status that compares them.
+def file_sizes(records: DataFrame) -> DataFrame:
+    """The ``row_count`` of every ``source_file``."""
+    return records.groupBy("source_file").agg(F.count("*").alias("row_count"))
 
-    Only the ``source_file`` column of the two frames is read.
-    """
-    files = {service.file_name(month): str(month) for month in months}
-    requested = literal_rows(source.sparkSession, list(files.items()), "source_file string, source_month string")
-    counts = (
-        labelled_union("side", {"source": source.select("source_file"), "landed": landed.select("source_file")})
-        .where(F.col("source_file").isin(list(files)))
-        .groupBy("source_file")
-        .agg(*[F.count_if(F.col("side") == side).alias(f"{side}_rows") for side in ("source", "landed")])
-    )
+
+def verify_landing(
+    source_sizes: DataFrame, landed_sizes: DataFrame, service: Service, months: Sequence[Month]
+) -> DataFrame:
+    """Per requested month, its ``file_sizes`` at the source and in the store, and how the two compare."""
+    files = [(service.file_name(month), str(month)) for month in months]
     status = (
         F.when(F.col("source_rows") == 0, "missing")
         .when(F.col("landed_rows") == 0, "not_landed")
         .when(F.col("source_rows") != F.col("landed_rows"), "mismatch")
         .otherwise("ok")
     )
-    compared = requested.join(counts, "source_file", "left").fillna(0)
-    return compared.select("source_month", "source_rows", "landed_rows", status.alias("status"))
+    compared = literal_rows(source_sizes.sparkSession, files, "source_file string, source_month string")
+    for name, sizes in {"source_rows": source_sizes, "landed_rows": landed_sizes}.items():
+        requested = sizes.where(F.col("source_file").isin([file_name for file_name, _ in files]))
+        compared = compared.join(requested.withColumnRenamed("row_count", name), "source_file", "left")
+    return compared.fillna(0).select("source_month", "source_rows", "landed_rows", status.alias("status"))
 
 
 def latest_editions(first: DataFrame, redelivery: DataFrame) -> DataFrame:
-    """The records of the current files: a redelivered file stands in for the earlier one of its name."""
+    """The rows of the current files: a redelivered file stands in for the earlier one of its name."""
     replaced = redelivery.select("source_file").distinct()
     return union_all([first.join(replaced, "source_file", "left_anti"), redelivery])
 

@@ -80,8 +80,9 @@ def verify_landing(
     spark: SparkSession, data_dir: str, first: Month = Month(2024, 1), last: Month = Month(2024, 6)
 ) -> DataFrame:
     """Whether the stored yellow months still match what the source offers, redeliveries included."""
-    landed = read_table(spark, data_dir, "yellow_trips")
-    source = deliveries.latest_editions(landed, read_table(spark, data_dir, "yellow_redelivery"))
+    landed = deliveries.file_sizes(read_table(spark, data_dir, "yellow_trips"))
+    redelivered = deliveries.file_sizes(read_table(spark, data_dir, "yellow_redelivery"))
+    source = deliveries.latest_editions(landed, redelivered)
     return deliveries.verify_landing(source, landed, YELLOW, first.through(last))
 
 

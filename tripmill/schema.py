@@ -82,6 +82,14 @@ class Service:
     time_prefix: str
     optional_numbers: tuple[str, ...] = ()
 
+    @staticmethod
+    def named(name: str) -> "Service":
+        """The service of that name."""
+        for service in SERVICES:
+            if service.name == name:
+                return service
+        raise ValueError(f"there is no service named {name!r}")
+
     def column(self, common_name: str) -> str:
         """This service's name for a trip column."""
         return f"{self.time_prefix}_{common_name}" if common_name in (PICKUP, DROPOFF) else common_name

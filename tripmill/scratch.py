@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tripmill.filesystem import join_path, resolve
 
@@ -48,3 +48,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_path(spark, "rows")
     rows.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_measured(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
+    """``materialize`` non-empty rows, and compute aggregates of them in the same pass."""
+    observation = Observation()
+    named = {f"measure_{place}": aggregate for place, aggregate in enumerate(aggregates)}
+    stored = materialize(rows.observe(observation, *[each.alias(name) for name, each in named.items()]))
+    measured = observation.get
+    return stored, [measured[name] for name in named]

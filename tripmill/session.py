@@ -17,3 +17,11 @@ def build_session(app_name: str = "tripmill", settings: Mapping[str, str] | None
     """Create or reuse a session. The library works with any session and changes no setting of it."""
     builder = SparkSession.builder.appName(app_name)
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, for work that is heavier than its bytes suggest.
+
+    Spark merges small shuffle partitions unless their number is given explicitly.
+    """
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -12,17 +12,17 @@ logger = logging.getLogger(__name__)
 
 
 def read_arrivals(
-    spark: SparkSession, folder: str, schema: StructType | str, batch_files: int = DEFAULT_BATCH_FILES
+    spark: SparkSession, folder: str, schema: StructType | str, batch_files: int | None = DEFAULT_BATCH_FILES
 ) -> DataFrame:
-    """The Parquet files that appear in or below a folder, at most ``batch_files`` of them per batch."""
-    return (
-        spark.readStream.schema(schema)
-        .option("recursiveFileLookup", "true")
-        .option("maxFilesPerTrigger", batch_files)
-        # By default Spark ignores a file that is a week older than the newest, as a backfilled one may be.
-        .option("maxFileAge", "36500d")
-        .parquet(folder)
-    )
+    """The Parquet files that appear in or below a folder, at most ``batch_files`` of them per batch.
+
+    With ``None`` a batch takes all that is new, so a folder of parts that was moved in at once stays whole.
+    """
+    # By default Spark ignores a file that is a week older than the newest, as a backfilled one may be.
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup="true", maxFileAge="36500d")
+    if batch_files is not None:
+        reader = reader.option("maxFilesPerTrigger", batch_files)
+    return reader.parquet(folder)
 
 
 def drain(job: DataStreamWriter) -> dict[int, int]:

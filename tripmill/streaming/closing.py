@@ -1,14 +1,14 @@
 """Publishing each day's trip count once and for good, and setting aside the trips that come too late."""
 
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tripmill.functions.columns import all_present
-from tripmill.functions.times import DAY, interval, midnight
+from tripmill.functions.times import DAY, date_literal, interval
 from tripmill.schema import PICKUP
 from tripmill.sinks.catalog import Catalog
 from tripmill.sources.literals import literal_rows
@@ -19,7 +19,11 @@ _LEDGER_SCHEMA = "pickup_date date, on_time_trips bigint, first_open_date date"
 
 @dataclass(frozen=True)
 class DayClosing:
-    """Closes a day after the batch in which the latest pick-up seen is ``allowance`` past the day's end.
+    """Closes a day after the delivery that brings a pick-up at least ``allowance`` past the day's end.
+
+    A delivery is all records of one ``source_file``, and must not be split between batches. Several that
+    share a batch, as after downtime, take effect one after the other in name order, so the outcome is that
+    of one batch per delivery.
 
     A watermark would drop late trips silently, so the bookkeeping is explicit. Each batch writes one
     partition of ``<name>_ledger`` with the days that it leaves open or closes, and only the open ones are
@@ -53,28 +57,6 @@ class DayClosing:
         )
         return each_batch(timed, checkpoint, self._store)
 
-    def _store(self, batch: DataFrame, batch_id: int) -> None:
-        day, first_open = F.col("pickup_date"), F.col("first_open_date")
-        still_open = self.catalog.read(self.ledger_table).where((F.col(BATCH) == batch_id - 1) & (day >= first_open))
-        previous = still_open.first()
-        is_late = F.col(PICKUP) < midnight(previous.first_open_date) if previous else F.lit(False)
-        self.catalog.overwrite_partitions(self.late_table, in_batch(batch.where(is_late), batch_id))
-
-        on_time = batch.where(~is_late).select(
-            F.to_date(PICKUP).alias("pickup_date"),
-            F.lit(1).alias("on_time_trips"),
-            F.to_date(F.col(PICKUP) - interval(self.allowance)).alias("first_open_date"),
-        )
-        days = (
-            still_open.drop(BATCH)
-            .unionByName(on_time)
-            .groupBy(day)
-            .agg(F.sum("on_time_trips").alias("on_time_trips"), F.max(first_open).alias("first_open_date"))
-            # This window spans everything, but by now that is one row per day.
-            .withColumn("first_open_date", F.max(first_open).over(Window.partitionBy()))
-        )
-        self.catalog.overwrite_partitions(self.ledger_table, in_batch(days, batch_id))
-
     def status(self) -> DataFrame:
         """Per pick-up day so far, its on-time and late trips and whether it has closed."""
         ledger = self.catalog.read(self.ledger_table)
@@ -86,3 +68,30 @@ class DayClosing:
         )
         is_closed = F.col("pickup_date") < ledger.agg(F.max("first_open_date")).scalar()
         return on_time.join(late, "pickup_date", "full").fillna(0).withColumn("is_closed", is_closed)
+
+    def _store(self, batch: DataFrame, batch_id: int) -> None:
+        catalog = self.catalog
+        before = catalog.read(self.ledger_table).where(F.col(BATCH) == batch_id - 1)
+        entry = before.first()
+        deliveries, first_open = self._advance(batch, entry.first_open_date if entry else date.min)
+
+        judged, is_late = batch.join(deliveries, "source_file"), F.to_date(PICKUP) < F.col("open_from")
+        catalog.overwrite_partitions(self.late_table, in_batch(judged.where(is_late).drop("open_from"), batch_id))
+
+        days = (
+            before.where("pickup_date >= first_open_date")
+            .select("pickup_date", "on_time_trips")
+            .union(judged.where(~is_late).select(F.to_date(PICKUP), F.lit(1)))
+            .groupBy("pickup_date")
+            .agg(F.sum("on_time_trips").alias("on_time_trips"), date_literal(first_open).alias("first_open_date"))
+        )
+        catalog.overwrite_partitions(self.ledger_table, in_batch(days, batch_id))
+
+    def _advance(self, batch: DataFrame, first_open: date) -> tuple[DataFrame, date]:
+        """The first day that each delivery of a batch finds open, and the first that is open after them all."""
+        closes_before = F.to_date(F.max(PICKUP) - interval(self.allowance))
+        found = []
+        for name, closed in sorted(batch.groupBy("source_file").agg(closes_before).collect()):
+            found.append((name, first_open))
+            first_open = max(first_open, closed)
+        return literal_rows(batch.sparkSession, found, "source_file string, open_from date"), first_open
