@@ -120,10 +120,8 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> str:
     ]
     loose = {"passenger_count": "double", "ratecodeid": "double"}
     raw_types = {**loose, "payment_type": "double", PICKUP: "string", DROPOFF: "string"}
-    raw = [
-        trip | {name: draw.choice(_LOOSE_TIMES if kind == "string" else _LOOSE_INTEGERS) for name, kind in raw_types.items()}
-        for trip in green
-    ]
+    pools = {name: _LOOSE_TIMES if kind == "string" else _LOOSE_INTEGERS for name, kind in raw_types.items()}
+    raw = [trip | {name: draw.choice(pool) for name, pool in pools.items()} for trip in green]
     zones = [(None, "A", "x", "s"), (1, None, None, None), (2, "A", "x", "s"), (2, "A", "x", "s")]
     zones += [(74, "A", "x", "s"), (74, "B", "y ", "s"), (75, "B", "x", "s")]
     zone_lines = ['"LocationID",borough,"ZONE",service_zone', "1,NA,,N/A", '2.0,A,"x",s', "x,A,x,s", "3,A,x"]

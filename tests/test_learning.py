@@ -23,7 +23,8 @@ START = at("2024-03-05 08:00")
 
 
 def ride(miles, minutes, fare):
-    return {"trip_distance": miles, DROPOFF: START + timedelta(minutes=minutes), "fare_amount": fare, "total_amount": fare}
+    dropoff = START + timedelta(minutes=minutes)
+    return {"trip_distance": miles, DROPOFF: dropoff, "fare_amount": fare, "total_amount": fare}
 
 
 def sample_rows(sql):
@@ -38,7 +39,9 @@ def yellow(spark):
 def altered_later(frame, **changes):
     """The same trips, with other values in those that are to be predicted."""
     later = F.to_date(PICKUP) >= F.lit(queries.CUTOFF)
-    return frame.withColumns({name: F.when(later, F.expr(value)).otherwise(F.col(name)) for name, value in changes.items()})
+    return frame.withColumns(
+        {name: F.when(later, F.expr(value)).otherwise(F.col(name)) for name, value in changes.items()}
+    )
 
 
 class TestTariff:
@@ -140,7 +143,8 @@ def test_every_zone_is_nearest_to_its_own_clusters_centre(spark):
 
 
 def test_few_different_profiles_each_form_a_cluster(spark):
-    rides = [{"pulocationid": 1}] * 2 + [{"pulocationid": 2}] * 3 + [{"pulocationid": 3, PICKUP: "2024-03-05 23:00"}] * 2
+    rides = [{"pulocationid": 1}] * 2 + [{"pulocationid": 2}] * 3
+    rides += [{"pulocationid": 3, PICKUP: "2024-03-05 23:00"}] * 2
     clusters = cluster_zone_profiles(trips(spark, [*rides, {"pulocationid": 4}]), clusters=4, min_trips=2)
     assert sorted(rows_of(clusters)) == [(1, 2, 1, 0.0), (2, 3, 1, 0.0), (3, 2, 3, 0.0)]
 

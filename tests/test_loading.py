@@ -10,8 +10,10 @@ import pytest
 from tests.comparison import assert_same_rows, rows_of
 from tests.records import CSV_HEADER, at, csv_line, trip_table, trips, write_lines, write_parquet, zones
 from tripmill import GREEN, YELLOW, Database, Month
+from tripmill.operators import csv_columns
 from tripmill.plans import loading
 from tripmill.schema import PICKUP, MissingColumnsError
+from tripmill.sinks.database import RowCountError
 from tripmill.sources.csv_text import read_csv_lines, read_csv_text
 from tripmill.sources.text_files import read_text_directory
 
@@ -46,6 +48,24 @@ def test_csv_month_keeps_good_lines_and_sets_bad_ones_aside(store, tmp_path, zon
     assert rows_of(store.read("zones")) == [(74, "North", "Quay", "Core")]
 
 
+def test_the_line_pattern_changes_no_result(spark, tmp_path, monkeypatch):
+    days = [f"{year}-{month:02d}-{day:02d}" for year in (1900, 2024) for month in range(14) for day in range(33)]
+    clocks = ["24:00:00", "23:60:00", "23:59:60", "00:00:00.", "00:00:00.000001", "00:00:00.0000001"]
+    fields = ["", "-", ".", "-.5", "5.", "-0", "007", "1.0", "1.00", "1.5", "9" * 18, "9" * 19, "9" * 400, "NA", "NAB"]
+    fields += [f"{day} 00:00:00" for day in days] + [f"2024-01-01 {clock}" for clock in clocks]
+    lines = [
+        ",".join(spelled if place == used else "" for place in range(5))
+        for field in fields
+        for spelled in (field, f'"{field}"', f'"{field}')
+        for used in range(5)
+    ]
+    text = read_csv_text(spark, [write_lines(tmp_path / "fields.csv", "a,b,c,d,other", *lines)])
+    types = {"a": "bigint", "b": "double", "c": "timestamp_ntz", "d": "string"}
+    with_pattern = rows_of(csv_columns.parse_csv(text, types))
+    monkeypatch.setattr(csv_columns, "_PATTERNED_HEADERS", 0)
+    assert_same_rows(with_pattern, rows_of(csv_columns.parse_csv(text, types)))
+
+
 def test_csv_without_lines_leaves_an_empty_table_with_the_full_schema(catalog, tmp_path, zone_file):
     catalog.replace("trips", catalog.spark.range(3))
     write_lines(csv_path(tmp_path, 1), CSV_HEADER)
@@ -79,7 +99,8 @@ def test_range_reads_each_file_by_its_header_and_reports_skipped_months(catalog,
         return ",".join(reversed(line.split(",")))
 
     write_lines(csv_path(tmp_path, 1), CSV_HEADER, csv_line(vendorid=1))
-    write_lines(csv_path(tmp_path, 2), *map(reversed_fields, [f"{CSV_HEADER},airport_fee", csv_line(vendorid=2) + ",1"]))
+    extended = [f"{CSV_HEADER},airport_fee", f"{csv_line(vendorid=2)},1"]
+    write_lines(csv_path(tmp_path, 2), *map(reversed_fields, extended))
     write_lines(csv_path(tmp_path, 4), CSV_HEADER.replace("extra", "other"), csv_line())
     skipped = loading.load_csv_month_range(catalog, str(tmp_path), Month(2021, 1), Month(2021, 4), "trips")
 
@@ -148,8 +169,8 @@ def test_chunk_size_bounds_parquet_row_groups(catalog):
 def test_database_round_trip_changes_nothing_but_nan(spark):
     flags = ["", None, "N ", "Ｎé", "x" * 40_000]
     changes = [
-        {"source_file": GREEN.file_name(Month(2024, 3)), "store_and_fwd_flag": flag, PICKUP: "2024-03-10 02:30:00.000001"}
-        | {"vendorid": 2**63 - 1, "tip_amount": math.nan}
+        {"source_file": GREEN.file_name(Month(2024, 3)), "store_and_fwd_flag": flag}
+        | {PICKUP: "2024-03-10 02:30:00.000001", "vendorid": 2**63 - 1, "tip_amount": math.nan}
         for flag in flags
     ]
     database = Database.in_process(spark)
@@ -158,6 +179,23 @@ def test_database_round_trip_changes_nothing_but_nan(spark):
     assert_same_rows(rows_of(database.read("sent", split_by="row_id")), rows_of(expected))
 
 
+def test_rows_that_a_retried_task_doubled_are_noticed(spark, monkeypatch):
+    database, write, doublings = Database.in_process(spark), Database._write, []
+
+    def write_with_repeats(self, table, rows, chunk_size, mode):
+        write(self, table, rows, chunk_size, mode)
+        if mode == "append" and doublings:
+            write(self, table, rows.limit(doublings.pop()), chunk_size, mode)
+
+    monkeypatch.setattr(Database, "_write", write_with_repeats)
+    doublings.append(2)
+    database.replace("numbers", spark.range(5))
+    assert_same_rows(rows_of(database.read("numbers")), rows_of(spark.range(5)))
+    doublings.append(1)
+    with pytest.raises(RowCountError, match="11 rows instead of 10"):
+        database.append("numbers", spark.range(5))
+
+
 def test_appends_keep_duplicates(store):
     records = trips(store.spark, [{"source_file": "a"}, {"source_file": "b"}, {"source_file": "c"}])
     loading.append_files(store, "appended", records, ["a", "b", "b", "absent"])

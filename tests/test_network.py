@@ -66,7 +66,8 @@ def test_catchments_follow_long_chains_and_loops(spark):
     loop = [(100 + node, 100 + (node + 1) % 37, 5) for node in range(37)]
     weak = [(100, 200, 1), (101, 300, 5)]
     areas = {node: rest for node, *rest in rows_of(catchments(graph(spark, chain + loop + weak)))}
-    assert Counter((area, size) for _, area, size in areas.values()) == {(1, 70): 70, (100, 37): 37, (200, 1): 1, (300, 1): 1}
+    members = Counter((area, size) for _, area, size in areas.values())
+    assert members == {(1, 70): 70, (100, 37): 37, (200, 1): 1, (300, 1): 1}
     assert areas[2][0] is None and areas[101][0] == 102
 
 

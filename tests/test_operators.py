@@ -91,7 +91,8 @@ def test_quantiles_are_exact(frame, operator, method, kind):
 
 def test_next_event_is_the_earliest_at_or_after_each_row(spark, as_if_large):
     rows, events = ROWS[:1000], ROWS[1000:]
-    matched = with_next_event(literal_rows(spark, rows, SCHEMA), literal_rows(spark, events, SCHEMA), ["key"], "value", "id")
+    frames = [literal_rows(spark, part, SCHEMA) for part in (rows, events)]
+    matched = with_next_event(*frames, ["key"], "value", "id")
 
     def next_id(key, time):
         later = [(t, i) for i, k, t in events if None not in (key, time, t) and k == key and t >= time]

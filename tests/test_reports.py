@@ -6,6 +6,7 @@ from bisect import bisect_left, bisect_right
 from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, connect, rows_of, sample_dir
 from tests.records import at, trip_table, trips, write_parquet, zones
@@ -117,8 +118,7 @@ class TestEstimates:
             "SELECT pulocationid, (count(*) + 99) // 100, count(*)::DOUBLE FROM yellow_trips GROUP BY pulocationid"
         )
         drawn = queries.stratified_trip_sample(spark, data_dir).groupBy("pulocationid")
-        summary = drawn.agg({"row_id": "count", "sample_weight": "sum"})
-        assert_same_rows(rows_of(summary.select("pulocationid", "count(row_id)", "sum(sample_weight)")), strata.fetchall())
+        assert_same_rows(rows_of(drawn.agg(F.count_distinct("row_id"), F.sum("sample_weight"))), strata.fetchall())
 
 
 class TestPlans:

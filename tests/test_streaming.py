@@ -115,7 +115,10 @@ def test_csv_lines_reach_one_of_two_tables_once(spark, catalog, inbox, awkward_d
 
 
 def test_repeats_are_recognised_across_restarts(spark, catalog, inbox, green_file):
-    inbox.feed(green_file, lambda: ingest.append_distinct_trips(inbox.stream(), GREEN, catalog, "result", inbox.checkpoint))
+    def job():
+        return ingest.append_distinct_trips(inbox.stream(), GREEN, catalog, "result", inbox.checkpoint)
+
+    inbox.feed(green_file, job)
     expected = set(rows_of(without_nan(spark.read.parquet(green_file).select(*GREEN.types))))
     assert Counter(rows_of(stored(catalog))) == Counter(expected)
 

@@ -43,7 +43,8 @@ def test_interrupted_upsert_loses_nothing_and_can_be_finished(spark, catalog):
     for _ in range(2):
         merging.upsert_corrections(catalog, "current", delivery, YELLOW)
 
-    expected = [(202401, 0.0, "unchanged"), (202402, None, "updated"), (202403, 0.0, "unchanged"), (202403, 0.0, "inserted")]
+    expected = [(202401, 0.0, "unchanged"), (202402, None, "updated")]
+    expected += [(202403, 0.0, "unchanged"), (202403, 0.0, "inserted")]
     assert_same_rows(rows_of(catalog.read("current").select("month_key", "tip_amount", "outcome")), expected)
     assert files_of(catalog, "current", "month_key = 202401") == untouched
 
@@ -93,7 +94,8 @@ class TestBackfill:
 class TestCompaction:
     @pytest.fixture
     def rows(self, spark, catalog):
-        records = trips(spark, [{"source_file": name} for name in ["large"] * 250 + ["even"] * 100 + ["it's/small"] * 9])
+        names = ["large"] * 250 + ["even"] * 100 + ["it's/small"] * 9
+        records = trips(spark, [{"source_file": name} for name in names])
         catalog.replace("trips", records.repartition(5), partition_by=["source_file"])
         return rows_of(catalog.read("trips"))
 

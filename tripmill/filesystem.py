@@ -16,16 +16,29 @@ def base_name(path: str) -> str:
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop ``FileSystem`` that serves a path, and the path as a Hadoop ``Path``."""
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path as an absolute URI."""
+    filesystem, hadoop_path = resolve(spark, path)
+    return filesystem.makeQualified(hadoop_path).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     filesystem, hadoop_path = resolve(spark, path)
     return filesystem.exists(hadoop_path)
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder and its parents unless they exist, and return the path."""
+    filesystem, hadoop_path = resolve(spark, path)
+    filesystem.mkdirs(hadoop_path)
+    return path
+
+
 def data_entries(spark: SparkSession, path: str) -> list[str]:
     """The paths in a folder, in name order and without marker files. A file is its own only entry."""
     filesystem, hadoop_path = resolve(spark, path)

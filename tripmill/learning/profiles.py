@@ -15,9 +15,13 @@ _MAX_STARTS = 20
 
 def hourly_profiles(trips: DataFrame, min_trips: int) -> DataFrame:
     """Each zone with enough pick-ups, their number, and its ``profile``: their 24 shares by hour of day."""
-    hourly = trips.where(all_present(PICKUP, "pulocationid")).groupBy("pulocationid", F.hour(PICKUP).alias("hour")).count()
-    zones = hourly.groupBy("pulocationid").agg(
-        F.sum("count").alias("trip_count"), F.map_from_entries(F.collect_list(F.struct("hour", "count"))).alias("by_hour")
+    by_hour = F.map_from_entries(F.collect_list(F.struct("hour", "count")))
+    zones = (
+        trips.where(all_present(PICKUP, "pulocationid"))
+        .groupBy("pulocationid", F.hour(PICKUP).alias("hour"))
+        .count()
+        .groupBy("pulocationid")
+        .agg(F.sum("count").alias("trip_count"), by_hour.alias("by_hour"))
     )
     shares = F.transform(
         F.sequence(F.lit(0), F.lit(23)), lambda hour: F.zeroifnull(F.col("by_hour")[hour]) / F.col("trip_count")

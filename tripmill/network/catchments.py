@@ -30,10 +30,9 @@ def _final_loops(links: DataFrame) -> DataFrame:
     """
     successor = F.coalesce("main_target", "node")
     walks = links.select("node", successor.alias("end"), successor.alias("smallest"))
+    smallest = F.least("walk.smallest", "onward.smallest").alias("smallest")
     for _ in range(links.count().bit_length()):
-        walks = materialize(
-            _continued(walks).select("walk.node", "onward.end", F.least("walk.smallest", "onward.smallest").alias("smallest"))
-        )
+        walks = materialize(_continued(walks).select("walk.node", "onward.end", smallest))
     # Every walk now ends on its loop, and the walk from there goes all the way around it.
     return _continued(walks).select("walk.node", F.col("onward.smallest").alias("loop"))
 

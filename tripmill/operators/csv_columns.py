@@ -2,34 +2,48 @@
 
 Headers are data: they are joined to the lines, so files whose columns differ in order and number are
 typed in one pass, in a batch or in a stream.
+
+Most lines are plain: one pattern for the whole line proves that splitting at commas and casting is exact.
+Only the other lines are examined field by field, which costs several times as much, and respelled plainly.
 """
 
+import re
+from collections import Counter
 from collections.abc import Iterable, Mapping
-from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.functions.conversion import DECIMAL_NUMBER, convert, plain_integer
-from tripmill.functions.csv_fields import field_value, split_fields
+from tripmill.functions.conversion import convert
+from tripmill.functions.csv_fields import NULL_TOKENS, split_fields
 from tripmill.operators.conform import REJECT_REASON
 from tripmill.sources.csv_text import CsvText
 
+_DAY_OF_EVERY_YEAR = r"(?:(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|30)(?<!02-29|02-30)|(?:0[13578]|1[02])-31)"
+_PLAIN_SPELLINGS = {
+    "bigint": r"-?\d{1,18}+(?:\.0)?",
+    "double": r"-?(?:\d{1,18}+(?:\.\d*+)?+|\.\d++)",
+    "timestamp_ntz": rf"[12]\d{{3}}-{_DAY_OF_EVERY_YEAR} (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{{1,6}})?",
+    "string": "".join(f"(?!{re.escape(token)})" for token in NULL_TOKENS if token) + '[^",]++',
+}
+
+# So many different headers, from so many files, get a line pattern. This decides only the speed: lines under
+# any other header are all examined field by field.
+_PATTERNED_HEADERS = 16
+_INSPECTED_FILES = 10_000
 
-def _header_names() -> Column:
-    """The lower-case names in ``header_line``; none if its quotes are broken."""
-    return F.coalesce(split_fields(F.lower("header_line")), F.array())
+# Marks a field that doesn't fit its type. Being a null token, it is no value's plain spelling.
+_UNFIT = "N/A"
 
 
 def header_columns(headers: DataFrame, required: Iterable[str] = ()) -> DataFrame:
-    """Per ``source_file``, its column ``names`` and the required ones that are ``missing`` from them."""
-    named = headers.select("source_file", _header_names().alias("names"))
-    return named.withColumn("missing", F.array_except(F.lit(list(required)).cast("array<string>"), "names"))
+    """Add each header's lower-case column ``names``, and the required ones that are ``missing`` from them."""
+    names = F.coalesce(split_fields(F.lower("header_line")), F.array())
+    missing = F.array_except(_texts(required), "names")
+    return headers.withColumn("names", names).withColumn("missing", missing)
 
 
-def parse_csv(
-    text: CsvText, required: Mapping[str, str], optional: Mapping[str, str] | None = None
-) -> DataFrame:
+def parse_csv(text: CsvText, required: Mapping[str, str], optional: Mapping[str, str] | None = None) -> DataFrame:
     """Type every non-empty line, or tell why it cannot be typed.
 
     The result has ``source_file``, ``line_id``, the required and optional columns, ``reject_reason`` and
@@ -37,58 +51,38 @@ def parse_csv(
     Store or cache the result before filtering it, or Spark will parse each line again for the filter.
     """
     types = {**required, **(optional or {})}
-    # Columns of one type are converted together, as an array. With an expression per column, the code that
-    # Spark generates gets too long for the JVM to compile.
-    groups = {kind: [name for name in types if types[name] == kind] for kind in types.values()}
-    layouts = header_columns(text.headers, required).select(
-        "source_file",
-        F.size("names").alias("width"),
-        F.get("missing", 0).alias("missing"),
-        *[_places(names).alias(f"{kind}_places") for kind, names in groups.items()],
-    )
-    reason = (
-        F.when(F.col("width").isNull(), "no header")
-        .when(F.col("missing").isNotNull(), F.concat(F.lit("header lacks "), "missing"))
-        .when(F.col("fields").isNull(), "broken quotes")
-        .when(F.size("fields") != F.col("width"), "wrong field count")
-        .otherwise(F.concat(F.lit("bad value in "), F.coalesce(*starmap(_first_unfit, groups.items()))))
+    headers = header_columns(text.headers, required)
+    patterns = _line_patterns(headers, types)
+    type_of = F.map_from_arrays(_texts(types), _texts(types.values()))
+    layouts = headers.select(
+        "*",
+        F.transform("names", lambda name: type_of[name]).alias("kinds"),
+        F.transform(F.map_keys(type_of), lambda name: _index_of("names", name)).alias("places"),
+        _index_of(_texts(patterns), F.col("header_line")).alias("layout"),
     )
+
+    line, is_plain = F.col("line_text"), F.lit(False)
+    for layout, pattern in enumerate(patterns.values()):
+        is_plain |= (F.col("layout") == layout) & line.rlike(pattern)
+    respelled = F.transform(split_fields(line), lambda field, place: _respell(field, F.get("kinds", place), types))
+    cells = F.when(is_plain, F.split(F.replace(line, F.lit('"')), ",")).otherwise(respelled)
+    reason = _reject_reason()
     return (
-        text.lines.where(F.col("line_text") != "")
+        text.lines.where(line != "")
         .join(layouts, "source_file", "left")
-        .withColumn("fields", split_fields(F.col("line_text")))
-        .withColumns({f"{kind}_texts": _texts(kind) for kind in groups})
-        .withColumns({f"{kind}_values": _values(kind) for kind in groups})
-        .withColumn(REJECT_REASON, reason)
+        .withColumn("cells", cells)
+        # The lambda in the reason keeps this projection out of whole-stage code generation, which would put
+        # all casts in one method that is too long for the JVM to compile.
         .select(
             "source_file",
             "line_id",
-            *[F.get(f"{kind}_values", groups[kind].index(name)).alias(name) for name, kind in types.items()],
-            REJECT_REASON,
-            F.when(F.col(REJECT_REASON).isNotNull(), F.col("line_text")).alias("line_text"),
+            *[_typed_cell(index, kind).alias(name) for index, (name, kind) in enumerate(types.items())],
+            reason.alias(REJECT_REASON),
+            F.when(reason.isNotNull(), line).alias("line_text"),
         )
     )
 
 
-def _places(names: list[str]) -> Column:
-    """Where each name stands in a header, from 0; -1 if it is absent."""
-    return F.transform(F.lit(names), lambda name: F.array_position("names", name).cast("int") - 1)
-
-
-def _texts(kind: str) -> Column:
-    return F.transform(f"{kind}_places", lambda place: field_value(F.get("fields", place)))
-
-
-def _values(kind: str) -> Column:
-    return F.transform(f"{kind}_texts", lambda text: convert(text, "string", kind))
-
-
-def _first_unfit(kind: str, names: list[str]) -> Column:
-    """The first of a type's columns whose text gave no value."""
-    lost = F.zip_with(f"{kind}_texts", f"{kind}_values", lambda text, value: text.isNotNull() & value.isNull())
-    return F.get(F.lit(names), F.array_position(lost, True).cast("int") - 1)
-
-
 def accepted_rows(parsed: DataFrame) -> DataFrame:
     """The good lines of ``parse_csv`` as typed rows."""
     return parsed.where(F.col(REJECT_REASON).isNull()).drop(REJECT_REASON, "line_text")
@@ -100,58 +94,49 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return rejected.select("source_file", "line_id", "line_text", REJECT_REASON)
 
 
-def profile_fields(text: CsvText) -> DataFrame:
-    """Per file and header field, how many values are integers, other numbers and text, and the type that fits.
+def _texts(values: Iterable[str]) -> Column:
+    """A constant array that has its type even if it is empty."""
+    return F.lit(list(values)).cast("array<string>")
 
-    All values count, not a sample. Lines whose field count differs from the header's are left out.
-    """
-    names = text.headers.select("source_file", split_fields(F.col("header_line")).alias("names"))
-    values = (
-        text.lines.where(F.col("line_text") != "")
-        .join(names.select("source_file", F.size("names").alias("width")), "source_file")
-        .withColumn("fields", split_fields(F.col("line_text")))
-        .select("source_file", F.posexplode(F.when(F.size("fields") == F.col("width"), F.col("fields"))))
-        .where(field_value(F.col("col")).isNotNull())
-    )
-    kind = (
-        F.when(plain_integer(F.col("col")).isNotNull(), "integer")
-        .when(F.col("col").rlike(DECIMAL_NUMBER), "decimal")
-        .otherwise("text")
-    )
-    tallies = {each: f"{each}_values" for each in ("integer", "decimal", "text")}
-    counts = (
-        values.withColumn("kind", kind)
-        .groupBy("source_file", "pos")
-        .agg(*[F.count_if(F.col("kind") == each).alias(name) for each, name in tallies.items()])
-    )
-    return (
-        names.select("source_file", F.posexplode("names").alias("pos", "column_name"))
-        .join(counts, ["source_file", "pos"], "left")
-        .fillna(0, list(tallies.values()))
-        .select(
-            "source_file",
-            (F.col("pos") + 1).cast("bigint").alias("field_position"),
-            "column_name",
-            *tallies.values(),
-            _narrowest_type(*map(F.col, tallies.values())).alias("inferred_type"),
-        )
-    )
+
+def _index_of(array: Column | str, value: Column) -> Column:
+    """A value's place in an array, from 0; -1 if it is absent."""
+    return F.array_position(array, value).cast("int") - 1
 
 
-def _narrowest_type(integers: Column, decimals: Column, texts: Column) -> Column:
-    return F.when(texts > 0, "string").when(decimals > 0, "double").when(integers > 0, "bigint").otherwise("string")
+def _line_patterns(headers: DataFrame, types: Mapping[str, str]) -> dict[str, str]:
+    """The pattern of plain lines for each of the most frequent header lines."""
+    uses = Counter((header.header_line, tuple(header.names)) for header in headers.take(_INSPECTED_FILES))
+    return {line: _plain_line(names, types) for (line, names), _ in uses.most_common(_PATTERNED_HEADERS)}
 
 
-def undeclared_types(text: CsvText, declared: Iterable[str]) -> dict[str, str]:
-    """The inferred type of each named column beyond the declared ones. Without any, no line is read."""
-    known = [*declared, ""]
-    if header_columns(text.headers).where(F.size(F.array_except("names", F.lit(known))) > 0).isEmpty():
-        return {}
-    fitting = _narrowest_type(F.sum("integer_values"), F.sum("decimal_values"), F.sum("text_values"))
-    columns = (
-        profile_fields(text)
-        .groupBy(F.lower("column_name").alias("name"))
-        .agg(fitting.alias("kind"), F.min("field_position").alias("position"))
-        .where(~F.col("name").isin(known))
+def _plain_line(names: Iterable[str], types: Mapping[str, str]) -> str:
+    """The pattern of a line under this header whose fields are all empty or plain, quoted or not."""
+    spellings = [_PLAIN_SPELLINGS[types.get(name, "string")] for name in names]
+    return r"\A" + ",".join(f'(?>{spelling}|"(?:{spelling})?"|)' for spelling in spellings) + r"\z"
+
+
+def _respell(field: Column, kind: Column, types: Mapping[str, str]) -> Column:
+    """A field in a spelling that casts exactly: empty if it means null, ``_UNFIT`` if it has no such value."""
+    spelling = F.when(field.isin(*NULL_TOKENS), "")
+    for each in sorted(set(types.values())):
+        spelling = spelling.when(kind == each, convert(field, "string", each).cast("string"))
+    return F.coalesce(spelling.otherwise(field), F.lit(_UNFIT))
+
+
+def _typed_cell(index: int, kind: str) -> Column:
+    cell = f"get(cells, get(places, {index}))"
+    if kind == "bigint":
+        return F.expr(f"try_cast(nullif(substring_index({cell}, '.', 1), '') AS bigint)")
+    return F.expr(f"try_cast(nullif({cell}, '') AS {kind})")
+
+
+def _reject_reason() -> Column:
+    unfit = F.filter("names", lambda _, place: F.get("cells", place) == _UNFIT)
+    return (
+        F.when(F.col("names").isNull(), "no header")
+        .when(F.size("missing") > 0, F.concat(F.lit("header lacks "), F.array_join("missing", ", ")))
+        .when(F.col("cells").isNull(), "broken quotes")
+        .when(F.size("cells") != F.size("names"), "wrong field count")
+        .when(F.array_contains("cells", _UNFIT), F.concat(F.lit("bad value in "), F.array_join(unfit, ", ")))
     )
-    return {row.name: row.kind for row in sorted(columns.collect(), key=lambda row: (row.position, row.name))}

@@ -101,5 +101,6 @@ class Backfill:
             by_schema.setdefault(delivered.schema.json(), []).append(delivered.withColumn("source_file", F.lit(name)))
         if by_schema:
             types = service.types | service.optional_types
-            typed = [conform_or_fail(union_all(alike), types).select(*types, "source_file") for alike in by_schema.values()]
-            self.catalog.overwrite_partitions(self.table(service), union_all(typed))
+            typed = (conform_or_fail(union_all(alike), types) for alike in by_schema.values())
+            rows = union_all(each.select(*types, "source_file") for each in typed)
+            self.catalog.overwrite_partitions(self.table(service), rows)

@@ -23,6 +23,8 @@ from tripmill.plans.loading import quarantine_of
 from tripmill.schema import YELLOW, MissingColumnsError, Service, require_columns
 from tripmill.sinks.partitions import partition_folder
 
+_FULL_PRECISION = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+
 logger = logging.getLogger(__name__)
 
 
@@ -124,14 +126,18 @@ class _Dataset:
         rejected_rows = rejected.count()
         accepted_rows = delivered.count() - rejected_rows
         # As JSON, refused records share one quarantine whatever types they came in.
-        record = F.to_json(F.struct("*").dropFields(REJECT_REASON), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
-        refused = rejected.select(REJECT_REASON, record.alias("record"))
-        self._replace_partition(quarantine_of(self.folder.rstrip("/")), key, refused, rejected_rows)
+        record = F.to_json(F.struct("*").dropFields(REJECT_REASON), _FULL_PRECISION).alias("record")
+        quarantine = quarantine_of(self.folder.rstrip("/"))
+        if rejected_rows or exists(self.spark, self._partition(quarantine, key)):
+            self._replace_partition(quarantine, key, rejected.select(REJECT_REASON, record), rejected_rows)
         self._replace_partition(self.folder, key, accepted, accepted_rows)
         return accepted_rows, rejected_rows
 
+    def _partition(self, folder: str, key: str) -> str:
+        return join_path(folder, partition_folder(self.partition_column, key))
+
     def _replace_partition(self, folder: str, key: str, rows: DataFrame, expected_rows: int) -> None:
-        partition = join_path(folder, partition_folder(self.partition_column, key))
+        partition = self._partition(folder, key)
         if not expected_rows:
             # A dynamic overwrite without rows would leave the earlier edition in place.
             rows.limit(0).write.parquet(partition, mode="overwrite")

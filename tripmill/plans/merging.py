@@ -44,7 +44,8 @@ def _latest_records(trips: DataFrame, service: Service) -> DataFrame:
 def create_history(catalog: Catalog, table: str, trips: DataFrame, service: Service) -> None:
     """Store all given records, repeats included, as the target of ``merge_new_trips``."""
     existing = _records(trips, service).withColumn("origin", F.lit("existing"))
-    catalog.replace(table, balanced(existing), partition_by=[MONTH])
+    # Records come month by month, so each task holds few months and no shuffle is needed.
+    catalog.replace(table, existing, partition_by=[MONTH])
 
 
 def merge_new_trips(catalog: Catalog, table: str, delivery: DataFrame, service: Service) -> None:

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.functions.times import within
+from tripmill.functions.times import date_literal
 from tripmill.operators.combine import join_null_safe, keep_matching
 from tripmill.periods import Month
 from tripmill.quality.deliveries import latest_editions
@@ -58,5 +58,8 @@ def _picked_up_in(month_keys: list[int]) -> Column:
             spans[-1][1] = month
         else:
             spans.append([month, month])
-    undated = F.col(PICKUP).isNull() if 0 in month_keys else F.lit(False)
-    return reduce(operator.or_, (within(PICKUP, first.start, last.end) for first, last in spans), undated)
+    tests = [
+        F.to_date(PICKUP).between(date_literal(first.start), F.last_day(date_literal(last.start)))
+        for first, last in spans
+    ]
+    return reduce(operator.or_, tests, F.col(PICKUP).isNull() if 0 in month_keys else F.lit(False))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmill.functions.columns import without_nan
 from tripmill.functions.times import DAY
 from tripmill.operators.combine import labelled_union
-from tripmill.operators.csv_columns import profile_fields
+from tripmill.operators.csv_inference import profile_fields
 from tripmill.operators.dedupe import keep_first
 from tripmill.operators.zones import parse_zones
 from tripmill.periods import Month

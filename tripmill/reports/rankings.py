@@ -32,20 +32,27 @@ def longest_trip_per_day(trips: DataFrame, below_miles: float = IMPLAUSIBLE_MILE
     return first_rows(plausible, ["pickup_date"], [F.desc("trip_distance"), "row_id"], 1).drop("place")
 
 
-def tips_from_zone(trips: DataFrame, zones: DataFrame, start: Day, end: Day, zone_id: int) -> DataFrame:
+def tips_from_zone(
+    trips: DataFrame, zones: DataFrame, start: Day, end: Day, zone_id: int, id_column: str = "row_id"
+) -> DataFrame:
     """Every trip of a period from one zone with its destination's name: unknown tips, then the largest.
 
-    Both ends must be in the lookup. Equal tips go by time, which also spreads them over the sorting tasks.
+    Both ends must be in the lookup. Equal tips go by ``id_column``, which spreads them over the sorting tasks.
     """
     chosen = trips.where(within(PICKUP, start, end) & (F.col("pulocationid") == zone_id))
-    named = join_zones(join_zones(chosen, zones, "pulocationid"), zones, "dolocationid", zone_name="zone_name")
     return (
-        named.withColumn("tip_amount", nan_as_null("tip_amount"))
-        .orderBy(F.desc_nulls_first("tip_amount"), PICKUP)
+        _with_destination_names(chosen, zones)
+        .withColumn("tip_amount", nan_as_null("tip_amount"))
+        .orderBy(F.desc_nulls_first("tip_amount"), id_column)
         .select(*ROUTE, "zone_name", "tip_amount")
     )
 
 
+def _with_destination_names(rows: DataFrame, zones: DataFrame) -> DataFrame:
+    """Join the lookup at both ends of a route. The origin adds no column, but drops and multiplies rows too."""
+    return join_zones(join_zones(rows, zones, "pulocationid"), zones, "dolocationid", zone_name="zone_name")
+
+
 def rank_by_tip(trips: DataFrame) -> DataFrame:
     """Number all trips in ``sort_position``: unknown tips first, then the largest, ties in delivery order."""
     tips = trips.select("row_id", *ROUTE, nan_as_null("tip_amount").alias("tip_amount"))
@@ -60,9 +67,9 @@ def top_tip_per_zone(trips: DataFrame, zones: DataFrame) -> DataFrame:
         .groupBy(month_start(PICKUP).alias("pickup_month"), *ROUTE)
         .agg(F.max("tip_amount").alias("tip_amount"))
     )
-    named = join_zones(join_zones(route_best, zones, "pulocationid"), zones, "dolocationid", zone_name="zone_name")
     return (
-        named.withColumn("top_tip", F.max("tip_amount").over(Window.partitionBy("pickup_month", "pulocationid")))
+        _with_destination_names(route_best, zones)
+        .withColumn("top_tip", F.max("tip_amount").over(Window.partitionBy("pickup_month", "pulocationid")))
         .where(F.col("tip_amount") == F.col("top_tip"))
         .select("pickup_month", *ROUTE, "zone_name", "top_tip")
         .distinct()

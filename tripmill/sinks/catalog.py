@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from tripmill.filesystem import base_name
+from tripmill.filesystem import base_name, qualified
 from tripmill.functions.columns import column, quoted
 from tripmill.scratch import scratch_path
 from tripmill.sinks.store import checked_chunk_size
@@ -21,7 +21,7 @@ class Catalog:
         self.database = database
         statement = f"CREATE DATABASE IF NOT EXISTS {quoted(database)}"
         if location:
-            spark.sql(f"{statement} LOCATION :location", {"location": location})
+            spark.sql(f"{statement} LOCATION :location", {"location": qualified(spark, location)})
         else:
             spark.sql(statement)
 
@@ -95,7 +95,8 @@ class Catalog:
     def create_external(self, table: str, pattern: str) -> None:
         """Create or replace a table that reads the Parquet files matching a glob where they lie."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
-        self.spark.catalog.createTable(self.name(table), path=pattern, source="parquet")
+        # The catalog would resolve a relative path against the database's folder.
+        self.spark.catalog.createTable(self.name(table), path=qualified(self.spark, pattern), source="parquet")
 
     def create_view(self, view: str, select: str) -> None:
         """Create or replace a permanent view from a ``SELECT`` statement."""

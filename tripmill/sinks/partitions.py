@@ -3,18 +3,22 @@
 import re
 import uuid
 from collections.abc import Iterable
+from itertools import chain
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.filesystem import base_name, data_entries, exists, join_path
+from tripmill.filesystem import base_name, data_entries, exists, join_path, make_folder
 from tripmill.functions.columns import ColumnOrName, column, quoted
 from tripmill.sinks.catalog import Catalog
 
 # More partitions than any table here should have: one per day for over 250 years.
 MAX_PARTITIONS = 100_000
 
+# Whatever the cluster's defaults, replace a whole folder and mark it with _SUCCESS once it is complete.
+_MARKED_OVERWRITE = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 # The characters that Spark writes as %XX in the name of a partition folder.
 _ESCAPED = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 
@@ -45,28 +49,39 @@ def swap_partitions(
 
     The rows, which may be computed from the table itself, are written to a new version folder inside the
     table's folder. Each partition is then pointed at its new files in one catalog step, so an interruption
-    leaves it either old or new. Partitions listed in ``replacing`` that get no rows are dropped.
+    leaves it either old or new. Partitions listed in ``replacing`` that get no rows are emptied.
 
     A ``version`` that was already written completely is not computed again, which makes a retry safe even
     if ``rows`` adds to what the table holds. The earlier files stay for running readers; see
     ``superseded_files``.
     """
-    details = catalog.describe(table)
+    spark, details = catalog.spark, catalog.describe(table)
     (partition_column,) = details["partition_columns"]
     folder = join_path(details["location"], "versions", version or uuid.uuid4().hex)
-    if not exists(catalog.spark, join_path(folder, "_SUCCESS")):
+    if not exists(spark, join_path(folder, "_SUCCESS")):
         writer = rows.write.partitionBy(partition_column).option("maxRecordsPerFile", max_file_rows)
-        writer.option("partitionOverwriteMode", "static").parquet(folder, mode="overwrite")
-
-    written = {_partition_value(path): path for path in data_entries(catalog.spark, folder)}
-    listing = catalog.spark.sql(f"SHOW PARTITIONS {catalog.name(table)}").collect()
-    present = {_partition_value(row.partition) for row in listing}
-    alter, partition = f"ALTER TABLE {catalog.name(table)}", f"PARTITION ({quoted(partition_column)} = :value)"
-    for value, path in written.items():
-        change = f"{partition} SET LOCATION :path" if value in present else f"ADD {partition} LOCATION :path"
-        catalog.spark.sql(f"{alter} {change}", {"value": value, "path": path})
-    for value in present.intersection(map(str, replacing)).difference(written):
-        catalog.spark.sql(f"{alter} DROP {partition}", {"value": value})
+        writer.options(**_MARKED_OVERWRITE).parquet(folder, mode="overwrite")
+    written = {_partition_value(path): path for path in data_entries(spark, folder)}
+    for value in set(map(str, replacing)).difference(written):
+        written[value] = make_folder(spark, join_path(folder, partition_folder(partition_column, value)))
+    _point_partitions(catalog, table, partition_column, written)
+
+
+def _point_partitions(catalog: Catalog, table: str, partition_column: str, paths: dict[str, str]) -> None:
+    """Set the folder of each partition value, adding the partitions that the table doesn't have yet."""
+    spark, name = catalog.spark, catalog.name(table)
+    present = {_partition_value(row.partition) for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+    additions, added = [], {}
+    for number, (value, path) in enumerate(paths.items()):
+        partition, location = f"PARTITION ({quoted(partition_column)} = :value{number})", f"LOCATION :path{number}"
+        arguments = {f"value{number}": value, f"path{number}": path}
+        if value in present:
+            spark.sql(f"ALTER TABLE {name} {partition} SET {location}", arguments)
+        else:
+            additions.append(f"{partition} {location}")
+            added |= arguments
+    if additions:
+        spark.sql(f"ALTER TABLE {name} ADD {' '.join(additions)}", added)
     catalog.refresh(table)
 
 

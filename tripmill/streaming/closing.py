@@ -89,7 +89,7 @@ class DayClosing:
 
     def _advance(self, batch: DataFrame, first_open: date) -> tuple[DataFrame, date]:
         """The first day that each delivery of a batch finds open, and the first that is open after them all."""
-        closes_before = F.to_date(F.max(PICKUP) - interval(self.allowance))
+        closes_before = F.greatest(F.to_date(F.max(PICKUP) - interval(self.allowance)), date_literal(first_open))
         found = []
         for name, closed in sorted(batch.groupBy("source_file").agg(closes_before).collect()):
             found.append((name, first_open))

@@ -36,7 +36,9 @@ def ingest_new_files(
     return rows_by_batch
 
 
-def append_csv_lines(text: CsvText, service: Service, catalog: Catalog, table: str, checkpoint: str) -> DataStreamWriter:
+def append_csv_lines(
+    text: CsvText, service: Service, catalog: Catalog, table: str, checkpoint: str
+) -> DataStreamWriter:
     """Type a stream of CSV lines: good ones go to ``table``, and bad ones, with a reason, to its quarantine."""
     parsed = parse_csv(text, service.types)
     outputs = {table: accepted_rows, quarantine_of(table): rejected_lines}
