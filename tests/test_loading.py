@@ -14,7 +14,8 @@ from tripmill.operators import csv_columns
 from tripmill.plans import loading
 from tripmill.schema import PICKUP, MissingColumnsError
 from tripmill.sinks.database import RowCountError
-from tripmill.sources.csv_text import read_csv_lines, read_csv_text
+from tripmill.sources.csv_files import BadLineError, read_csv, read_csv_text
+from tripmill.sources.csv_text import read_csv_lines
 from tripmill.sources.text_files import read_text_directory
 
 ZONE_HEADER = '"LocationID","Borough","Zone","service_zone"'
@@ -129,6 +130,16 @@ def test_whole_file_load_names_the_problem_of_each_refused_file(catalog, tmp_pat
     assert_same_rows(rows_of(report), expected)
 
 
+def test_reading_csv_infers_what_is_not_declared_and_refuses_bad_lines(spark, tmp_path):
+    path = write_lines(tmp_path / "any.csv", "Id,Size,Seen,Nothing", "1,2,2024-01-01 00:00:00,", "2,.5,NA,NULL")
+    inferred = {"id": "bigint", "size": "double", "seen": "string", "nothing": "string"}
+    assert dict(read_csv(spark, [path]).drop("source_file", "line_id").dtypes) == inferred
+    declared = read_csv(spark, [path], {"seen": "timestamp_ntz"}).select("id", "seen")
+    assert_same_rows(rows_of(declared), [(1, at("2024-01-01")), (2, None)])
+    with pytest.raises(BadLineError, match="any.csv, line 1: bad value in size"):
+        read_csv(spark, [path], {"size": "bigint"})
+
+
 def test_zone_lookup_binds_by_name_and_infers_other_columns(catalog, tmp_path):
     lines = ["﻿Zone,Area,service_zone,LOCATIONID,borough\r", '" É, x",1.5,NA,7.0,B\r', "y,2,s,seven,B", "too,short"]
     loading.load_zone_lookup(catalog, write_lines(tmp_path / "zones.csv", *lines))

@@ -1,4 +1,4 @@
-"""Helpers for naming columns and for treating NaN as a missing value."""
+"""Small helpers for naming columns, dividing exactly and treating NaN as a missing value."""
 
 import math
 import operator
@@ -27,6 +27,11 @@ def all_present(*values: ColumnOrName) -> Column:
     return reduce(operator.and_, (column(value).isNotNull() for value in values))
 
 
+def quotient(dividend: ColumnOrName, divisor: Column | int) -> Column:
+    """Exact integer division of integers or intervals, where ``/`` would go through doubles."""
+    return F.call_function("div", column(dividend), F.lit(divisor))
+
+
 def nan_as_null(value: ColumnOrName) -> Column:
     """Null in place of NaN. Spark would otherwise rank NaN above all numbers and let it spoil sums."""
     return F.nanvl(column(value), F.lit(None))

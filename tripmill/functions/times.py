@@ -9,7 +9,7 @@ from datetime import timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tripmill.functions.columns import ColumnOrName, column
+from tripmill.functions.columns import ColumnOrName, column, quotient
 from tripmill.periods import Day, as_date
 
 MICROSECOND = timedelta(microseconds=1)
@@ -61,7 +61,7 @@ def month_key(time: ColumnOrName) -> Column:
 
 def whole_units_between(start: ColumnOrName, end: ColumnOrName, unit: timedelta) -> Column:
     """The number of complete units from ``start`` to ``end``."""
-    return F.call_function("div", column(end) - column(start), interval(unit))
+    return quotient(column(end) - column(start), interval(unit))
 
 
 def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:

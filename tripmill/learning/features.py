@@ -1,6 +1,5 @@
 """Inputs that several models share."""
 
-from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,9 +9,6 @@ from tripmill.schema import DROPOFF, IMPLAUSIBLE_MILES, PICKUP
 # Durations outside this range of minutes are taken for clock faults.
 PLAUSIBLE_MINUTES = (1, 180)
 
-# Hashing fixes a model's size whatever ids occur, and lets null and unseen values pass without effect.
-HASHED_FEATURES = 2**14
-
 
 def trip_minutes() -> Column:
     """A trip's wall-clock duration in minutes."""
@@ -37,10 +33,3 @@ def distance_band(bands_per_log_unit: int) -> Column:
 def is_weekend() -> Column:
     """True for pick-ups on Saturday and Sunday."""
     return F.weekday(PICKUP) >= 5
-
-
-def hasher(categories: list[str], numbers: list[str]) -> FeatureHasher:
-    """A stage that turns categorical and numeric columns into the ``features`` vector."""
-    return FeatureHasher(
-        numFeatures=HASHED_FEATURES, inputCols=categories + numbers, categoricalCols=categories, outputCol="features"
-    )

@@ -1,14 +1,6 @@
-"""Predicting a trip's duration and whether it will be tipped.
-
-Both models are linear in effects of zone, time and distance. Trips with equal inputs are first counted into
-one weighted cell, so the trips are read once and the optimiser's passes don't grow with their number. A
-penalty worth a few trips pulls the effects of rarely seen values towards none.
-"""
-
-import math
+"""Predicting a trip's duration and whether it will be tipped, from effects of zone, time and distance."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,11 +8,11 @@ from pyspark.sql import functions as F
 from tripmill.functions.columns import all_present, nan_as_null
 from tripmill.functions.money import is_positive
 from tripmill.functions.times import midnight
+from tripmill.learning.additive import AdditiveModel
 from tripmill.learning.features import (
     PLAUSIBLE_MINUTES,
     distance_band,
     has_plausible_distance,
-    hasher,
     is_weekend,
     log_miles,
     trip_minutes,
@@ -29,9 +21,9 @@ from tripmill.periods import Day
 from tripmill.schema import CARD_PAYMENT, PICKUP, ROUTE
 from tripmill.scratch import materialize
 
-# The weight of the penalty on an effect, in trips.
-_DURATION_PENALTY = 5.0
-_TIPPING_PENALTY = 2.0
+# Longer trips are faster, so time grows about like this power of distance. The effects of the distance
+# bands correct it from band to band; it only sets the slope within one.
+_DISTANCE_POWER = 0.7
 
 # No rider is rated surer than this to tip, or not to.
 _MIN_PROBABILITY = 0.001
@@ -43,33 +35,18 @@ def predict_durations(trips: DataFrame, cutoff: Day) -> DataFrame:
     The model is fitted to the logarithm of the minutes, so that its effects multiply and slow outliers weigh
     little. It sees only distance, zones and pick-up time.
     """
-    categories = [*ROUTE, "hour", "weekend", "distance_band"]
-    usable = trips.select(
-        "row_id",
-        PICKUP,
-        *ROUTE,
-        F.hour(PICKUP).alias("hour"),
-        is_weekend().alias("weekend"),
-        distance_band(2).alias("distance_band"),
-        log_miles().alias("log_miles"),
-        F.when(has_plausible_distance(), trip_minutes()).alias("actual_minutes"),
-    ).where(F.col("actual_minutes").between(*PLAUSIBLE_MINUTES))
-    past, later = _split(usable, cutoff)
-    cells = materialize(
-        past.groupBy(categories).agg(
-            F.avg("log_miles").alias("log_miles"),
-            F.avg(F.log("actual_minutes")).alias("label"),
-            F.count("*").alias("trips"),
-        )
+    derived = {"hour": F.hour(PICKUP), "weekend": is_weekend(), "distance_band": distance_band(2)}
+    categories = [*ROUTE, *derived]
+    usable = trips.where(has_plausible_distance() & trip_minutes().between(*PLAUSIBLE_MINUTES))
+    past, later = _split(usable.withColumns({**derived, "actual_minutes": trip_minutes()}), cutoff)
+
+    distance_term = _DISTANCE_POWER * log_miles()
+    cells = past.groupBy(categories).agg(
+        F.avg(F.log("actual_minutes") - distance_term).alias("label"), F.count("*").alias("trips")
     )
-    if trip_count := _trip_count(cells):
-        features = hasher(categories, ["log_miles"])
-        regression = LinearRegression(weightCol="trips", regParam=_DURATION_PENALTY / trip_count, standardization=False)
-        scored = regression.fit(features.transform(cells)).transform(features.transform(later))
-    else:
-        scored = later.withColumn("prediction", F.lit(sum(map(math.log, PLAUSIBLE_MINUTES)) / 2))
-    predicted = _clamp(F.exp("prediction"), *PLAUSIBLE_MINUTES)
-    return scored.select("row_id", "actual_minutes", predicted.alias("predicted_minutes"))
+    model = AdditiveModel.fit(materialize(cells), categories, LinearRegression, penalty_trips=5)
+    predicted = _clamp(F.exp(model.prediction() + distance_term), *PLAUSIBLE_MINUTES)
+    return later.select("row_id", "actual_minutes", predicted.alias("predicted_minutes"))
 
 
 def predict_tipping(trips: DataFrame, cutoff: Day) -> DataFrame:
@@ -85,29 +62,16 @@ def predict_tipping(trips: DataFrame, cutoff: Day) -> DataFrame:
     categories = ["pulocationid", "vendorid", "ratecodeid", *derived]
     usable = trips.where((F.col("payment_type") == CARD_PAYMENT) & all_present(nan_as_null("tip_amount")))
     past, later = _split(usable.withColumns({**derived, "tipped": is_positive("tip_amount")}), cutoff)
-    cells = materialize(
-        past.groupBy(*categories, F.col("tipped").cast("double").alias("label")).agg(F.count("*").alias("trips"))
-    )
-    if trip_count := _trip_count(cells):
-        features = hasher(categories, [])
-        regression = LogisticRegression(
-            family="binomial", weightCol="trips", regParam=_TIPPING_PENALTY / trip_count, standardization=False
-        )
-        rated = regression.fit(features.transform(cells)).transform(features.transform(later))
-        scored = rated.withColumn("probability", vector_to_array("probability")[1])
-    else:
-        scored = later.withColumn("probability", F.lit(0.5))
-    probability = _clamp(F.col("probability"), _MIN_PROBABILITY, 1 - _MIN_PROBABILITY)
-    return scored.select("row_id", "tipped", probability.alias("tip_probability"))
+
+    cells = past.groupBy(*categories, F.col("tipped").cast("double").alias("label")).agg(F.count("*").alias("trips"))
+    model = AdditiveModel.fit(materialize(cells), categories, LogisticRegression, penalty_trips=2)
+    probability = _clamp(1 / (1 + F.exp(-model.prediction())), _MIN_PROBABILITY, 1 - _MIN_PROBABILITY)
+    return later.select("row_id", "tipped", probability.alias("tip_probability"))
 
 
 def _split(trips: DataFrame, cutoff: Day) -> tuple[DataFrame, DataFrame]:
     return trips.where(F.col(PICKUP) < midnight(cutoff)), trips.where(F.col(PICKUP) >= midnight(cutoff))
 
 
-def _trip_count(cells: DataFrame) -> int:
-    return cells.agg(F.sum("trips")).first()[0] or 0
-
-
 def _clamp(value: Column, lowest: float, highest: float) -> Column:
     return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))

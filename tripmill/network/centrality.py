@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.scratch import materialize, materialize_measured
+from tripmill.scratch import materialize
 
 
 def page_rank(
@@ -36,9 +36,8 @@ def page_rank(
     is_inner = _block_of("source", blocks) == _block_of("target", blocks)
     inflows, total = landings, 0.0
     while True:
-        solved = _solve_blocks(inflows, links.where(is_inner), blocks, damping)
-        earlier_total = total
-        visits, (total,) = materialize_measured(solved, F.sum("visits"))
+        visits = materialize(_solve_blocks(inflows, links.where(is_inner), blocks, damping))
+        earlier_total, total = total, visits.agg(F.sum("visits")).first()[0]
         # Visits only grow, and what is still to come is bounded by a geometric series.
         if blocks == 1 or 2 * (total - earlier_total) * damping / (1 - damping) <= tolerance * total:
             return visits.select("node", (F.col("visits") / total).alias("score"))

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.scratch import materialize
-from tripmill.session import shuffle_tasks
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
@@ -25,11 +24,11 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
 def _chained(heads: DataFrame, tails: DataFrame) -> DataFrame:
     """Every head continued by every tail that starts at its end and doesn't lead back to its start."""
     # The join yields far more rows than it reads, so it is spread out however small its input is.
-    tasks = shuffle_tasks(heads.sparkSession)
-    heads = heads.toDF("source", "via", "head_weight", "head_legs").repartition(tasks, "via")
-    tails = tails.withColumnRenamed("source", "via").repartition(tasks, "via")
+    cores = heads.sparkSession.sparkContext.defaultParallelism
     return (
-        heads.join(tails, "via")
+        heads.toDF("source", "via", "head_weight", "head_legs")
+        .repartition(cores, "source")
+        .join(tails.withColumnRenamed("source", "via"), "via")
         .where("source != target")
         .selectExpr("source", "target", "head_weight + weight AS weight", "head_legs + legs AS legs")
     )

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from tripmill.filesystem import exists, join_path
 from tripmill.operators.combine import union_all
-from tripmill.operators.conform import conform_or_fail
 from tripmill.periods import Month
 from tripmill.reports.revenue import revenue_by
-from tripmill.schema import Service, as_schema, require_columns
+from tripmill.schema import Service, as_schema
 from tripmill.sinks.catalog import Catalog
 from tripmill.sources.literals import literal_rows
+from tripmill.sources.parquet_files import read_deliveries
 
 LEDGER_TABLE = "load_ledger"
 
@@ -88,19 +88,10 @@ class Backfill:
         return {name: status for name, status in found.items() if status != recorded.get(name)}
 
     def _ensure_table(self, service: Service) -> None:
-        types = {**service.types, **service.optional_types, "source_file": "string"}
+        types = {**service.known_types, "source_file": "string"}
         empty = literal_rows(self.catalog.spark, [], as_schema(types))
         self.catalog.ensure(self.table(service), empty, partition_by=["source_file"])
 
     def _write(self, service: Service, names: list[str]) -> None:
-        """Write files in one job. Those of one schema are converted together; a bad number fails the step."""
-        by_schema: dict[str, list[DataFrame]] = {}
-        for name in names:
-            delivered = self.catalog.spark.read.parquet(join_path(self.source_folder, name))
-            require_columns(name, delivered.columns, service.types)
-            by_schema.setdefault(delivered.schema.json(), []).append(delivered.withColumn("source_file", F.lit(name)))
-        if by_schema:
-            types = service.types | service.optional_types
-            typed = (conform_or_fail(union_all(alike), types) for alike in by_schema.values())
-            rows = union_all(each.select(*types, "source_file") for each in typed)
-            self.catalog.overwrite_partitions(self.table(service), rows)
+        if paths := [join_path(self.source_folder, name) for name in names]:
+            self.catalog.overwrite_partitions(self.table(service), read_deliveries(self.catalog.spark, paths, service))

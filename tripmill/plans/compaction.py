@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmill.functions.columns import quotient
+from tripmill.session import shuffle_tasks
 from tripmill.sinks.catalog import Catalog
 from tripmill.sinks.partitions import partition_values, swap_partitions
 from tripmill.sources.parquet_files import with_row_index
@@ -29,7 +31,7 @@ def file_layout(catalog: Catalog, table: str) -> DataFrame:
 def compact(catalog: Catalog, table: str, file_rows: int = DEFAULT_FILE_ROWS) -> None:
     """Rewrite each partition into the fewest files of at most ``file_rows`` rows, unless it is so already.
 
-    Rows are numbered where they lie and every new file is a task's work of its own, so a large partition is
+    Rows are numbered where they lie and the number decides their new file, so a large partition is
     rewritten in parallel. The table stays complete and readable throughout.
     """
     (partition_column,) = catalog.describe(table)["partition_columns"]
@@ -40,9 +42,8 @@ def compact(catalog: Catalog, table: str, file_rows: int = DEFAULT_FILE_ROWS) ->
     if not partitions:
         return
     scan = catalog.read(table).where(F.col(partition_column).isin(partitions))
-    by_new_file = (
-        with_row_index(scan, [partition_column], "_place")
-        .repartition(partition_column, F.call_function("div", F.col("_place"), F.lit(file_rows)))
-        .drop("_place")
-    )
-    swap_partitions(catalog, table, by_new_file, max_file_rows=file_rows)
+    # Deal each partition's new files out to the tasks in turn, starting at a task of its own.
+    tasks = shuffle_tasks(catalog.spark)
+    task = F.pmod(F.hash(partition_column) + quotient("_place", file_rows), F.lit(tasks)).cast("int")
+    dealt = with_row_index(scan, [partition_column], "_place").repartitionById(tasks, task)
+    swap_partitions(catalog, table, dealt.drop("_place"), max_file_rows=file_rows)

@@ -122,7 +122,7 @@ class _Dataset:
         """Write a delivery's accepted and rejected rows, and return their verified numbers."""
         delivered = self.spark.read.parquet(path)
         require_columns(path, delivered.columns, self.service.types)
-        accepted, rejected = split_conforming(delivered, self.service.types | self.service.optional_types)
+        accepted, rejected = split_conforming(delivered, self.service.known_types)
         rejected_rows = rejected.count()
         accepted_rows = delivered.count() - rejected_rows
         # As JSON, refused records share one quarantine whatever types they came in.

@@ -32,7 +32,7 @@ def identity(service: Service) -> list[str]:
 def _records(trips: DataFrame, service: Service) -> DataFrame:
     """Delivered records in the schema of the stored table."""
     require_columns("the delivery", trips.columns, service.types)
-    types = service.types | service.optional_types
+    types = service.known_types
     is_refund = F.coalesce(F.col("total_amount") < 0, F.lit(False)).alias("is_refund")
     return with_month(conform(trips, types).select("row_id", "source_file", *types, is_refund), service.pickup)
 

@@ -6,12 +6,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.functions.columns import all_present, finite
-from tripmill.functions.money import is_positive, nearest_cent
+from tripmill.functions.columns import all_present, finite, without_nan
+from tripmill.functions.money import cents, is_positive, nearest_cent, to_amount
+from tripmill.functions.times import month_start
 from tripmill.operators.combine import join_null_safe, labelled_union
 from tripmill.operators.ordered import row_number, with_running
 from tripmill.operators.quantiles import nearest_rank_quantiles
-from tripmill.schema import CHARGES, ROUTE, TRIP_KEY
+from tripmill.schema import CHARGES, PICKUP, ROUTE, TRIP_KEY, TRIP_TYPES
 from tripmill.scratch import materialize
 
 
@@ -52,6 +53,28 @@ def match_refunds(trips: DataFrame) -> DataFrame:
     )
 
 
+def revenue_bridge(all_trips: DataFrame) -> DataFrame:
+    """Per service and pick-up month, the steps from the sum of all delivered totals to what was really earned.
+
+    ``delivered_revenue`` is what the plain reports show. Without ``repeated_revenue``, from further copies of
+    a record, it becomes ``net_revenue``, which consists of ``charges`` and negative ``refunds``.
+    """
+    records = without_nan(all_trips).groupBy("service", *TRIP_TYPES).agg(F.count("*").alias("copies"))
+    amount, copies = cents("total_amount"), F.col("copies")
+    steps = {
+        "delivered_revenue": amount * copies,
+        "repeated_revenue": F.when(copies > 1, amount * (copies - 1)),
+        "net_revenue": amount,
+        "charges": F.when(amount > 0, amount),
+        "refunds": F.when(amount < 0, amount),
+    }
+    return records.groupBy("service", month_start(PICKUP).alias("pickup_month")).agg(
+        F.sum(copies).alias("delivered_records"),
+        F.sum(copies - 1).alias("repeated_records"),
+        *[to_amount(F.zeroifnull(F.sum(step))).alias(name) for name, step in steps.items()],
+    )
+
+
 def route_fare_outliers(trips: DataFrame, min_trips: int, spreads: float) -> DataFrame:
     """The positive fares that lie more than ``spreads`` interquartile ranges outside their route's quartiles.
 

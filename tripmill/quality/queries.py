@@ -12,7 +12,7 @@ from tripmill.operators.csv_inference import profile_fields
 from tripmill.operators.dedupe import keep_first
 from tripmill.operators.zones import parse_zones
 from tripmill.periods import Month
-from tripmill.quality import amounts, checks, deliveries, lookup
+from tripmill.quality import amounts, checks, deliveries, drift, lookup
 from tripmill.schema import GREEN, ROUTE, YELLOW
 from tripmill.sources.csv_text import split_off_header
 from tripmill.sources.tables import read_all_trips, read_csv_tables, read_table, read_trips
@@ -71,6 +71,11 @@ def match_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
     return amounts.match_refunds(read_trips(spark, data_dir, YELLOW))
 
 
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each service's monthly revenue is left once repeated records are taken out."""
+    return amounts.revenue_bridge(read_all_trips(spark, data_dir))
+
+
 def route_fare_outliers(spark: SparkSession, data_dir: str, min_trips: int = 10, spreads: float = 3.0) -> DataFrame:
     """The yellow fares that are far from usual for their route."""
     return amounts.route_fare_outliers(read_trips(spark, data_dir, YELLOW), min_trips, spreads)
@@ -92,6 +97,11 @@ def redelivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.redelivery_diff(read_trips(spark, data_dir, YELLOW), redelivery)
 
 
+def monthly_file_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each yellow file differs from the one before it, column by column."""
+    return drift.file_drift(read_trips(spark, data_dir, YELLOW))
+
+
 def conversion_audit(spark: SparkSession, data_dir: str, audited: Sequence[str] = LOOSE_COLUMNS) -> DataFrame:
     """What a typed load of the raw green files would keep and lose."""
     raw = read_table(spark, data_dir, "green_raw")

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmill.functions.columns import all_present
+from tripmill.functions.columns import all_present, quotient
 from tripmill.functions.times import MICROSECOND, SECOND, elapsed, micros, time_slot
 from tripmill.operators.quantiles import interpolated_quantiles
 from tripmill.schema import DROPOFF, PICKUP, ROUTE, TRIP_KEY
@@ -50,7 +50,7 @@ def poolable_trips(trips: DataFrame, reach: timedelta) -> DataFrame:
     stretch_micros = max(reach_micros, 1) * _REACHES_PER_STRETCH
 
     def stretch_at(offset: int) -> Column:
-        return F.call_function("div", F.col("instant") + offset, F.lit(stretch_micros))
+        return quotient(F.col("instant") + offset, stretch_micros)
 
     def departures_until(offset: int) -> Column:
         timeline = Window.partitionBy(*ROUTE, "stretch").orderBy("instant")
@@ -73,6 +73,6 @@ def poolable_trips(trips: DataFrame, reach: timedelta) -> DataFrame:
         .agg(
             F.sum("departures").alias("trip_count"),
             F.sum(F.when(F.col("partners") > 0, F.col("departures")).otherwise(0)).alias("poolable_count"),
-            F.call_function("div", F.sum(F.col("departures") * F.col("partners")), F.lit(2)).alias("pair_count"),
+            quotient(F.sum(F.col("departures") * F.col("partners")), 2).alias("pair_count"),
         )
     )

@@ -119,6 +119,11 @@ class Service:
         """The known columns that a file may lack, with their types."""
         return dict.fromkeys(self.optional_numbers, "double")
 
+    @property
+    def known_types(self) -> dict[str, str]:
+        """The required and the optional columns together."""
+        return self.types | self.optional_types
+
     @property
     def record_schema(self) -> str:
         """The schema of a delivered record: its place in delivery order, its file and the trip columns."""

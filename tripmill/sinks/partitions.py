@@ -3,7 +3,6 @@
 import re
 import uuid
 from collections.abc import Iterable
-from itertools import chain
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame

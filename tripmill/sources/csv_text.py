@@ -68,11 +68,6 @@ def read_csv_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return numbered.where(F.col("line_id") >= 0)
 
 
-def read_csv_text(spark: SparkSession, paths: Sequence[str]) -> CsvText:
-    """The headers and lines of the deliveries at ``paths``."""
-    return CsvText(read_csv_headers(spark, paths), read_csv_lines(spark, paths))
-
-
 def split_off_header(lines: DataFrame, source_file: str) -> CsvText:
     """Interpret a table of ``line_id`` and ``line_text`` as one file, whose first line is its header."""
     named = lines.withColumn("source_file", F.lit(source_file))

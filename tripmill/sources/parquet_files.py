@@ -1,11 +1,32 @@
 """Parquet deliveries, each a file or a folder of consecutive parts in name order."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmill.filesystem import base_name
+from tripmill.operators.combine import union_all
+from tripmill.operators.conform import conform_or_fail
 from tripmill.operators.ordered import number_runs
+from tripmill.schema import Service, require_columns
+
+
+def read_deliveries(spark: SparkSession, paths: Sequence[str], service: Service) -> DataFrame:
+    """The known columns of one or more deliveries in their declared types, with each row's ``source_file``.
+
+    Spark cannot scan files together whose types differ, so each is read by its own schema and those that
+    agree are converted together. A number that doesn't fit fails the job that reads it.
+    """
+    by_schema: dict[str, list[DataFrame]] = defaultdict(list)
+    for path in paths:
+        delivered = spark.read.parquet(path)
+        require_columns(path, delivered.columns, service.types)
+        by_schema[delivered.schema.json()].append(delivered.withColumn("source_file", F.lit(base_name(path))))
+    types = service.known_types
+    typed = (conform_or_fail(union_all(alike), types) for alike in by_schema.values())
+    return union_all(each.select(*types, "source_file") for each in typed)
 
 
 def with_row_index(scan: DataFrame, keys: Sequence[str] = (), name: str = "row_index") -> DataFrame:
