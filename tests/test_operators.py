@@ -12,7 +12,7 @@ from tests.comparison import assert_same_rows, rows_of
 from tripmill.operators import combine, ordered, quantiles
 from tripmill.operators.asof import with_next_event
 from tripmill.operators.conform import conform, conform_or_fail, split_conforming
-from tripmill.operators.dedupe import keep_first, keep_last
+from tripmill.operators.dedupe import keep_first, keep_last, keep_unknown
 from tripmill.operators.sampling import stratified_sample
 from tripmill.sources.literals import literal_rows
 
@@ -108,6 +108,13 @@ def test_one_whole_row_stands_for_each_key(frame, operator, choose):
     assert_same_rows(rows_of(operator(frame, ["key"], "id")), [(*choose(group), len(group)) for group in groups])
 
 
+def test_known_keys_give_no_row(spark, frame):
+    known = literal_rows(spark, [(None,), ("a",), ("a",), ("elsewhere",)], "key string")
+    expected = [min(row for row in ROWS if row[1] == key) for key in KEYS - {None, "a"}]
+    assert_same_rows(rows_of(keep_unknown(frame, known, ["key"], "id")), expected)
+    assert_same_rows(rows_of(keep_unknown(frame.select("key"), known, ["key"])), [row[1:2] for row in expected])
+
+
 def test_sample_has_exact_strata_and_depends_only_on_rows_and_seed(frame):
     sample = rows_of(stratified_sample(frame, ["key"], "id", 10, seed=1))
     sizes = Counter(key for _, key, _ in ROWS)

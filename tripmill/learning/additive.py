@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 # Effects are kept in this many hashed slots, which fixes a model's size whatever ids occur.
 SLOTS = 2**14
 
+# Further iterations gain no accuracy, and let the order of the rows show in the fourth digit.
+_ITERATIONS = 25
+
 
 @dataclass(frozen=True)
 class AdditiveModel:
@@ -45,7 +48,9 @@ class AdditiveModel:
             return cls(categories)
         hashing = HashingTF(numFeatures=SLOTS, inputCol="terms", outputCol="features")
         examples = hashing.transform(cells.select(_terms(categories).alias("terms"), "label", "trips"))
-        fitted = regression(weightCol="trips", regParam=penalty_trips / trips, standardization=False).fit(examples)
+        fitted = regression(
+            weightCol="trips", regParam=penalty_trips / trips, standardization=False, maxIter=_ITERATIONS
+        ).fit(examples)
         return cls(categories, fitted.intercept, fitted.coefficients.toArray().tolist())
 
     def prediction(self) -> Column:

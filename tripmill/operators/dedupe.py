@@ -1,4 +1,8 @@
-"""Choosing one row from each set of rows that agree in a key."""
+"""Choosing one row from each set of rows that agree in a key, null agreeing with null.
+
+These aggregate rather than rank or join, so that a hot key shrinks in every task before the one shuffle.
+An ``order`` column must be unique and not null.
+"""
 
 from collections.abc import Callable, Sequence
 
@@ -6,31 +10,38 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions.columns import column
+from tripmill.operators.combine import union_all
 
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """The row with the smallest ``order`` of each key, and the key's number of ``copies``."""
-    return _keep_one(rows, keys, order, F.min_by)
+    return _one_per_key(rows, keys, F.min_by, order, copies=F.count("*"))
 
 
 def keep_last(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """The row with the largest ``order`` of each key, and the key's number of ``copies``."""
-    return _keep_one(rows, keys, order, F.max_by)
+    return _one_per_key(rows, keys, F.max_by, order, copies=F.count("*"))
 
 
-def _keep_one(
-    rows: DataFrame, keys: Sequence[str], order: str, pick: Callable[[Column, Column], Column]
-) -> DataFrame:
-    """Aggregate rather than rank, so that a hot key shrinks in every task before the shuffle.
+def keep_unknown(rows: DataFrame, known: DataFrame, keys: Sequence[str], order: str | None = None) -> DataFrame:
+    """The first row of each key that ``known`` lacks. Rows that consist of their key need no ``order``."""
+    both = union_all([rows.withColumn("_known", F.lit(False)), known.select(*keys, F.lit(True).alias("_known"))])
+    if order is None:
+        judged = both.groupBy(*keys).agg(F.bool_or("_known").alias("_any_known"))
+    else:
+        judged = _one_per_key(both, keys, F.min_by, order, _any_known=F.bool_or("_known"))
+    return judged.where(~F.col("_any_known")).select(*map(column, rows.columns))
 
-    ``order`` must be unique and not null. Spark sorts in order to aggregate a struct; a leading hash of the
-    key settles nearly all of those comparisons at once.
-    """
+
+def _one_per_key(
+    rows: DataFrame, keys: Sequence[str], pick: Callable[[Column, Column], Column], order: str, **aggregates: Column
+) -> DataFrame:
     details = F.struct(*[column(name) for name in rows.columns if name not in keys])
     key_columns = [column(name) for name in keys]
+    # Spark sorts in order to aggregate a struct. A leading hash settles nearly all of those comparisons at once.
     return (
         rows.groupBy(F.hash(*key_columns), *key_columns)
-        .agg(pick(details, column(order)).alias("_kept"), F.count("*").alias("copies"))
-        .select(*key_columns, "_kept.*", "copies")
-        .select(*map(column, rows.columns), "copies")
+        .agg(pick(details, column(order)).alias("_kept"), *[each.alias(name) for name, each in aggregates.items()])
+        .select(*key_columns, "_kept.*", *aggregates)
+        .select(*map(column, rows.columns), *aggregates)
     )

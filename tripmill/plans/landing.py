@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from tripmill.filesystem import base_name, data_entries, exists, join_path
 from tripmill.operators.conform import REJECT_REASON, split_conforming
 from tripmill.periods import Month
-from tripmill.plans.loading import quarantine_of
 from tripmill.schema import YELLOW, MissingColumnsError, Service, require_columns
 from tripmill.sinks.partitions import partition_folder
+from tripmill.sinks.store import quarantine_of
 
 _FULL_PRECISION = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 

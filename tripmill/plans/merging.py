@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tripmill.operators.combine import join_null_safe
 from tripmill.operators.conform import conform
-from tripmill.operators.dedupe import keep_first, keep_last
+from tripmill.operators.dedupe import keep_last
 from tripmill.schema import Service, require_columns
 from tripmill.scratch import materialize
 from tripmill.sinks.catalog import Catalog
@@ -50,8 +50,8 @@ def create_history(catalog: Catalog, table: str, trips: DataFrame, service: Serv
 
 def merge_new_trips(catalog: Catalog, table: str, delivery: DataFrame, service: Service) -> None:
     """Add the first delivered record of every trip that the table lacks, with ``origin`` set to ``inserted``."""
-    candidates = keep_first(_records(delivery, service), identity(service), "row_id").drop("copies")
-    insert_missing(catalog, table, materialize(candidates).withColumn("origin", F.lit("inserted")), identity(service))
+    candidates = _records(delivery, service).withColumn("origin", F.lit("inserted"))
+    insert_missing(catalog, table, candidates, identity(service), "row_id")
 
 
 def create_current(catalog: Catalog, table: str, trips: DataFrame, service: Service) -> None:

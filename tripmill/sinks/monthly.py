@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tripmill.functions.times import month_key
 from tripmill.operators.combine import join_null_safe
+from tripmill.operators.dedupe import keep_unknown
 from tripmill.sinks.catalog import Catalog
 from tripmill.sinks.partitions import partition_values, swap_partitions
 
@@ -28,13 +29,13 @@ def months_touched_by(rows: DataFrame, stored: DataFrame) -> DataFrame:
     return stored.where(F.col(MONTH).isin(partition_values(rows, MONTH)))
 
 
-def insert_missing(catalog: Catalog, table: str, rows: DataFrame, key: Sequence[str]) -> None:
-    """Append the rows whose key the table lacks, null matching null. The key must determine the month.
+def insert_missing(catalog: Catalog, table: str, rows: DataFrame, key: Sequence[str], order: str | None = None) -> None:
+    """Append the first row, by ``order``, of each key that the table lacks. The key must determine the month.
 
     Repeating the call, also after an interruption, adds only what is still missing.
     """
-    known = months_touched_by(rows, catalog.read(table)).select(*key).distinct()
-    catalog.append(table, balanced(join_null_safe(rows, known, key, "left_anti")))
+    stored = months_touched_by(rows, catalog.read(table))
+    catalog.append(table, balanced(keep_unknown(rows, stored, [*key, MONTH], order)))
 
 
 def replace_by_key(catalog: Catalog, table: str, rows: DataFrame, key: Sequence[str]) -> None:

@@ -5,10 +5,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tripmill.functions.columns import without_nan
 from tripmill.operators.csv_columns import accepted_rows, parse_csv, rejected_lines
-from tripmill.plans.loading import quarantine_of
 from tripmill.schema import Service
 from tripmill.sinks.catalog import Catalog
 from tripmill.sinks.monthly import MONTH, insert_missing, with_month
+from tripmill.sinks.store import quarantine_of
 from tripmill.sources.csv_text import CsvText
 from tripmill.streaming.arrivals import DEFAULT_BATCH_FILES, drain, read_arrivals
 from tripmill.streaming.batches import BATCH, each_batch, in_batch
@@ -62,4 +62,4 @@ def append_distinct_trips(
     key = list(service.types)
     records = with_month(without_nan(trips.select(key)), service.pickup)
     catalog.ensure(table, records, partition_by=[MONTH])
-    return each_batch(records, checkpoint, lambda batch, _: insert_missing(catalog, table, batch.distinct(), key))
+    return each_batch(records, checkpoint, lambda batch, _: insert_missing(catalog, table, batch, key))

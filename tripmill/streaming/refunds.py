@@ -20,8 +20,10 @@ def link_refunds(trips: DataFrame, catalog: Catalog, table: str, checkpoint: str
     """
     log_table = f"{table}_payments"
     amounts = trips.where(all_present(*TRIP_KEY)).select(*TRIP_KEY, "row_id", cents("total_amount").alias("cents"))
-    payments = with_month(amounts.where(F.col("cents") != 0), PICKUP)
-    catalog.ensure(log_table, in_batch(payments), partition_by=[MONTH, BATCH])
+    side = F.when(F.col("cents") > 0, "charge").when(F.col("cents") < 0, "refund")
+    payments = with_month(amounts.withColumn("side", side).where(all_present("side")), PICKUP)
+    # With the few refunds in partitions of their own, Spark knows their size and needn't shuffle the charges.
+    catalog.ensure(log_table, in_batch(payments), partition_by=["side", MONTH, BATCH])
     catalog.ensure(table, in_batch(_links(payments, payments)), partition_by=[BATCH])
 
     def store(batch: DataFrame, batch_id: int) -> None:
@@ -35,10 +37,9 @@ def link_refunds(trips: DataFrame, catalog: Catalog, table: str, checkpoint: str
 
 
 def _links(charges_in: DataFrame, refunds_in: DataFrame) -> DataFrame:
-    def side(payments: DataFrame, name: str) -> DataFrame:
-        return payments.select(*TRIP_KEY, F.col("row_id").alias(f"{name}_row_id"), F.col("cents").alias(name))
+    def only(side: str, payments: DataFrame) -> DataFrame:
+        chosen = payments.where(F.col("side") == side)
+        return chosen.select(*TRIP_KEY, F.col("row_id").alias(f"{side}_row_id"), F.col("cents").alias(side))
 
-    charges = side(charges_in.where(F.col("cents") > 0), "charge")
-    refunds = side(refunds_in.where(F.col("cents") < 0), "refund")
-    net_amount = to_amount(F.col("charge") + F.col("refund")).alias("net_amount")
-    return charges.join(refunds, list(TRIP_KEY)).select("charge_row_id", "refund_row_id", net_amount)
+    pairs = only("charge", charges_in).join(only("refund", refunds_in), list(TRIP_KEY))
+    return pairs.select("charge_row_id", "refund_row_id", to_amount(F.expr("charge + refund")).alias("net_amount"))
