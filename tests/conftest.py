@@ -11,7 +11,7 @@ from tripmill import Catalog, build_session
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    """A local session. Its time zone has daylight saving, so that any dependence on the zone shows."""
+    """A local session in which accidental cross joins fail, and any dependence on the time zone shows."""
     folder = tmp_path_factory.mktemp("spark")
     session = build_session(
         "tripmill-tests",
@@ -19,6 +19,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
+            "spark.sql.crossJoin.enabled": "false",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
         },

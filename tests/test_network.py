@@ -8,7 +8,7 @@ from itertools import product
 import numpy as np
 import pytest
 
-from tests.comparison import assert_same_rows, rows_of, sample_dir
+from tests.comparison import assert_same_rows, connect, rows_of, sample_dir
 from tests.records import trips
 from tripmill.network import queries, zones
 from tripmill.network.catchments import catchments
@@ -53,6 +53,24 @@ def test_shortest_paths_take_the_fewest_legs_among_equals(spark):
     assert_same_rows(rows_of(shortest_paths(graph(spark, edges))), [pair + cost for pair, cost in best.items()])
 
 
+def test_sample_travel_times_match_floyd_warshall(spark):
+    legs = connect(sample_dir("sf0.001")).sql("""
+        SELECT pulocationid, dolocationid, quantile_disc(duration, 0.5)
+        FROM (SELECT *, epoch_us(tpep_dropoff_datetime - tpep_pickup_datetime) // 1000000 AS duration FROM yellow_trips)
+        WHERE pulocationid <> dolocationid AND duration >= 1
+        GROUP BY ALL""").fetchall()
+    ids = sorted({zone for leg in legs for zone in leg[:2]})
+    # A cost holds the seconds in its upper digits and the legs in its last three.
+    cost = np.full((len(ids), len(ids)), np.inf)
+    for origin, destination, seconds in legs:
+        cost[ids.index(origin), ids.index(destination)] = seconds * 1000 + 1
+    for via in range(len(ids)):
+        cost = np.minimum(cost, cost[:, [via]] + cost[[via], :])
+    np.fill_diagonal(cost, np.inf)
+    expected = [(ids[a], ids[b], *divmod(int(cost[a, b]), 1000)) for a, b in np.argwhere(np.isfinite(cost))]
+    assert_same_rows(rows_of(queries.fastest_zone_paths(spark, sample_dir("sf0.001"))), expected)
+
+
 def test_a_leg_takes_the_lower_median_of_its_whole_seconds(spark):
     endings = ["08:00:00.9", "07:00:00", "08:00:10.9", "08:00:20.9", "08:00:30", "08:00:40"]
     rides = [{DROPOFF: f"2024-03-05 {ending}"} for ending in endings]

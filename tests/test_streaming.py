@@ -112,6 +112,8 @@ def test_csv_lines_reach_one_of_two_tables_once(spark, catalog, inbox, awkward_d
     parsed = materialize(parse_csv(text, YELLOW.types))
     assert_same_rows(rows_of(stored(catalog)), rows_of(accepted_rows(parsed)))
     assert_same_rows(rows_of(stored(catalog, "result_rejected")), rows_of(rejected_lines(parsed)))
+    outcomes = {name[16:23]: rest for name, *rest in rows_of(ingest.csv_outcomes(catalog, "result"))}
+    assert (outcomes["2020-11"], outcomes["2021-03"]) == ([2, 0, 20.0], [0, 1, None])
 
 
 def test_repeats_are_recognised_across_restarts(spark, catalog, inbox, green_file):

@@ -11,7 +11,7 @@ from tests.records import trip_table, trips, write_parquet
 from tripmill import GREEN, YELLOW, Month
 from tripmill.plans import merging, summary
 from tripmill.plans.backfill import Backfill
-from tripmill.plans.compaction import compact, file_layout
+from tripmill.plans.compaction import compact, control_totals, file_layout
 from tripmill.schema import PICKUP
 from tripmill.sinks.partitions import superseded_files
 
@@ -120,8 +120,8 @@ class TestCompaction:
         compact(catalog, "trips")
         catalog.append("trips", trips(spark, [{"source_file": "large"}]))
         catalog.overwrite_partitions("trips", trips(spark, [{"source_file": "even"}]))
-        counts = Counter(name for (name,) in rows_of(catalog.read("trips").select("source_file")))
-        assert counts == {"large": 251, "even": 1, "it's/small": 9}
+        totals = [("large", 2, 251, 2510.0), ("even", 1, 1, 10.0), ("it's/small", 1, 9, 90.0)]
+        assert_same_rows(rows_of(control_totals(catalog, "trips")), totals)
 
 
 def test_writes_that_would_damage_a_table_are_refused(spark, catalog):

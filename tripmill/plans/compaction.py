@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions.columns import quotient
+from tripmill.functions.money import to_amount
+from tripmill.reports.revenue import takings
 from tripmill.session import shuffle_tasks
 from tripmill.sinks.catalog import Catalog
 from tripmill.sinks.partitions import partition_values, swap_partitions
@@ -28,6 +30,20 @@ def file_layout(catalog: Catalog, table: str) -> DataFrame:
     )
 
 
+def control_totals(catalog: Catalog, table: str) -> DataFrame:
+    """Per partition of a trip table, its ``data_files``, and the trips and revenue that no rewrite may change."""
+    partition_columns = catalog.describe(table)["partition_columns"]
+    return (
+        takings(catalog.read(table), *partition_columns, "_metadata.file_path")
+        .groupBy(*partition_columns)
+        .agg(
+            F.count("*").alias("data_files"),
+            F.sum("trip_count").alias("trip_count"),
+            to_amount(F.sum("revenue_cents")).alias("revenue"),
+        )
+    )
+
+
 def compact(catalog: Catalog, table: str, file_rows: int = DEFAULT_FILE_ROWS) -> None:
     """Rewrite each partition into the fewest files of at most ``file_rows`` rows, unless it is so already.
 

@@ -13,7 +13,8 @@ from tripmill.operators.combine import labelled_union
 from tripmill.periods import Day, Month
 from tripmill.plans import export, loading, merging, models, screening, summary
 from tripmill.plans.warehouse import PARTITIONED, PLAIN, Warehouse
-from tripmill.schema import GREEN, ROUTE, YELLOW
+from tripmill.quality.deliveries import stored_copies
+from tripmill.schema import GREEN, ROUTE, YELLOW, with_common_names
 from tripmill.scratch import scratch_path
 from tripmill.sinks.catalog import Catalog
 from tripmill.sinks.database import Database
@@ -44,6 +45,18 @@ def strict_file_load(spark: SparkSession, data_dir: str, catalog: Catalog | None
     return loading.load_whole_files(catalog or Catalog.temporary(spark), text, "yellow_trips").drop("problem")
 
 
+def append_months(
+    spark: SparkSession,
+    data_dir: str,
+    months: Sequence[Month] = (Month(2025, 10), Month(2025, 11), Month(2025, 11)),
+    catalog: Catalog | None = None,
+) -> DataFrame:
+    """Append green files to an emptied table one by one, and show per day how often each record is stored."""
+    catalog, names = catalog or Catalog.temporary(spark), [GREEN.file_name(month) for month in months]
+    loading.append_files(catalog, "green_appended", read_table(spark, data_dir, "green_trips"), names)
+    return stored_copies(with_common_names(catalog.read("green_appended")))
+
+
 def export_month_parquet(
     spark: SparkSession, data_dir: str, month: Month = Month(2025, 11), output_folder: str | None = None
 ) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tripmill.functions.columns import all_present, without_nan
 from tripmill.functions.conversion import convert, is_missing
+from tripmill.functions.money import sum_amounts
 from tripmill.functions.times import DAY, HOUR, SECOND, elapsed, micros, micros_between, month_key, time_slot
 from tripmill.operators.combine import keep_matching, labelled_union, union_all
 from tripmill.operators.ordered import running_max, with_running
@@ -21,6 +22,15 @@ def file_sizes(records: DataFrame) -> DataFrame:
     return records.groupBy("source_file").agg(F.count("*").alias("row_count"))
 
 
+def stored_copies(trips: DataFrame) -> DataFrame:
+    """Per file and pick-up day, a table's rows beside its different records. A file loaded twice stands out."""
+    return trips.groupBy("source_file", F.to_date(PICKUP).alias("pickup_date")).agg(
+        F.count("*").alias("stored_rows"),
+        F.count_distinct("row_id").alias("source_records"),
+        sum_amounts("total_amount").alias("revenue"),
+    )
+
+
 def verify_landing(
     source_sizes: DataFrame, landed_sizes: DataFrame, service: Service, months: Sequence[Month]
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmill.functions.columns import all_present
@@ -55,20 +55,15 @@ def count_by_periods(all_trips: DataFrame, periods: Sequence[Period]) -> DataFra
     if not periods:
         raise ValueError("at least one period is needed")
     wanted = reduce(operator.or_, (within(PICKUP, period.start, period.end) for period in periods))
-    daily = all_trips.where(wanted).groupBy("service", F.to_date(PICKUP).alias("day")).count()
+    daily = all_trips.where(wanted).groupBy(F.to_date(PICKUP).alias("day")).agg(*_counts_per_service())
 
-    def summary(period: Period):
+    def summary(period: Period) -> Column:
         in_period = within("day", period.start, period.end)
-        counts = [
-            F.coalesce(F.sum(F.when(in_period & (F.col("service") == service.name), F.col("count"))), F.lit(0))
-            .alias(f"{service.name}_count")
-            for service in SERVICES
-        ]
         return F.struct(
             F.lit(period.name).alias("period_name"),
             midnight(period.start).alias("start_time"),
             midnight(period.end).alias("end_time"),
-            *counts,
+            *[F.zeroifnull(F.sum(F.when(in_period, F.col(name)))).alias(name) for name in daily.columns[1:]],
         )
 
     return daily.agg(F.array(*map(summary, periods)).alias("periods")).select(F.inline("periods"))
@@ -92,10 +87,13 @@ def vendor_monthly_share(trips: DataFrame) -> DataFrame:
 
 def service_zone_comparison(all_trips: DataFrame) -> DataFrame:
     """Yellow and green pick-ups side by side per year and zone, including zones that only one serves."""
-    counts = [F.count_if(F.col("service") == service.name).alias(f"{service.name}_count") for service in SERVICES]
     return (
         all_trips.where(all_present(PICKUP, "pulocationid"))
         .groupBy(F.year(PICKUP).cast("bigint").alias("pickup_year"), "pulocationid")
-        .agg(*counts)
+        .agg(*_counts_per_service())
         .withColumn("green_share", F.col("green_count") / (F.col("yellow_count") + F.col("green_count")))
     )
+
+
+def _counts_per_service() -> list[Column]:
+    return [F.count_if(F.col("service") == service.name).alias(f"{service.name}_count") for service in SERVICES]

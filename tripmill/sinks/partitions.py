@@ -52,7 +52,7 @@ def swap_partitions(
 
     A ``version`` that was already written completely is not computed again, which makes a retry safe even
     if ``rows`` adds to what the table holds. The earlier files stay for running readers; see
-    ``superseded_files``.
+    ``superseded_files``. No other job may write to the table meanwhile.
     """
     spark, details = catalog.spark, catalog.describe(table)
     (partition_column,) = details["partition_columns"]

@@ -16,6 +16,8 @@ from tripmill.operators.ordered import number_runs
 from tripmill.scratch import materialize
 from tripmill.sources.literals import literal_rows
 
+_HEADER_SCHEMA = "source_file string, header_line string"
+
 
 @dataclass(frozen=True)
 class CsvText:
@@ -32,7 +34,7 @@ class CsvText:
 def read_csv_headers(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The first non-empty line of each delivery, read without unpacking the rest."""
     headers = [(base_name(path), _first_line(spark, path)) for path in paths]
-    return literal_rows(spark, headers, "source_file string, header_line string")
+    return literal_rows(spark, headers, _HEADER_SCHEMA)
 
 
 def _first_line(spark: SparkSession, path: str) -> str:
@@ -70,9 +72,7 @@ def read_csv_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 def split_off_header(lines: DataFrame, source_file: str) -> CsvText:
     """Interpret a table of ``line_id`` and ``line_text`` as one file, whose first line is its header."""
-    named = lines.withColumn("source_file", F.lit(source_file))
-    header = named.orderBy("line_id").limit(1)
-    return CsvText(
-        header.select("source_file", F.col("line_text").alias("header_line")),
-        named.join(header.select("line_id"), "line_id", "left_anti"),
-    )
+    header_id, header = lines.select("line_id", "line_text").orderBy("line_id").first() or (None, "")
+    rest = lines.where(F.col("line_id") > header_id).withColumn("source_file", F.lit(source_file))
+    # Unless it is stored, the constant file name is folded away and a join on it becomes a nested loop.
+    return CsvText(literal_rows(lines.sparkSession, [(source_file, header)], _HEADER_SCHEMA), materialize(rest))

@@ -1,10 +1,12 @@
 """Appending arriving records to tables, each record exactly once."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tripmill.functions.columns import without_nan
 from tripmill.operators.csv_columns import accepted_rows, parse_csv, rejected_lines
+from tripmill.reports.revenue import revenue_by
 from tripmill.schema import Service
 from tripmill.sinks.catalog import Catalog
 from tripmill.sinks.monthly import MONTH, insert_missing, with_month
@@ -52,6 +54,18 @@ def append_csv_lines(
     return each_batch(parsed, checkpoint, store)
 
 
+def csv_outcomes(catalog: Catalog, table: str) -> DataFrame:
+    """Per file, what ``append_csv_lines`` has accepted and rejected so far, and the accepted revenue."""
+    accepted = revenue_by(catalog.read(table), "source_file")
+    rejected = catalog.read(quarantine_of(table)).groupBy("source_file").count()
+    return accepted.join(rejected, "source_file", "full").select(
+        "source_file",
+        F.zeroifnull("trip_count").alias("accepted_rows"),
+        F.zeroifnull("count").alias("rejected_lines"),
+        "revenue",
+    )
+
+
 def append_distinct_trips(
     trips: DataFrame, service: Service, catalog: Catalog, table: str, checkpoint: str
 ) -> DataStreamWriter:
