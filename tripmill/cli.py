@@ -166,7 +166,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tripmill").setLevel(logging.INFO)
-    # Tables have to outlive the command, which those of Spark's in-memory catalog don't.
-    settings = {"spark.sql.catalogImplementation": "hive"} if "database" in options else {}
+    # A command that keeps no tables needs no metastore.
+    settings = {} if "database" in options else {"spark.sql.catalogImplementation": "in-memory"}
     spark = SparkSession.getActiveSession() or build_session(settings=settings)
     return options.job(spark, options) or 0

@@ -6,6 +6,8 @@ from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Spark's in-memory catalog forgets its tables when the application ends, and then trips over their files.
+    "spark.sql.catalogImplementation": "hive",
     # Recording a Python call site for each column expression costs more than planning a wide projection.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Split a hot join key even where the next operator then needs a shuffle of its own.

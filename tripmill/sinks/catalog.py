@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import json
 from collections.abc import Sequence
 
@@ -27,9 +28,17 @@ class Catalog:
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Catalog:
-        """A new, empty database on shared storage whose files last as long as the application."""
+        """A new, empty database on shared storage that lasts as long as the application."""
         location = scratch_path(spark, "run")
-        return cls(spark, base_name(location), location)
+        catalog = cls(spark, base_name(location), location)
+
+        def forget() -> None:
+            if SparkSession.getActiveSession():
+                spark.sql(f"DROP DATABASE IF EXISTS {quoted(catalog.database)} CASCADE")
+
+        if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+            atexit.register(forget)
+        return catalog
 
     def name(self, table: str) -> str:
         """A table's qualified name, for use in SQL."""
