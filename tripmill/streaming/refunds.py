@@ -8,7 +8,7 @@ from tripmill.functions.columns import all_present
 from tripmill.functions.money import cents, to_amount
 from tripmill.schema import PICKUP, TRIP_KEY
 from tripmill.sinks.catalog import Catalog
-from tripmill.sinks.monthly import MONTH, balanced, months_touched_by, with_month
+from tripmill.sinks.monthly import MONTH, months_touched_by, with_month
 from tripmill.streaming.batches import BATCH, each_batch, in_batch
 
 
@@ -27,7 +27,7 @@ def link_refunds(trips: DataFrame, catalog: Catalog, table: str, checkpoint: str
     catalog.ensure(table, in_batch(_links(payments, payments)), partition_by=[BATCH])
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        catalog.overwrite_partitions(log_table, in_batch(balanced(batch), batch_id))
+        catalog.overwrite_partitions(log_table, in_batch(batch, batch_id))
         log = months_touched_by(batch, catalog.read(log_table))
         new, earlier = log.where(F.col(BATCH) == batch_id), log.where(F.col(BATCH) < batch_id)
         links = _links(charges_in=log, refunds_in=new).union(_links(charges_in=new, refunds_in=earlier))
