@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.comparison import rows_of
 from tests.records import at
 from tripmill.functions import conversion, money, times
-from tripmill.functions.columns import without_nan
+from tripmill.functions.columns import log_scale, without_nan
 from tripmill.functions.csv_fields import field_value, split_fields
 from tripmill.periods import Month, as_date
 from tripmill.sources.literals import literal_rows
@@ -110,6 +110,11 @@ def test_sums_are_exact_to_the_cent(apply, amounts, total):
     assert apply(money.sum_amounts, amounts, "double") == [total]
 
 
+def test_log_scale_is_finite_for_every_finite_number(apply):
+    scaled = apply(log_scale, [0.0, 2.0, -1e18, 1e300, math.inf, math.nan, None], "double")
+    assert scaled == pytest.approx([*map(math.asinh, (0, 2, -1e18, 1e150)), None, None, None])
+
+
 def test_half_cents_go_away_from_zero(apply):
     assert apply(money.nearest_cent, [0.125, -0.125, 0.124, 1.1, 99999.99], "double") == [13, -13, 12, 110, 9999999]
 

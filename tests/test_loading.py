@@ -1,6 +1,7 @@
 """Loads of real files into the catalog and a database. The corrupted lines here are made up for the tests."""
 
 import math
+import sys
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -182,6 +183,7 @@ def test_database_round_trip_changes_nothing_but_nan(spark):
     changes = [
         {"source_file": GREEN.file_name(Month(2024, 3)), "store_and_fwd_flag": flag}
         | {PICKUP: "2024-03-10 02:30:00.000001", "vendorid": 2**63 - 1, "tip_amount": math.nan}
+        | {"extra": math.inf, "mta_tax": -math.inf, "fare_amount": sys.float_info.max}
         for flag in flags
     ]
     database = Database.in_process(spark)

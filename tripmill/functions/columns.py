@@ -43,7 +43,19 @@ def finite(value: ColumnOrName) -> Column:
     return F.when(F.abs(number) < math.inf, number)
 
 
+def log_scale(value: ColumnOrName) -> Column:
+    """The ``asinh`` of a finite number: logarithmic for large ones, and yet defined for zero and negatives."""
+    number = column(value)
+    # Spark's formula squares its argument, and cancels to nothing for large negative ones.
+    return F.signum(finite(number)) * F.asinh(F.least(F.abs(number), F.lit(1e150)))
+
+
+def replace_floats(rows: DataFrame, replacements: dict[float, float | None]) -> DataFrame:
+    """Replace the given values in every floating-point column."""
+    floats = [quoted(name) for name, kind in rows.dtypes if kind in FLOAT_TYPES]
+    return rows.replace(replacements, subset=floats) if floats else rows
+
+
 def without_nan(rows: DataFrame) -> DataFrame:
     """Apply ``nan_as_null`` to every floating-point column."""
-    floats = [name for name, kind in rows.dtypes if kind in FLOAT_TYPES]
-    return rows.replace(math.nan, None, subset=[quoted(name) for name in floats]) if floats else rows
+    return replace_floats(rows, {math.nan: None})

@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.functions.columns import all_present, finite
+from tripmill.functions.columns import all_present, log_scale
 from tripmill.learning.features import distance_band, is_weekend, trip_minutes
 from tripmill.schema import CHARGES, PICKUP, ROUTE
 from tripmill.scratch import materialize
@@ -46,10 +46,7 @@ _QUARTILE_RANGE = 1.349
 
 
 def _readings(trips: DataFrame) -> DataFrame:
-    """Each trip's value and peer group in every aspect.
-
-    Values are on the ``asinh`` scale, which is logarithmic for large ones and yet has zero and negatives.
-    """
+    """Each trip's value, on a logarithmic scale, and its peer group in every aspect."""
     quantities = {
         "distance": F.col("trip_distance"),
         "duration": trip_minutes(),
@@ -68,7 +65,7 @@ def _readings(trips: DataFrame) -> DataFrame:
         F.xxhash64(*[F.coalesce(peer, F.lit(-1_000)) for peer in aspect.peers]).alias(f"{name}_peers")
         for name, aspect in ASPECTS.items()
     ]
-    values = [F.asinh(finite(name)).alias(name) for name in ASPECTS]
+    values = [log_scale(name).alias(name) for name in ASPECTS]
     return trips.withColumns(quantities | context).select("row_id", *values, *peer_groups)
 
 

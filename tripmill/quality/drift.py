@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmill.functions.columns import finite
+from tripmill.functions.columns import log_scale
 from tripmill.operators.combine import join_null_safe
 from tripmill.scratch import materialize
 
@@ -14,7 +14,7 @@ MEASURES = ("trip_distance", "fare_amount", "tip_amount", "total_amount")
 
 def _magnitude(name: str) -> Column:
     """Numbers the bands of a measure, which widen in proportion to its size."""
-    return F.floor(2 * F.asinh(finite(name))).alias(name)
+    return F.floor(2 * log_scale(name)).alias(name)
 
 
 def file_drift(trips: DataFrame) -> DataFrame:

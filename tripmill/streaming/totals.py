@@ -43,7 +43,7 @@ def keep_sliding_demand(
     counts = (
         trips.where(all_present(PICKUP, "pulocationid"))
         .groupBy("pulocationid", window)
-        .agg(F.count("*").alias("trip_count"), F.sum(F.zeroifnull("passenger_count")).alias("passengers"))
+        .agg(F.count("*").alias("trip_count"), F.try_sum(F.zeroifnull("passenger_count")).alias("passengers"))
         .select(
             "pulocationid",
             F.col("window.start").alias("window_start"),
