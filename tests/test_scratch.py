@@ -6,13 +6,14 @@ from urllib.parse import urlparse
 import pytest
 
 from tripmill import Database
-from tripmill.scratch import materialize, shared_folder
+from tripmill.filesystem import exists
+from tripmill.scratch import intermediates, materialize, shared_folder
 
 
 def cluster_session(checkpoint_dir):
     """Stands in for a session on a cluster."""
     session = Mock()
-    session.conf.get.return_value = checkpoint_dir
+    session.conf = {"spark.checkpoint.dir": checkpoint_dir, "spark.sql.warehouse.dir": "hdfs:///warehouse"}
     session.sparkContext.master = "yarn"
     session.sparkContext.getCheckpointDir.return_value = None
     return session
@@ -23,10 +24,19 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert files and all(urlparse(file).path.startswith(urlparse(shared_folder(spark)).path) for file in files)
 
 
-def test_a_cluster_must_name_its_shared_folder():
+def test_the_shared_folder_is_the_named_one_or_lies_in_the_warehouse():
     assert shared_folder(cluster_session("hdfs:///work")) == "hdfs:///work"
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(cluster_session(None))
+    assert shared_folder(cluster_session(None)) == "hdfs:///warehouse/tripmill-scratch"
+
+
+def test_inner_steps_are_removed_and_settings_restored(spark):
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    with intermediates(spark) as step:
+        inner = step(spark.range(10))
+        files, result = inner.inputFiles(), materialize(inner.distinct())
+    assert files and not any(exists(spark, file) for file in files)
+    assert result.count() == 10
+    assert spark.conf.get(setting) == "false" and spark.sparkContext.getCheckpointDir() is None
 
 
 def test_a_cluster_cannot_use_the_in_process_database():

@@ -1,4 +1,6 @@
-"""Path lookups on any filesystem that Spark can read, such as HDFS or an object store."""
+"""Paths and small files on any filesystem that Spark can read, such as HDFS or an object store."""
+
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -44,3 +46,17 @@ def data_entries(spark: SparkSession, path: str) -> list[str]:
     filesystem, hadoop_path = resolve(spark, path)
     entries = (status.getPath().toString() for status in filesystem.listStatus(hadoop_path))
     return sorted(entry for entry in entries if not base_name(entry).startswith(("_", ".")))
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file. An existing one is never overwritten."""
+    filesystem, hadoop_path = resolve(spark, path)
+    with closing(filesystem.create(hadoop_path, False)) as stream:
+        stream.write(content)
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The whole content of a small file."""
+    filesystem, hadoop_path = resolve(spark, path)
+    with closing(filesystem.open(hadoop_path)) as stream:
+        return bytes(stream.readAllBytes())

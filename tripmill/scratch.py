@@ -1,7 +1,8 @@
 """Working space on shared storage, so that intermediate results outlive any executor."""
 
-import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,17 +12,15 @@ from tripmill.filesystem import join_path, resolve
 # Row groups are the unit of parallel reading. Small ones let many tasks share what one task wrote.
 ROW_GROUP_BYTES = 4 * 1024 * 1024
 
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+Step = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may do without one."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if not context.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tripmill-"))
-    return context.getCheckpointDir()
+    """The folder named by ``spark.checkpoint.dir``, or else one in the warehouse, which executors share too."""
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return folder or join_path(spark.conf.get("spark.sql.warehouse.dir"), "tripmill-scratch")
 
 
 @cache
@@ -44,7 +43,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage and fixes values that could change on recomputation. It also tells the planner
     the true size, so that a join broadcasts the result only below ``spark.sql.autoBroadcastJoinThreshold``.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "rows")
+    return _written(rows, scratch_path(rows.sparkSession, "rows"))
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def intermediates(spark: SparkSession) -> Iterator[Step]:
+    """A ``materialize`` for the inner steps of a job, whose files are removed when the block ends.
+
+    Within the block Spark also frees each step's shuffle files as soon as the step is written. Whatever is
+    read after the block must be written by ``materialize`` itself or to a table.
+    """
+    folder = scratch_path(spark, "steps")
+    setting = spark.conf.get(_FREE_SHUFFLE_FILES)
+    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+    try:
+        yield lambda rows: _written(rows, join_path(folder, uuid.uuid4().hex))
+    finally:
+        spark.conf.set(_FREE_SHUFFLE_FILES, setting)
+        filesystem, path = resolve(spark, folder)
+        filesystem.delete(path, True)
