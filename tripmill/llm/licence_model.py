@@ -7,7 +7,7 @@ from itertools import product
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.llm.documents import constant_rows, let
@@ -44,20 +44,23 @@ def paragraph_words(text: Column) -> Column:
 
 
 def word_grams(words: Column) -> Column:
-    """The hashes of all words and of all pairs of neighbours, with repeats."""
+    """The hashes of all words and of all pairs of neighbours, with repeats.
+
+    All numbers hash alike, as neither a year nor a version tells the family.
+    """
 
     def with_pairs(hashes: Column) -> Column:
         followers = F.slice(hashes, 2, F.size(hashes))
         return F.concat(hashes, F.transform(followers, lambda second, place: F.xxhash64(hashes[place], second)))
 
-    return let(F.transform(words, lambda word: F.xxhash64(word)), with_pairs)
+    return let(F.transform(words, lambda word: F.xxhash64(F.when(word < "a", "0").otherwise(word))), with_pairs)
 
 
-def template_rows(docs: DataFrame, templates: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Each template's ``family``, ``text`` and different ``grams``, in the session of ``docs``."""
+def template_rows(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Each template's ``family``, ``text`` and different ``grams``."""
     rows = [(family, text) for family, texts in templates.items() for text in texts]
     grams = F.array_distinct(word_grams(paragraph_words(F.col("text"))))
-    return constant_rows(docs.sparkSession, rows, "family string, text string").withColumn("grams", grams)
+    return constant_rows(spark, rows, "family string, text string").withColumn("grams", grams)
 
 
 def train_licence_model(
@@ -73,15 +76,15 @@ def train_licence_model(
     examples is held out, on which the sharpness of the probabilities and a bonus for the unknown class are chosen
     by log loss.
     """
-    classes = [UNKNOWN, *sorted(templates)]
-    grams = template_rows(background, templates).select(F.explode("grams").alias("gram")).distinct()
+    spark, classes = background.sparkSession, [UNKNOWN, *sorted(templates)]
+    grams = template_rows(spark, templates).select(F.explode("grams").alias("gram")).distinct()
     vocabulary = sorted(row["gram"] for row in grams.take(MAX_GRAMS + 1))
     if not 0 < len(vocabulary) <= MAX_GRAMS:
         raise ValueError(f"the templates must have between 1 and {MAX_GRAMS} different n-grams")
 
     plain = background.where(~F.col("text").rlike(_NOTICE_WORDS)).select("text").distinct()
     plain = plain.orderBy(F.xxhash64("text")).limit(max_background)
-    written = template_rows(background, {**templates, UNKNOWN: LOOKALIKES}).drop("grams")
+    written = template_rows(spark, {**templates, UNKNOWN: LOOKALIKES}).drop("grams")
     examples = written.withColumn("variant", F.explode(F.sequence(F.lit(0), F.lit(variants - 1)))).unionByName(
         plain.withColumns({"family": F.lit(UNKNOWN), "variant": F.pmod(F.hash("text"), F.lit(variants))})
     )
@@ -90,7 +93,7 @@ def train_licence_model(
         paragraph_words(F.col("text")),
         lambda _, place: F.pmod(F.xxhash64("text", "variant", place), F.lit(10)) >= F.col("variant") % 3,
     )
-    with intermediates(background.sparkSession) as step:
+    with intermediates(spark) as step:
         examples = step(
             examples.select(
                 (F.array_position(F.lit(classes), F.col("family")) - 1).cast("int").alias("label"),

@@ -42,7 +42,8 @@ def scan_licences(
         stride = max(texts.count() // background_documents, 1)
         model = train_licence_model(paragraphs.where(F.pmod(F.xxhash64("doc_id"), F.lit(stride)) == 0))
 
-    known = F.expr(f"array_distinct(filter(grams, gram -> gram IN ({', '.join(f'{gram}L' for gram in model.weights)})))")
+    vocabulary = ", ".join(f"{gram}L" for gram in model.weights)
+    known = F.expr(f"array_distinct(filter(grams, gram -> gram IN ({vocabulary})))")
     hashed = paragraphs.select("doc_id", "paragraph", word_grams(paragraph_words(F.col("text"))).alias("grams"))
     with intermediates(docs.sparkSession) as step:
         features = step(hashed.withColumn("grams", known))
@@ -58,15 +59,15 @@ def _classify(features: DataFrame, model: LicenceModel) -> DataFrame:
     entries = features.select("doc_id", "paragraph", F.explode("grams").alias("gram"))
     sums = [F.sum(F.col("weight")[place]) + intercept for place, intercept in enumerate(model.intercepts)]
     # Training limits the weights to MAX_GRAMS rows.
-    weighted = entries.join(F.broadcast(weights), "gram")
-    scored = weighted.groupBy("doc_id", "paragraph").agg(F.array(*sums).alias("scores"), F.greatest(*sums).alias("best"))
+    by_paragraph = entries.join(F.broadcast(weights), "gram").groupBy("doc_id", "paragraph")
+    scored = by_paragraph.agg(F.array(*sums).alias("scores"), F.greatest(*sums).alias("best"))
     family = F.element_at(F.lit(list(model.classes)), F.array_position("scores", F.col("best")).cast("int"))
     odds = F.aggregate("scores", F.lit(0.0), lambda total, score: total + F.exp(score - F.col("best")))
     return scored.select("doc_id", "paragraph", family.alias("family"), (1 / odds).alias("probability"))
 
 
 def _with_closest_template(predictions: DataFrame, model: LicenceModel) -> DataFrame:
-    templates = template_rows(predictions, model.templates).where(F.size("grams") > 0)
+    templates = template_rows(predictions.sparkSession, model.templates).where(F.size("grams") > 0)
     by_family = templates.groupBy("family").agg(F.collect_list(F.struct("text", "grams")).alias("templates"))
     comparisons = F.transform(
         "templates",

@@ -112,7 +112,8 @@ def _targets(sources: DataFrame, weights: DataFrame, total_words: int | None, ma
     of words per weight for the rest, and the true level is the highest of these.
     """
     usable = weights.select("source", finite(F.col("weight").cast("double")).alias("weight")).where("weight > 0")
-    weighted = join_null_safe(sources, usable.groupBy("source").agg(F.sum("weight").alias("weight")), ["source"], "left")
+    summed = usable.groupBy("source").agg(F.sum("weight").alias("weight"))
+    weighted = join_null_safe(sources, summed, ["source"], "left")
     weight, everything = F.col("weight"), Window.partitionBy()
     cap = F.when(weight.isNotNull(), F.col("source_size") * max_epochs).otherwise(0)
     total = F.sum("source_size").over(everything) if total_words is None else F.lit(total_words)

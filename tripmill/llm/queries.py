@@ -52,9 +52,9 @@ BLOCKED_PATTERNS = (
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the three-line windows that came before, and which lines went."""
+    """Each document's text without the three-line windows that came before, and how many lines went."""
     cleaned = remove_repeated_lines(read_table(spark, data_dir, "documents"))
-    return cleaned.select("doc_id", "n_lines", "n_removed_lines", "removed_lines", "text")
+    return cleaned.select("doc_id", "n_lines", "n_removed_lines", "text")
 
 
 def quality_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

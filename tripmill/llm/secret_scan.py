@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmill.functions.columns import ColumnOrName, column
-from tripmill.llm.documents import identified_texts, let, unique_documents
+from tripmill.llm.documents import identified_texts, unique_documents
 from tripmill.scratch import intermediates, materialize
 
 

@@ -64,10 +64,10 @@ def filter_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> D
     with intermediates(pages.sparkSession) as step:
         occurrences = step(pages.select(address).distinct()).select("address", F.explode(tokens).alias("token"))
         index = lookup_side(step(_index(step(rules.distinct()), occurrences, step)))
-        # Spark compiles an expression again whenever it differs from that of the row before.
-        candidates = occurrences.join(index, "token").sortWithinPartitions("regex")
+        candidates = step(occurrences.join(index, "token").sortWithinPartitions("regex"))
+        # Unlike ``rlike``, this function compiles an expression only when it differs from that of the row before.
+        fitting = candidates.where(F.regexp_instr("address", F.col("regex")) > 0)
         precedence = F.struct(F.col("rule_kind") == "site", F.length("rule"), "action", "rule", "rule_kind")
-        fitting = step(candidates).where(F.regexp_like("address", "regex"))
         decisions = materialize(fitting.groupBy("address").agg(F.max(precedence).alias("best")))
 
     rows = pages.withColumns({"host": host, "path": path}).drop("rule", "rule_kind", "verdict")
