@@ -3,8 +3,12 @@
 Each stage takes a session, the documents that the stage before kept, and the data folder. All but the last return
 the columns that they were given. Rows that repeat an id count once, null and empty texts go in the first stage, and
 rows without an id pass the filters but are not drawn into the mix. No documents give no rows.
+
+    spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmill.llm.decontamination import drop_contaminated
@@ -12,7 +16,8 @@ from tripmill.llm.jaccard import drop_near_duplicates
 from tripmill.llm.mixing import cycling_weights, plan_mix
 from tripmill.llm.quality import drop_low_quality
 from tripmill.llm.queries import stored_token_checksums
-from tripmill.scratch import materialize
+from tripmill.scratch import intermediates, materialize
+from tripmill.session import build_session
 from tripmill.sources.tables import read_table
 
 
@@ -36,9 +41,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return plan_mix(docs, cycling_weights(docs), whole_documents=True).documents(shard_column=None)
 
 
-def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None) -> DataFrame:
     """Write every row to a token store, and return each one's place and checksum as read back from it."""
-    return stored_token_checksums(docs)
+    return stored_token_checksums(docs, output)
 
 
 STAGES = [
@@ -50,9 +55,23 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written as Parquet to shared storage and read again."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``. Each result is written as Parquet to shared storage and read again.
+
+    The token store goes to the new folder ``output``; without one it lasts only as long as the application.
+    """
+    *filters, encode = (stage for _, stage in STAGES)
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    with intermediates(spark) as step:
+        for stage in filters:
+            docs = step(stage(spark, docs, sf_dir))
+        return materialize(encode(spark, docs, sf_dir, output))
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data_dir", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the token store")
+    options = parser.parse_args()
+    session = build_session("corpus-pipeline", {"spark.sql.catalogImplementation": "in-memory"})
+    run(session, options.data_dir, options.output).selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
