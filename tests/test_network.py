@@ -28,8 +28,8 @@ def random_edges(nodes, count, seed):
     return [(*pair, draw.randint(1, 4)) for pair in draw.sample(list(product(range(nodes), repeat=2)), count)]
 
 
-@pytest.mark.parametrize(("block_nodes", "damping", "tolerance"), [(1000, 0.85, 1e-9), (6, 0.5, 1e-4)])
-def test_page_rank_is_the_walkers_long_run_share(spark, block_nodes, damping, tolerance):
+@pytest.mark.parametrize(("damping", "tolerance"), [(0.85, 1e-9), (0.5, 1e-4)])
+def test_page_rank_is_the_walkers_long_run_share(spark, damping, tolerance):
     edges = [*random_edges(20, 60, seed=1), (3, 20, 1), (21, 3, 1000)]
     moves = np.zeros((22, 22))
     for source, target, weight in edges:
@@ -38,7 +38,7 @@ def test_page_rank_is_the_walkers_long_run_share(spark, block_nodes, damping, to
     walk = damping * moves / moves.sum(axis=1, keepdims=True) + (1 - damping) / 22
     expected = np.linalg.matrix_power(walk, 1000)[0]
 
-    scores = dict(rows_of(page_rank(graph(spark, edges), damping, tolerance, block_nodes)))
+    scores = dict(rows_of(page_rank(graph(spark, edges), damping, tolerance)))
     assert sum(abs(scores[node] - share) for node, share in enumerate(expected)) <= tolerance
 
 

@@ -7,6 +7,7 @@ once, and the optimiser's passes don't grow with their number.
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -16,16 +17,18 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Effects are kept in this many hashed slots, which fixes a model's size whatever ids occur.
-SLOTS = 2**14
+# A fit has settled when an iteration lowers its loss by less than this share.
+_SETTLED = 1e-3
 
-# Further iterations gain no accuracy, and let the order of the rows show in the fourth digit.
-_ITERATIONS = 25
+logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class AdditiveModel:
-    """An intercept and the hashed effects of the values in ``categories``. An unseen value has no effect."""
+    """An intercept and the hashed effects of the values in ``categories``.
+
+    An unseen value has no effect unless it hashes to the slot of a seen one, which more slots make rarer.
+    """
 
     categories: Sequence[str]
     intercept: float = 0.0
@@ -38,19 +41,26 @@ class AdditiveModel:
         categories: Sequence[str],
         regression: type[LinearRegression | LogisticRegression],
         penalty_trips: float,
+        slots: int = 2**14,
+        max_iterations: int = 25,
     ) -> AdditiveModel:
         """Fit the cells' ``label``, weighted by their ``trips``.
 
-        A ridge penalty worth ``penalty_trips`` pulls the effects of rarely seen values towards none.
+        A ridge penalty worth ``penalty_trips`` pulls the effects of rarely seen values towards none. The effects
+        are kept in ``slots`` hashed slots, which fixes the model's size whatever ids occur. A warning says if the
+        loss was still falling after ``max_iterations``; many more let the order of the rows show in the result.
         """
         trips = cells.agg(F.sum("trips")).first()[0]
         if not trips:
             return cls(categories)
-        hashing = HashingTF(numFeatures=SLOTS, inputCol="terms", outputCol="features")
+        hashing = HashingTF(numFeatures=slots, inputCol="terms", outputCol="features")
         examples = hashing.transform(cells.select(_terms(categories).alias("terms"), "label", "trips"))
         fitted = regression(
-            weightCol="trips", regParam=penalty_trips / trips, standardization=False, maxIter=_ITERATIONS
+            weightCol="trips", regParam=penalty_trips / trips, standardization=False, maxIter=max_iterations
         ).fit(examples)
+        losses = fitted.summary.objectiveHistory
+        if len(losses) > max_iterations and losses[-1] < (1 - _SETTLED) * losses[-2]:
+            logger.warning("The fit of %s had not settled after %d iterations", ", ".join(categories), max_iterations)
         return cls(categories, fitted.intercept, fitted.coefficients.toArray().tolist())
 
     def prediction(self) -> Column:

@@ -1,5 +1,7 @@
 """Grouping zones by the hours of the day at which their pick-ups happen."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -9,9 +11,10 @@ from tripmill.functions.columns import all_present
 from tripmill.schema import PICKUP
 from tripmill.scratch import materialize
 
-_MAX_ITERATIONS = 1_000
 _MAX_STARTS = 20
 
+logger = logging.getLogger(__name__)
+
 
 def hourly_profiles(trips: DataFrame, min_trips: int) -> DataFrame:
     """Each zone with enough pick-ups, their number, and its ``profile``: their 24 shares by hour of day."""
@@ -29,18 +32,21 @@ def hourly_profiles(trips: DataFrame, min_trips: int) -> DataFrame:
     return zones.where(F.col("trip_count") >= min_trips).select("pulocationid", "trip_count", shares.alias("profile"))
 
 
-def cluster_zone_profiles(trips: DataFrame, clusters: int, min_trips: int, seed: int = 0) -> DataFrame:
+def cluster_zone_profiles(
+    trips: DataFrame, clusters: int, min_trips: int, seed: int = 0, max_iterations: int = 1_000
+) -> DataFrame:
     """Divide the zones into clusters of similar profiles by k-means, which runs until no zone moves.
 
     A cluster's id is its smallest zone, and ``centre_distance`` is how far a zone's profile lies from the
-    cluster's mean. With no more different profiles than clusters, each is a cluster of its own.
+    cluster's mean. With no more different profiles than clusters, each is a cluster of its own. A warning
+    says if zones still moved after ``max_iterations``.
     """
     profiles = materialize(hourly_profiles(trips, min_trips))
     if profiles.select("profile").distinct().count() <= clusters:
         placed = profiles.withColumns({"cluster": F.col("profile"), "centre_distance": F.lit(0.0)})
     else:
         points = profiles.withColumn("features", array_to_vector("profile"))
-        model = _settled_k_means(points, clusters, seed)
+        model = _settled_k_means(points, clusters, seed, max_iterations)
         centre = F.array(*[F.lit(each) for each in model.clusterCenters()])[F.col("cluster")]
         squares = F.zip_with("profile", centre, lambda own, mean: (own - mean) ** 2)
         distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
@@ -49,11 +55,13 @@ def cluster_zone_profiles(trips: DataFrame, clusters: int, min_trips: int, seed:
     return placed.join(names, "cluster").select("pulocationid", "trip_count", "cluster_id", "centre_distance")
 
 
-def _settled_k_means(points: DataFrame, clusters: int, seed: int) -> KMeansModel:
+def _settled_k_means(points: DataFrame, clusters: int, seed: int, max_iterations: int) -> KMeansModel:
     """K-means can leave a cluster empty, in which case it is started again elsewhere."""
     for start in range(_MAX_STARTS):
-        k_means = KMeans(k=clusters, seed=seed + start, tol=1e-12, maxIter=_MAX_ITERATIONS, predictionCol="cluster")
+        k_means = KMeans(k=clusters, seed=seed + start, tol=1e-12, maxIter=max_iterations, predictionCol="cluster")
         model = k_means.fit(points)
+        if model.summary.numIter >= max_iterations:
+            logger.warning("k-means had not settled after %d iterations", max_iterations)
         if all(model.summary.clusterSizes):
             return model
     raise RuntimeError(f"k-means found no {clusters} non-empty clusters in {_MAX_STARTS} starts")

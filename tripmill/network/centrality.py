@@ -1,65 +1,64 @@
 """PageRank of a weighted, directed graph."""
 
-import math
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.scratch import materialize
+from tripmill.operators.combine import join_null_safe
+from tripmill.scratch import intermediates, materialize
+
+# The steps that are planned and run together before the lineage is cut and the error is measured.
+_STEPS_PER_CUT = 6
 
 
-def page_rank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9, block_nodes: int = 1_000
-) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
     """Each ``node``'s ``score``: the share of time that a random walker spends there.
 
-    ``edges`` has ``source``, ``target`` and a positive ``weight``. With probability ``damping`` the walker
-    follows an edge chosen by weight; otherwise, and at a dead end, it jumps to any node. The scores add up
+    ``edges`` has a non-null ``source`` and ``target`` and a positive ``weight``. With probability ``damping`` the
+    walker follows an edge chosen by weight; otherwise, and at a dead end, it jumps to any node. The scores add up
     to 1, and their errors to at most ``tolerance``.
 
-    Jumps of both kinds land evenly, so the scores are proportional to the visits that follow from one
-    landing at every node. These are found by block Jacobi iteration: the nodes are hashed into blocks of
-    about ``block_nodes``, a task solves one block exactly, and joins carry the flow between the blocks.
-    Plain power iteration would need a Spark stage for each of about a hundred steps.
+    This is power iteration, with one join and one aggregation per step. Jumps pass through an extra node, null,
+    which saves both an edge between all pairs and a sum over the dead ends in each step.
     """
     if not 0 < damping < 1:
         raise ValueError(f"damping must lie between 0 and 1, got {damping}")
-    outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    links = materialize(edges.join(outgoing, "source").selectExpr("source", "target", "weight / outgoing AS share"))
-    landings = links.selectExpr("explode(array(source, target)) AS node", "1D AS inflow").distinct()
-    blocks = math.ceil(landings.count() / block_nodes)
-    if not blocks:
-        return landings.toDF("node", "score")
+    with intermediates(edges.sparkSession) as step:
+        edges = step(edges)
+        ends = edges.select("source", "weight").union(edges.select("target", F.lit(0)))
+        nodes = step(ends.groupBy("source").agg(F.sum("weight").alias("outgoing")))
+        node_count = max(nodes.count(), 1)
+        moves = step(_moves(edges, nodes, node_count, damping))
+        shares = nodes.select("source", F.lit(1 / node_count).alias("share"))
+
+        # From everywhere the extra node is reached with probability 1 - damping, so each step shrinks the error.
+        shrinking, error = damping**_STEPS_PER_CUT, 2.0
+        # The real nodes hold at least a share of damping / (1 + damping), and scaling that to 1 magnifies the error.
+        while 2 * error * (1 + damping) / damping > tolerance:
+            earlier, shares = shares, step(_walk(shares, moves))
+            error = min(error * shrinking, _distance(earlier, shares) * shrinking / (1 - shrinking))
 
-    is_inner = _block_of("source", blocks) == _block_of("target", blocks)
-    inflows, total = landings, 0.0
-    while True:
-        visits = materialize(_solve_blocks(inflows, links.where(is_inner), blocks, damping))
-        earlier_total, total = total, visits.agg(F.sum("visits")).first()[0]
-        # Visits only grow, and what is still to come is bounded by a geometric series.
-        if blocks == 1 or 2 * (total - earlier_total) * damping / (1 - damping) <= tolerance * total:
-            return visits.select("node", (F.col("visits") / total).alias("score"))
-        crossing = links.where(~is_inner).join(visits.withColumnRenamed("node", "source"), "source")
-        arriving = crossing.select("target", damping * F.col("share") * F.col("visits"))
-        inflows = landings.union(arriving).groupBy("node").agg(F.sum("inflow").alias("inflow"))
+        real = shares.where(F.col("source").isNotNull())
+        score = F.col("share") / real.agg(F.sum("share")).scalar()
+        return materialize(real.select(F.col("source").alias("node"), score.alias("score")))
 
 
-def _block_of(node: str, blocks: int) -> Column:
-    return F.pmod(F.xxhash64(node), F.lit(blocks))
+def _moves(edges: DataFrame, nodes: DataFrame, node_count: int, damping: float) -> DataFrame:
+    """The ``chance`` of each move from ``source`` to ``target``: along edges, and to and from the extra node."""
+    chance = damping * F.col("weight") / F.col("outgoing")
+    along = edges.join(nodes, "source").select("source", "target", chance.alias("chance"))
+    jumps = nodes.select("source", F.lit(None), F.when(F.col("outgoing") > 0, 1 - damping).otherwise(1.0))
+    landings = nodes.select(F.lit(None), "source", F.lit(damping / node_count))
+    waiting = edges.sparkSession.range(1).select(F.lit(None), F.lit(None), F.lit(1 - damping))
+    return along.union(jumps).union(landings).union(waiting).hint("rebalance")
 
 
-def _solve_blocks(inflows: DataFrame, inner_links: DataFrame, blocks: int, damping: float) -> DataFrame:
-    """The ``visits`` of each ``node`` when its block's inflow circulates within the block."""
+def _walk(shares: DataFrame, moves: DataFrame) -> DataFrame:
+    for _ in range(_STEPS_PER_CUT):
+        arrivals = join_null_safe(shares, moves, ["source"]).groupBy(F.col("target").alias("source"))
+        shares = arrivals.agg(F.sum(F.col("share") * F.col("chance")).alias("share"))
+    return shares
 
-    # Nested, the function is sent to the executors as it is, and they don't need this package.
-    def solve(nodes: pa.Table, links: pa.Table) -> pa.Table:
-        nodes = nodes.sort_by("node")
-        target, source = (np.searchsorted(nodes["node"], links[end]) for end in ("target", "source"))
-        system = np.identity(len(nodes))
-        np.subtract.at(system, (target, source), damping * links["share"].to_numpy())
-        return pa.table({"node": nodes["node"], "visits": np.linalg.solve(system, nodes["inflow"])})
 
-    grouped = inflows.groupBy(_block_of("node", blocks)).cogroup(inner_links.groupBy(_block_of("source", blocks)))
-    return grouped.applyInArrow(solve, "node bigint, visits double")
+def _distance(earlier: DataFrame, later: DataFrame) -> float:
+    changes = later.union(earlier.select("source", -F.col("share"))).groupBy("source").agg(F.sum("share").alias("by"))
+    return changes.agg(F.sum(F.abs("by"))).first()[0] or 0.0

@@ -134,11 +134,8 @@ def first_rows(
 ) -> DataFrame:
     """The first ``count`` rows of each group, with their places from 1.
 
-    For a small count Spark trims each group in every input task, before the shuffle. It doesn't for a
-    large one, which is therefore numbered in slices.
+    Spark trims each group in every input task, before the shuffle, if the count is within its setting
+    ``spark.sql.optimizer.windowGroupLimitThreshold``. To number whole large groups, use ``with_running``.
     """
-    if count <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        numbered = rows.withColumn(place, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    else:
-        numbered = with_running(rows, keys, order, **{place: row_number()})
+    numbered = rows.withColumn(place, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     return numbered.where(F.col(place) <= count).withColumn(place, F.col(place).cast("bigint"))
