@@ -1,8 +1,10 @@
 """Comparing a Spark result with the same result stated in DuckDB SQL."""
 
+import io
 import math
 import os
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -14,6 +16,8 @@ _SPARK_TYPES = {"VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
 
 def sample_dir(name: str) -> str:
     """One of the sample data folders under ``TEST_DATA_DIR``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
@@ -30,6 +34,13 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return _tuples(frame.toArrow())
 
 
+def plan_of(frame: DataFrame) -> str:
+    """A frame's formatted physical plan."""
+    with redirect_stdout(io.StringIO()) as output:
+        frame.explain("formatted")
+    return output.getvalue()
+
+
 def _tuples(table: pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 

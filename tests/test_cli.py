@@ -54,3 +54,15 @@ def test_reports_are_shown_or_written(spark, tmp_path, capsys):
     assert main(report) == 0 and "yellow" in capsys.readouterr().out
     assert main([*report, "--output", str(tmp_path / "counts")]) == 0
     assert spark.read.parquet(str(tmp_path / "counts")).count() == 2
+
+
+def test_reports_take_loaded_tables_and_their_parameters(spark, run, source, tmp_path, capsys):
+    zones = write_lines(tmp_path / "zones.csv", "LocationID,Borough,Zone,service_zone", "74,a,Quay,c", "75,a,Mill,c")
+    assert run("load-month", "yellow", source, "2024-03", "--format", "parquet", "--zones", zones) == 0
+    assert run("report", "zone_revenue", "--table", "yellow_trips", "--day", "2024-03-05") == 0
+    assert "|30.0" in capsys.readouterr().out
+    assert run("report", "tips_from_zone", "--table", "yellow_trips", "--month", "2024-03", "--zone", 74) == 0
+    assert capsys.readouterr().out.count("Mill") == 3
+    for wrong in (["zone_revenue"], ["top_distance_days", "--zone", 1], ["daily_trend"]):
+        with pytest.raises(SystemExit):
+            run("report", *wrong)

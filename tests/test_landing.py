@@ -73,6 +73,14 @@ def test_an_edition_without_good_rows_still_replaces_the_old_one(deliver, land,
     assert landed("vendorid") == []
 
 
+def test_a_file_without_rows_is_missing_and_leaves_the_landed_month(deliver, land, landed):
+    deliver(1, [{"vendorid": 7}])
+    land(1)
+    deliver(1, [])
+    assert land(1) == {"2024-01": Outcome("missing", attempts=1)}
+    assert landed("vendorid") == [(7,)]
+
+
 def test_a_broken_month_is_tried_three_times_and_keeps_its_old_rows(delivery, deliver, land, landed):
     deliver(1, [{"vendorid": 1}])
     land(1)

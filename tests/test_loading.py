@@ -8,11 +8,12 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 import pytest
 
-from tests.comparison import assert_same_rows, rows_of
+from tests.comparison import assert_same_rows, plan_of, rows_of
 from tests.records import CSV_HEADER, at, csv_line, trip_table, trips, write_lines, write_parquet, zones
-from tripmill import GREEN, YELLOW, Database, Month
+from tripmill import GREEN, YELLOW, Database, Month, scratch
+from tripmill.filesystem import exists
 from tripmill.operators import csv_columns
-from tripmill.plans import loading
+from tripmill.plans import loading, month_reports
 from tripmill.schema import PICKUP, MissingColumnsError
 from tripmill.sinks.database import RowCountError
 from tripmill.sources.csv_files import BadLineError, read_csv, read_csv_text
@@ -50,6 +51,30 @@ def test_csv_month_keeps_good_lines_and_sets_bad_ones_aside(store, tmp_path, zon
     assert rows_of(store.read("zones")) == [(74, "North", "Quay", "Core")]
 
 
+def test_csv_month_keeps_columns_without_a_name_of_their_own_and_long_ids(catalog, tmp_path, zone_file):
+    header = f",{CSV_HEADER},Source_File,ticket,EXTRA,mixed"
+    lines = [f"{n},{csv_line()},feed {n},{10**19 + n},x,{mixed}" for n, mixed in enumerate([0.5, 2**53 + 1])]
+    write_lines(csv_path(tmp_path, 1), header, *lines)
+    loading.load_csv_month(catalog, str(tmp_path), zone_file, 2021, 1, "trips")
+    loaded = catalog.read("trips").select("column_1", "source_file_20", "ticket", "extra", "extra_22", "mixed")
+    expected = [(0, "feed 0", str(10**19), 0.0, "x", "0.5"), (1, "feed 1", str(10**19 + 1), 0.0, "x", str(2**53 + 1))]
+    assert_same_rows(rows_of(loaded), expected)
+
+
+def test_a_csv_load_makes_one_passing_copy_of_its_lines(spark, catalog, tmp_path, monkeypatch):
+    write, copies = scratch._written, []
+
+    def noting(rows, folder):
+        copies.extend([folder] * ("line_text" in rows.columns))
+        return write(rows, folder)
+
+    monkeypatch.setattr(scratch, "_written", noting)
+    write_lines(csv_path(tmp_path, 1), CSV_HEADER, csv_line(), "cut")
+    loading.load_csv_month_range(catalog, str(tmp_path), Month(2021, 1), Month(2021, 1), "trips")
+    assert len(copies) == 1 and not exists(spark, copies[0])
+    assert catalog.read("trips").count() == catalog.read("trips_rejected").count() == 1
+
+
 def test_the_line_pattern_changes_no_result(spark, tmp_path, monkeypatch):
     days = [f"{year}-{month:02d}-{day:02d}" for year in (1900, 2024) for month in range(14) for day in range(33)]
     clocks = ["24:00:00", "23:60:00", "23:59:60", "00:00:00.", "00:00:00.000001", "00:00:00.0000001"]
@@ -64,7 +89,7 @@ def test_the_line_pattern_changes_no_result(spark, tmp_path, monkeypatch):
     text = read_csv_text(spark, [write_lines(tmp_path / "fields.csv", "a,b,c,d,other", *lines)])
     types = {"a": "bigint", "b": "double", "c": "timestamp_ntz", "d": "string"}
     with_pattern = rows_of(csv_columns.parse_csv(text, types))
-    monkeypatch.setattr(csv_columns, "_PATTERNED_HEADERS", 0)
+    monkeypatch.setattr(csv_columns, "_line_patterns", lambda headers, types: {})
     assert_same_rows(with_pattern, rows_of(csv_columns.parse_csv(text, types)))
 
 
@@ -167,7 +192,7 @@ def test_parquet_month_is_lenient_with_times_and_strict_with_numbers(store, loos
 
 
 def test_report_runs_on_the_loaded_tables(store, loose_folder, zone_file):
-    report = loading.load_then_zone_revenue(store, loose_folder, zone_file, 2024, 3, "20240305")
+    report = month_reports.load_then_zone_revenue(store, loose_folder, zone_file, 2024, 3, "20240305")
     assert rows_of(report) == [(74, "Quay", 20.0)]
 
 
@@ -184,12 +209,14 @@ def test_database_round_trip_changes_nothing_but_nan(spark):
         {"source_file": GREEN.file_name(Month(2024, 3)), "store_and_fwd_flag": flag}
         | {PICKUP: "2024-03-10 02:30:00.000001", "vendorid": 2**63 - 1, "tip_amount": math.nan}
         | {"extra": math.inf, "mta_tax": -math.inf, "fare_amount": sys.float_info.max}
+        | {"tolls_amount": 1.7976931348601e308, "total_amount": -1.7976931348601e308}
         for flag in flags
     ]
     database = Database.in_process(spark)
     loading.publish_month(database, trips(spark, [*changes, {}], GREEN), zones(spark, (1, "A")), 2024, 3, "sent", 2)
     expected = trips(spark, [change | {"tip_amount": None} for change in changes], GREEN).drop("source_file")
-    assert_same_rows(rows_of(database.read("sent", split_by="row_id")), rows_of(expected))
+    assert_same_rows(rows_of(database.read("sent")), rows_of(expected))
+    assert "numPartitions=4" in plan_of(database.read("sent"))
 
 
 def test_rows_that_a_retried_task_doubled_are_noticed(spark, monkeypatch):
@@ -217,7 +244,8 @@ def test_appends_keep_duplicates(store):
 
 def test_text_files_are_read_whole_under_their_own_names(spark, tmp_path):
     contents = {"a b+c%20.txt": "one\r\ntwo\n", "b.txt": "﻿é " * 50_000, "skip me.txt": "x"}
+    contents = {"_notes 1.txt": "y", ".profile.gz": "z", "_a=b": "c"} | contents
     for name, content in contents.items():
         (tmp_path / name).write_bytes(content.encode())
     files = read_text_directory(spark, str(tmp_path), skip_name="skip me.txt")
-    assert_same_rows(rows_of(files), list(contents.items())[:2])
+    assert_same_rows(rows_of(files), list(contents.items())[:-1])

@@ -14,6 +14,7 @@ from tripmill.operators.asof import with_next_event
 from tripmill.operators.conform import conform, conform_or_fail, split_conforming
 from tripmill.operators.dedupe import keep_first, keep_last, keep_unknown
 from tripmill.operators.sampling import stratified_sample
+from tripmill.quality.deliveries import from_files_in
 from tripmill.sources.literals import literal_rows
 
 SCHEMA = "id bigint, key string, value bigint"
@@ -127,11 +128,10 @@ def test_sample_has_exact_strata_and_depends_only_on_rows_and_seed(frame):
     assert set(rows_of(stratified_sample(frame, ["key"], "id", 10, seed=2))) != set(sample)
 
 
-@pytest.mark.parametrize("filter_limit", [1, 1000])
-def test_keep_matching_agrees_as_filter_and_as_join(spark, frame, monkeypatch, filter_limit):
-    monkeypatch.setattr(combine, "MAX_FILTER_VALUES", filter_limit)
-    wanted = literal_rows(spark, [("a",), ("a",), ("b",), (None,)], "key string")
-    assert_same_rows(rows_of(combine.keep_matching(frame, wanted, "key")), [r for r in ROWS if r[1] in ("a", "b")])
+def test_rows_are_chosen_by_the_files_of_another_table(spark, frame):
+    wanted = literal_rows(spark, [("a",), ("a",), ("b",), (None,)], "source_file string")
+    chosen = frame.withColumnRenamed("key", "source_file").where(from_files_in(wanted))
+    assert_same_rows(rows_of(chosen), [r for r in ROWS if r[1] in ("a", "b")])
 
 
 def test_full_null_safe_join_keeps_the_keys_of_both_sides(spark):

@@ -31,12 +31,13 @@ def test_the_shared_folder_is_the_named_one_or_lies_in_the_warehouse():
 
 def test_inner_steps_are_removed_and_settings_restored(spark):
     setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    checkpoints = spark.sparkContext.getCheckpointDir()
     with intermediates(spark) as step:
         inner = step(spark.range(10))
         files, result = inner.inputFiles(), materialize(inner.distinct())
     assert files and not any(exists(spark, file) for file in files)
     assert result.count() == 10
-    assert spark.conf.get(setting) == "false" and spark.sparkContext.getCheckpointDir() is None
+    assert spark.conf.get(setting) == "false" and spark.sparkContext.getCheckpointDir() == checkpoints
 
 
 def test_a_cluster_cannot_use_the_in_process_database():

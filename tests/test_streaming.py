@@ -4,13 +4,14 @@ import os
 from collections import Counter
 from datetime import date, timedelta
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
 
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
-from tests.faults import crash, crash_between_partitions
-from tests.records import at, trip_table, write_parquet
+from tests.faults import crash
+from tests.records import CSV_HEADER, at, csv_line, trip_table, write_lines, write_parquet
 from tripmill import GREEN, YELLOW, streaming
 from tripmill.functions.columns import without_nan
 from tripmill.operators.csv_columns import accepted_rows, parse_csv, rejected_lines
@@ -18,9 +19,10 @@ from tripmill.schema import PICKUP, with_common_names
 from tripmill.scratch import materialize
 from tripmill.sources.csv_text import CsvText
 from tripmill.sources.tables import read_csv_tables, read_table
-from tripmill.streaming import ingest
+from tripmill.streaming import ingest, refunds
 from tripmill.streaming.arrivals import drain, read_arrivals
 from tripmill.streaming.closing import DayClosing
+from tripmill.streaming.published import ingest_new_files
 from tripmill.streaming.refunds import link_refunds
 from tripmill.streaming.spells import keep_busy_spells
 from tripmill.streaming.totals import keep_sliding_demand, keep_zone_revenue
@@ -74,7 +76,7 @@ def green_file(awkward_dir):
 
 
 def stored(catalog, table="result"):
-    return catalog.read(table).drop("month_key", "batch_id")
+    return catalog.read(table).drop("month_key", "day_key", "batch_id")
 
 
 def sql_of(name):
@@ -83,7 +85,7 @@ def sql_of(name):
 
 def test_ingest_takes_bounded_batches_and_nothing_twice(catalog, inbox):
     def run():
-        return ingest.ingest_new_files(catalog, str(inbox.folder), "result", inbox.checkpoint, GREEN, batch_files=2)
+        return ingest.ingest_record_files(catalog, str(inbox.folder), "result", inbox.checkpoint, GREEN, batch_files=2)
 
     for _ in range(3):
         inbox.receive(trip_table([{}, {"tip_amount": float("nan")}], GREEN))
@@ -95,6 +97,76 @@ def test_ingest_takes_bounded_batches_and_nothing_twice(catalog, inbox):
     assert Counter(rows_of(stored(catalog).select("tip_amount"))) == {(0.0,): 4, (None,): 3}
 
 
+def test_published_files_stream_in_past_bad_ones_and_a_crash(catalog, inbox):
+    def published(changes, **types):
+        return trip_table(changes, YELLOW, **types).drop(["row_id", "source_file"])
+
+    def run(batch_files):
+        ingest_new_files(catalog, str(inbox.folder), "result", inbox.checkpoint, YELLOW, batch_files)
+
+    lines = [f"{csv_line(vendorid=vendor)},1.5,n{vendor}" for vendor in (1, "one", 3)]
+    write_lines(inbox.folder / "a [1].csv.gz", f"{CSV_HEADER},Airport_Fee,note", lines[0], "", *lines[1:])
+    for part, passengers in enumerate([[1.0, 1.5], [2.0]]):
+        changes = [{"passenger_count": count, "vendorid": 4 + part} for count in passengers]
+        write_parquet(inbox.folder / "b%20.parquet" / f"part-{part}", published(changes, passenger_count="double"))
+    with crash(catalog, "overwrite_partitions", on_call=2):
+        run(batch_files=1)
+    run(batch_files=1)
+
+    # Made-up damage: two files lack a column, and two end too early.
+    write_lines(inbox.folder / "c.csv.gz", CSV_HEADER.replace("extra", "other"), csv_line())
+    write_parquet(inbox.folder / "d.parquet", published([{}]).drop("extra"))
+    write_lines(inbox.folder / "e.csv.gz", CSV_HEADER, *[csv_line(vendorid=vendor) for vendor in range(9000)])
+    write_parquet(inbox.folder / "f.parquet", published([{}]))
+    for name in ("e.csv.gz", "f.parquet"):
+        (inbox.folder / name).write_bytes((inbox.folder / name).read_bytes()[:-100])
+    write_parquet(inbox.folder / "g.parquet", published([{"vendorid": 7, "Cab": 12}], Cab="bigint"))
+    run(batch_files=10)
+
+    expected = [("a [1].csv.gz", 0, 1, 1.5, '{"note":"n1"}'), ("a [1].csv.gz", 2, 3, 1.5, '{"note":"n3"}')]
+    expected += [("b%20.parquet", 0, 4, None, None), ("b%20.parquet", 2, 5, None, None)]
+    accepted = stored(catalog).select("source_file", "row_index", "vendorid", "airport_fee", "other_columns")
+    assert_same_rows(rows_of(accepted), [*expected, ("g.parquet", 0, 7, None, '{"cab":12}')])
+    refused = sorted(rows_of(stored(catalog, "result_rejected")))
+    assert [(row[0][0], row[1]) for row in refused] == [("a", 1), ("b", 1), *[(name, None) for name in "cdef"]]
+    reasons = ["vendorid", "passenger_count", "extra", "extra", "unreadable", "unreadable"]
+    assert all(reason in row[2] for reason, row in zip(reasons, refused))
+    assert refused[0][3] == lines[1] and '"passenger_count":1.5' in refused[1][3]
+
+
+def spoil_rows(files):
+    """Made-up damage: overwrite the rows of Parquet files but not their footers, so that only reading them fails."""
+    for file in files:
+        path = Path(urlparse(file).path)
+        content = path.read_bytes()
+        data_bytes = len(content) - 12 - int.from_bytes(content[-8:-4], "little")
+        path.write_bytes(content[:4] + b"\xff" * data_bytes + content[4 + data_bytes :])
+        path.with_name(f".{path.name}.crc").unlink()
+
+
+@pytest.mark.parametrize("memory", ["result", "result_shares", "result_changes", "result_payments"])
+def test_a_batch_reads_no_stored_day_but_its_own_and_keeps_no_state(catalog, inbox, memory):
+    target = catalog, "result", inbox.checkpoint
+    job = {
+        "result": lambda: ingest.append_distinct_trips(inbox.stream(), GREEN, *target),
+        "result_shares": lambda: keep_sliding_demand(inbox.trips(), 4 * QUARTER_HOUR, QUARTER_HOUR, *target),
+        "result_changes": lambda: keep_busy_spells(inbox.trips(), QUARTER_HOUR, *target),
+        "result_payments": lambda: link_refunds(inbox.trips(), *target),
+    }[memory]
+
+    def deliver(*days):
+        rides = [{PICKUP: f"2024-03-{day} 08:00", "total_amount": amount} for day in days for amount in (5, -5)]
+        inbox.receive(trip_table(rides, GREEN))
+        return drain(job())
+
+    deliver(15)
+    spoil_rows(catalog.read(memory).inputFiles())
+    assert deliver(10, 20) == {1: 4}
+    assert not Path(inbox.checkpoint, "state").exists()
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        catalog.read(memory).collect()
+
+
 def test_csv_lines_reach_one_of_two_tables_once(spark, catalog, inbox, awkward_dir):
     text = read_csv_tables(spark, awkward_dir, YELLOW)
 
@@ -145,7 +217,8 @@ def test_sliding_demand_takes_in_late_trips(catalog, inbox, awkward_dir, green_f
     assert_matches_sql(stored(catalog), sql_of("stream_sliding_demand"), awkward_dir)
 
 
-def test_refunds_meet_their_charges_in_any_order(catalog, inbox, awkward_dir, green_file):
+def test_refunds_meet_their_charges_in_any_order(catalog, inbox, awkward_dir, green_file, monkeypatch):
+    monkeypatch.setattr(refunds, "CHARGES_PER_PART", 1)
     inbox.feed(green_file, lambda: link_refunds(inbox.trips(), catalog, "result", inbox.checkpoint))
     assert_matches_sql(stored(catalog), sql_of("stream_refund_pairs"), awkward_dir)
 
@@ -155,7 +228,7 @@ def test_spells_do_not_depend_on_batching(catalog, inbox, awkward_dir, green_fil
     assert_matches_sql(stored(catalog), sql_of("stream_zone_busy_spells"), awkward_dir)
 
 
-def test_a_late_trip_joins_spells_of_two_months_despite_a_crash(spark, catalog, inbox):
+def test_a_late_trip_joins_spells_of_two_months_despite_a_crash(catalog, inbox):
     def run():
         drain(keep_busy_spells(inbox.trips(), QUARTER_HOUR, catalog, "result", inbox.checkpoint))
 
@@ -163,12 +236,40 @@ def test_a_late_trip_joins_spells_of_two_months_despite_a_crash(spark, catalog,
     run()
     assert stored(catalog).count() == 2
     inbox.receive(trip_table([{PICKUP: "2024-02-01 00:00"}], GREEN))
-    with crash_between_partitions(spark):
+    with crash(catalog, "refresh"):
         run()
     run()
     assert rows_of(stored(catalog)) == [(74, at("2024-01-31 23:45"), at("2024-02-01 00:15"), 3)]
 
 
+def test_a_trip_inside_a_spell_of_many_days_joins_it(catalog, inbox):
+    for times in ([at("2024-02-27") + step * QUARTER_HOUR for step in range(900)], [at("2024-03-02 12:01")]):
+        inbox.receive(trip_table([{PICKUP: time} for time in times], GREEN))
+        drain(keep_busy_spells(inbox.trips(), QUARTER_HOUR, catalog, "result", inbox.checkpoint))
+    assert rows_of(stored(catalog)) == [(74, at("2024-02-27"), at("2024-03-07 08:45"), 901)]
+
+
+def test_a_delivery_in_many_batches_closes_days_only_when_it_is_complete(spark, catalog, inbox):
+    closing = DayClosing(catalog, "closed")
+
+    def deliver(name, *days):
+        for day in days:
+            path = inbox.receive(trip_table([{"source_file": name, PICKUP: f"2024-03-0{day} 10:00"}], GREEN))
+            os.utime(path, (86400, 86400 + int(Path(path).stem)))
+        parts = read_arrivals(spark, str(inbox.folder), GREEN.record_schema, batch_files=1)
+        assert len(drain(closing.job(with_common_names(parts), inbox.checkpoint))) == len(days)
+
+    deliver("a", 1, 9, 1, 2)
+    assert rows_of(catalog.read("closed")) == []
+    closing.finish_delivery()
+    published = [(date(2024, 3, 1), 2), (date(2024, 3, 2), 1)]
+    assert_same_rows(rows_of(catalog.read("closed")), published)
+    deliver("a", 2)
+    assert_same_rows(rows_of(catalog.read("closed")), published)
+    expected = [(date(2024, 3, 1), 2, 0, True), (date(2024, 3, 2), 1, 1, True), (date(2024, 3, 9), 1, 0, False)]
+    assert_same_rows(rows_of(closing.status()), expected)
+
+
 @pytest.mark.parametrize("restart_after", ["abcd", "bd", "d"])
 def test_days_close_alike_however_deliveries_share_batches(catalog, inbox, restart_after):
     deliveries = {

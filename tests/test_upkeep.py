@@ -1,21 +1,23 @@
 """Merges, upserts, refreshes, backfills and compaction: repeated, interrupted and resumed."""
 
+import json
 from collections import Counter
 from datetime import date
 
 import pytest
 
-from tests.comparison import assert_same_rows, rows_of
+from tests.comparison import assert_same_rows, plan_of, rows_of
 from tests.faults import crash, crash_between_partitions
 from tests.records import trip_table, trips, write_parquet
 from tripmill import GREEN, YELLOW, Month
 from tripmill.plans import merging, summary
 from tripmill.plans.backfill import Backfill
 from tripmill.plans.compaction import compact, control_totals, file_layout
+from tripmill.quality.deliveries import latest_editions
 from tripmill.schema import PICKUP
 from tripmill.sinks.partitions import superseded_files
 
-JANUARY, FEBRUARY, MARCH = ({PICKUP: f"2024-0{month}-05 08:00"} for month in (1, 2, 3))
+JANUARY, FEBRUARY, MARCH, APRIL = ({PICKUP: f"2024-0{month}-05 08:00"} for month in (1, 2, 3, 4))
 
 
 def files_of(catalog, table, condition="true"):
@@ -32,23 +34,54 @@ def test_merge_inserts_each_unknown_trip_once(spark, catalog):
 
 
 def test_interrupted_upsert_loses_nothing_and_can_be_finished(spark, catalog):
-    merging.create_current(catalog, "current", trips(spark, [JANUARY, FEBRUARY, MARCH], YELLOW), YELLOW)
+    merging.create_current(catalog, "current", trips(spark, [JANUARY, FEBRUARY, MARCH, APRIL], YELLOW), YELLOW)
     untouched = files_of(catalog, "current", "month_key = 202401")
     corrections = [FEBRUARY | {"tip_amount": 1}, FEBRUARY | {"tip_amount": None}, MARCH, MARCH | {"vendorid": None}]
+    corrections.append(APRIL | {"tip_amount": 4})
     delivery = trips(spark, corrections, YELLOW)
 
     with crash_between_partitions(spark):
         merging.upsert_corrections(catalog, "current", delivery, YELLOW)
-    assert catalog.read("current").count() == 3
+    assert catalog.read("current").count() == 4
     for _ in range(2):
         merging.upsert_corrections(catalog, "current", delivery, YELLOW)
 
     expected = [(202401, 0.0, "unchanged"), (202402, None, "updated")]
-    expected += [(202403, 0.0, "unchanged"), (202403, 0.0, "inserted")]
+    expected += [(202403, 0.0, "unchanged"), (202403, 0.0, "inserted"), (202404, 4.0, "updated")]
     assert_same_rows(rows_of(catalog.read("current").select("month_key", "tip_amount", "outcome")), expected)
     assert files_of(catalog, "current", "month_key = 202401") == untouched
 
 
+def test_an_unchanged_stray_row_and_an_insert_rewrite_nothing(spark, catalog):
+    merging.create_current(catalog, "current", trips(spark, [JANUARY, FEBRUARY, MARCH], YELLOW), YELLOW)
+    before = files_of(catalog, "current", "month_key < 202403")
+    delivery = trips(spark, [JANUARY, FEBRUARY | {"vendorid": 2}, MARCH | {"tip_amount": 1}], YELLOW)
+    merging.upsert_corrections(catalog, "current", delivery, YELLOW)
+    assert files_of(catalog, "current", "outcome = 'unchanged'") == before
+    assert superseded_files(catalog, "current").count() == 1 and catalog.read("current").count() == 4
+
+
+@pytest.mark.parametrize(
+    ("create", "apply"),
+    [(merging.create_history, merging.merge_new_trips), (merging.create_current, merging.upsert_corrections)],
+)
+def test_nulled_values_and_unknown_columns_leave_a_trace(spark, catalog, create, apply):
+    create(catalog, "trips", trips(spark, [JANUARY], YELLOW), YELLOW)
+    changes = [MARCH | {"passenger_count": 1.5, "night_fee": 2}]
+    for _ in range(2):
+        apply(catalog, "trips", trips(spark, changes, YELLOW, passenger_count="double", night_fee="bigint"), YELLOW)
+    stored = catalog.read("trips").select("passenger_count", "other_columns")
+    assert_same_rows(rows_of(stored), [(1, None), (None, '{"night_fee":2}')])
+    ((_, row_id, reason, record),) = rows_of(catalog.read("trips_rejected"))
+    assert (row_id, reason, json.loads(record)["passenger_count"]) == (1, "bad value in passenger_count", 1.5)
+
+
+def test_choosing_the_latest_editions_shuffles_no_trips(spark, as_if_large):
+    current = latest_editions(trips(spark, [{}, {"source_file": "kept"}]), trips(spark, [{"vendorid": 2}]))
+    assert "Exchange" not in plan_of(current)
+    assert_same_rows(rows_of(current.select("source_file", "vendorid")), [("kept", 1), ("file", 2)])
+
+
 def test_refresh_recomputes_only_the_days_of_redelivered_files(spark, catalog):
     other_day = {PICKUP: "2024-03-06 08:00", "source_file": "kept"}
     first = [JANUARY | {"source_file": "old"}, MARCH | {"source_file": "old"}, MARCH | {"source_file": "kept"}]
@@ -90,6 +123,16 @@ class TestBackfill:
         backfill.run(*self.RANGE)
         assert self.stored(backfill) == [("loaded", 4), ("loaded", 3), ("loaded", 1), ("loaded", 2)]
 
+    def test_a_file_without_rows_is_loaded_once_it_has_some(self, backfill, catalog, tmp_path):
+        write_parquet(tmp_path / "green_tripdata_2020-01.parquet", trip_table([], GREEN))
+        backfill.run(*self.RANGE)
+        assert self.stored(backfill)[0] == ("missing", 0)
+        write_parquet(tmp_path / "green_tripdata_2020-01.parquet", trip_table([{"Note": "x"}], GREEN, Note="string"))
+        backfill.run(*self.RANGE)
+        assert self.stored(backfill)[0] == ("loaded", 1)
+        late = catalog.read("green_trips").where("source_file LIKE '%2020-01%'").first()
+        assert json.loads(late.other_columns)["note"] == "x"
+
 
 class TestCompaction:
     @pytest.fixture
@@ -133,3 +176,14 @@ def test_writes_that_would_damage_a_table_are_refused(spark, catalog):
     with pytest.raises(ValueError, match="chunk_size"):
         catalog.replace("numbers", spark.range(1), chunk_size=0)
     assert catalog.read("numbers").count() == 3
+
+
+def test_a_failed_replace_leaves_the_old_table_and_a_good_one_may_read_it(spark, catalog):
+    catalog.replace("numbers", spark.range(3, numPartitions=1))
+    first_edition = files_of(catalog, "numbers")
+    with pytest.raises(Exception, match="made-up fault"):
+        catalog.replace("numbers", spark.range(1).selectExpr("if(id = 0, raise_error('made-up fault'), id) AS other"))
+    assert rows_of(catalog.read("numbers")) == [(0,), (1,), (2,)]
+    catalog.replace("numbers", catalog.read("numbers").selectExpr("id % 2 AS odd", "id"), partition_by=["odd"])
+    assert_same_rows(rows_of(catalog.read("numbers")), [(0, 0), (1, 1), (2, 0)])
+    assert set(rows_of(superseded_files(catalog, "numbers").select("path"))) == first_edition

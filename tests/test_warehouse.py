@@ -3,16 +3,22 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparison import assert_same_rows, connect, rows_of, sample_dir
+from tests.comparison import assert_same_rows, connect, plan_of, rows_of, sample_dir
 from tests.records import trip_table, trips, write_parquet
 from tripmill import GREEN, YELLOW, Month
 from tripmill.plans import models, queries
 from tripmill.plans.export import export_month
-from tripmill.plans.warehouse import EXTERNAL, PARTITIONED, PLAIN, VIEW, Warehouse
+from tripmill.plans.models import Model
+from tripmill.plans.warehouse import EXTERNAL, PARTITIONED, PLAIN, VIEW, Warehouse, land_then_query
 from tripmill.schema import DROPOFF, PICKUP
 
 DROPOFFS = [None, "2024-03-01 00:00", "2024-03-15 23:59:59.999999", "2024-03-16 00:00", *["2024-03-05 09:00"] * 4]
-MARCH = [{DROPOFF: dropoff, "vendorid": vendor} for _ in range(10) for vendor in (2, 1, 7) for dropoff in DROPOFFS]
+MARCH = [
+    {PICKUP: f"2024-02-29 23:0{minute}", DROPOFF: dropoff, "vendorid": vendor}
+    for minute in range(10)
+    for vendor in (2, 1, 7)
+    for dropoff in DROPOFFS
+]
 
 
 @pytest.fixture
@@ -37,11 +43,7 @@ def test_a_busy_day_is_split_into_files_that_keep_vendors_together(warehouse):
     assert [vendor for _, _, vendor in in_stored_order] == [1] * 40 + [2] * 40 + [7] * 40
 
 
-def test_queries_read_only_the_days_and_columns_they_need(warehouse, capsys):
-    def plan_of(frame):
-        frame.explain("formatted")
-        return capsys.readouterr().out
-
+def test_queries_read_only_the_days_and_columns_they_need(warehouse):
     plan = plan_of(warehouse.active_vendors([PARTITIONED], "2024-03-01", "2024-03-15"))
     assert "PartitionFilters: [isnotnull(dropoff_date" in plan and "ReadSchema: struct<vendorid:bigint>" in plan
     assert "ReadSchema: struct<>" in plan_of(warehouse.row_counts([PARTITIONED]))
@@ -54,7 +56,7 @@ def test_only_the_plain_table_opens_rows_of_other_days(spark):
         FROM yellow_trips WHERE source_file GLOB '*_2024-*'""").fetchall()
     costs = queries.layout_scan_costs(spark, sample_dir("sf0.001"))
     expected = [(PARTITIONED, matching, matching), (PLAIN, all_rows, matching)]
-    assert_same_rows(rows_of(costs.select("layout", "opened_rows", "matching_rows")), expected)
+    assert_same_rows(rows_of(costs.select("layout", "rows_at_most", "matching_rows")), expected)
 
 
 def test_new_files_reach_the_external_table_and_view_but_no_copy(warehouse, tmp_path):
@@ -65,21 +67,61 @@ def test_new_files_reach_the_external_table_and_view_but_no_copy(warehouse, tmp_
     assert rows_of(warehouse.row_counts(layouts)) == [(EXTERNAL, 241), (VIEW, 241), (PLAIN, 240)]
 
 
+def test_drifted_months_are_landed_and_then_queried_in_every_layout(warehouse, catalog, tmp_path):
+    changes = [{"fare_amount": 0, "vendorid": 4, "note": "x"}, {"passenger_count": 0.5}]
+    drifted = trip_table(changes, YELLOW, passenger_count="double", note="string")
+    write_parquet(tmp_path / YELLOW.file_name(Month(2024, 6)), drifted)
+    with pytest.raises(Exception, match="CANNOT_MERGE"):
+        warehouse.build(str(tmp_path))
+    assert rows_of(warehouse.row_counts([EXTERNAL, PLAIN])) == [(EXTERNAL, 240), (PLAIN, 240)]
+
+    landed = str(tmp_path / "landed")
+    outcomes, answers = land_then_query(catalog, str(tmp_path), landed, 2024, [3, 5, 6], "2024-03-01", "2024-03-15")
+    assert [outcome.status for outcome in outcomes.values()] == ["landed", "missing", "landed"]
+    expected = [("all_trips", None, 241), ("zero_fares", None, 1), ("pickup_locations", 74, 241), ("vendors", 4, 1)]
+    expected += [("vendors", vendor, 60) for vendor in (1, 2, 7)]
+    assert_same_rows(rows_of(answers), [(each, *row) for each in (EXTERNAL, PLAIN, PARTITIONED) for row in expected])
+    assert "PartitionFilters: [isnotnull(dropoff_date" in plan_of(answers)
+    assert all(landed in file for file in warehouse.read(EXTERNAL).inputFiles())
+    assert warehouse.read(PARTITIONED).where("note = 'x'").count() == 1
+
+
+def test_ids_one_and_null_fail_exactly_one_of_four_checks_whatever_the_kinds(catalog):
+    checks = {"id": ["unique", "not_null"]}
+    for kinds in (("table", "view"), ("view", "table"), ("table", "view")):
+        declared = [
+            Model("first", "SELECT 1 AS id UNION ALL SELECT NULL", kinds[0], checks),
+            Model("second", "SELECT * FROM {first} WHERE id = 1", kinds[1], checks),
+        ]
+        models.build_models(catalog, declared)
+        expected = [("first", "id", "unique", kinds[0], 2, 0, True), ("first", "id", "not_null", kinds[0], 2, 1, False)]
+        expected += [("second", "id", check, kinds[1], 1, 0, True) for check in checks["id"]]
+        assert_same_rows(rows_of(models.check_models(catalog, declared)), expected)
+
+
+@pytest.mark.parametrize("wrong", [{"kind": "index"}, {"checks": {"id": ["positive"]}}, {"definition": print}])
+def test_a_model_that_cannot_be_built_is_refused_at_once(wrong):
+    with pytest.raises(ValueError, match="mine"):
+        Model(**{"name": "mine", "definition": "SELECT 1", **wrong})
+
+
 def test_failed_checks_are_counted_and_remove_nothing(spark, catalog):
     records = trips(spark, [{"vendorid": 2}] * 3 + [{"vendorid": None}] * 2 + [{"vendorid": 1}])
-    models.build_models(catalog, records.withColumn("service", F.lit("green")), vendor_id=1)
+    declared = models.trip_models(records.withColumn("service", F.lit("green")), vendor_id=1)
+    models.build_models(catalog, declared)
+    outcomes = models.check_models(catalog, declared).select("model", "check_name", "failures", "passed")
     expected = [
         ("all_trips", "unique", 1, False),
         ("all_trips", "not_null", 2, False),
         ("vendor_trips", "unique", 0, True),
         ("vendor_trips", "not_null", 0, True),
     ]
-    assert_same_rows(rows_of(models.check_models(catalog, models.MODEL_KEYS)), expected)
+    assert_same_rows(rows_of(outcomes), expected)
     assert catalog.read(models.ALL_TRIPS).count() == 6
 
 
 def test_the_view_model_follows_its_table(spark, catalog):
-    models.build_models(catalog, trips(spark, [{}]).withColumn("service", F.lit("green")), vendor_id=1)
+    models.build_models(catalog, models.trip_models(trips(spark, [{}]).withColumn("service", F.lit("green")), 1))
     catalog.append(models.ALL_TRIPS, catalog.read(models.ALL_TRIPS))
     assert catalog.read(models.VENDOR_TRIPS).count() == 2
 

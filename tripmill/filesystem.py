@@ -1,5 +1,6 @@
 """Paths and small files on any filesystem that Spark can read, such as HDFS or an object store."""
 
+import re
 from contextlib import closing
 
 from py4j.java_gateway import JavaObject
@@ -16,6 +17,11 @@ def base_name(path: str) -> str:
     return path.rstrip("/").rpartition("/")[2]
 
 
+def without_wildcards(path: str) -> str:
+    """A path that Spark's readers take literally, even if it has characters of a glob."""
+    return re.sub(r"[][*?{}\\]", r"\\\g<0>", path)
+
+
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop ``FileSystem`` that serves a path, and the path as a Hadoop ``Path``."""
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -48,6 +54,14 @@ def data_entries(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry for entry in entries if not base_name(entry).startswith(("_", ".")))
 
 
+def first_part(spark: SparkSession, path: str) -> str | None:
+    """The first of ``data_entries`` that is a file with any content."""
+    filesystem, hadoop_path = resolve(spark, path)
+    files = (status for status in filesystem.listStatus(hadoop_path) if status.isFile() and status.getLen())
+    parts = (status.getPath().toString() for status in files)
+    return min((part for part in parts if not base_name(part).startswith(("_", "."))), default=None)
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file. An existing one is never overwritten."""
     filesystem, hadoop_path = resolve(spark, path)
@@ -55,8 +69,8 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
-def read_bytes(spark: SparkSession, path: str) -> bytes:
-    """The whole content of a small file."""
+def read_bytes(spark: SparkSession, path: str, count: int | None = None) -> bytes:
+    """The whole content of a small file, or the first ``count`` bytes of any."""
     filesystem, hadoop_path = resolve(spark, path)
     with closing(filesystem.open(hadoop_path)) as stream:
-        return bytes(stream.readAllBytes())
+        return bytes(stream.readAllBytes() if count is None else stream.readNBytes(count))

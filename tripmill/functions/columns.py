@@ -50,12 +50,7 @@ def log_scale(value: ColumnOrName) -> Column:
     return F.signum(finite(number)) * F.asinh(F.least(F.abs(number), F.lit(1e150)))
 
 
-def replace_floats(rows: DataFrame, replacements: dict[float, float | None]) -> DataFrame:
-    """Replace the given values in every floating-point column."""
-    floats = [quoted(name) for name, kind in rows.dtypes if kind in FLOAT_TYPES]
-    return rows.replace(replacements, subset=floats) if floats else rows
-
-
 def without_nan(rows: DataFrame) -> DataFrame:
     """Apply ``nan_as_null`` to every floating-point column."""
-    return replace_floats(rows, {math.nan: None})
+    floats = [quoted(name) for name, kind in rows.dtypes if kind in FLOAT_TYPES]
+    return rows.replace({math.nan: None}, subset=floats) if floats else rows

@@ -46,6 +46,13 @@ def text_to_double(text: Column) -> Column:
     return F.when(text.rlike(DECIMAL_NUMBER), finite(text.try_cast("double")))
 
 
+def fits_double(text: Column) -> Column:
+    """True for decimal numbers that a double tells apart: integers below 2 ** 53, and others of up to 17 digits."""
+    value = text_to_double(text)
+    exact = F.when(text.rlike(PLAIN_INTEGER), F.abs(value) < 2**53).otherwise(F.length(_significant_digits(text)) <= 17)
+    return value.isNotNull() & exact
+
+
 def text_to_time(text: Column) -> Column:
     """The value of an existing calendar time written ``yyyy-MM-dd HH:mm:ss[.ffffff]``."""
     return F.when(text.rlike(WALL_CLOCK_TIME), text.try_cast("timestamp_ntz"))

@@ -40,7 +40,7 @@ def date_literal(day: Day | None) -> Column:
 
 
 def within(time: ColumnOrName, start: Day | None, end: Day | None) -> Column:
-    """True from midnight of ``start`` until just before midnight of ``end``. Parquet scans can use it."""
+    """True from midnight of ``start`` until just before midnight of ``end``. A database can use it."""
     return (column(time) >= midnight(start)) & (column(time) < midnight(end))
 
 

@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 
 from tripmill.functions.columns import column
 
-# The most values that ``keep_matching`` writes into a filter.
-MAX_FILTER_VALUES = 1_000
-
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Concatenate frames by column name, keeping duplicates. A column that a frame lacks is null there."""
@@ -36,16 +33,3 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
             {key: F.coalesce(column(key), column(alias)) for key, alias in aliases.items()}
         )
     return joined.drop(*aliases.values())
-
-
-def keep_matching(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
-    """The rows whose non-null ``key`` occurs in ``other``.
-
-    A few different values become a filter, which lets the scan skip partitions and row groups. More
-    than ``MAX_FILTER_VALUES`` are matched by a semi-join.
-    """
-    keys = other.select(key).distinct()
-    values = [row[key] for row in keys.take(MAX_FILTER_VALUES + 1)]
-    if len(values) > MAX_FILTER_VALUES:
-        return rows.join(keys, key, "left_semi").select(rows.columns)
-    return rows.where(F.col(key).isin(values))

@@ -1,6 +1,6 @@
 """Bringing loosely typed records to a declared schema, column by column and by name."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +9,9 @@ from tripmill.functions.columns import column, without_nan
 from tripmill.functions.conversion import convert, is_missing
 
 REJECT_REASON = "reject_reason"
+OTHER_COLUMNS = "other_columns"
+
+_FULL_PRECISION = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
 def _drifted(rows: DataFrame, types: Mapping[str, str]) -> list[tuple[str, str, str]]:
@@ -29,10 +32,10 @@ def conform(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     return without_nan(rows).withColumns(converted | absent)
 
 
-def reject_reason(rows: DataFrame, types: Mapping[str, str]) -> Column:
+def reject_reason(rows: DataFrame, types: Mapping[str, str], strict_times: bool = False) -> Column:
     """Names the first number of a row that ``conform`` would lose; null if there is none.
 
-    An unreadable time is no reason to refuse a record: the fare still counts, so only the time is lost.
+    Without ``strict_times`` an unreadable time is no reason: the fare still counts, so only the time is lost.
     """
     reasons = [
         F.when(
@@ -40,7 +43,7 @@ def reject_reason(rows: DataFrame, types: Mapping[str, str]) -> Column:
             f"bad value in {name}",
         )
         for name, source, target in _drifted(rows, types)
-        if target != "timestamp_ntz"
+        if strict_times or target != "timestamp_ntz"
     ]
     return F.coalesce(*reasons, F.lit(None).cast("string"))
 
@@ -56,3 +59,15 @@ def conform_or_fail(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Like ``conform``, but the job that reads the result fails at the first number that doesn't fit."""
     reason = reject_reason(rows, types)
     return conform(rows.where(F.assert_true(reason.isNull(), reason).isNull()), types)
+
+
+def as_json(names: Sequence[str]) -> Column:
+    """Those columns as one JSON object without its nulls, in which form records of any types can share a table."""
+    return F.to_json(F.struct(*map(column, names)), _FULL_PRECISION)
+
+
+def fold_unknown(rows: DataFrame, known: Sequence[str]) -> DataFrame:
+    """The known columns, and the values of all others as JSON in ``other_columns``, which is null without any."""
+    others = [name for name in rows.columns if name not in known]
+    folded = F.nullif(as_json(others), F.lit("{}")) if others else F.lit(None).cast("string")
+    return rows.select(*map(column, known), folded.alias(OTHER_COLUMNS))

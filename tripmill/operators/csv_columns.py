@@ -8,7 +8,6 @@ Only the other lines are examined field by field, which costs several times as m
 """
 
 import re
-from collections import Counter
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 from tripmill.functions.conversion import convert
 from tripmill.functions.csv_fields import NULL_TOKENS, split_fields
 from tripmill.operators.conform import REJECT_REASON
+from tripmill.schema import RESERVED_NAMES
 from tripmill.sources.csv_text import CsvText
 
 _DAY_OF_EVERY_YEAR = r"(?:(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|30)(?<!02-29|02-30)|(?:0[13578]|1[02])-31)"
@@ -27,18 +27,24 @@ _PLAIN_SPELLINGS = {
     "string": "".join(f"(?!{re.escape(token)})" for token in NULL_TOKENS if token) + '[^",]++',
 }
 
-# So many different headers, from so many files, get a line pattern. This decides only the speed: lines under
-# any other header are all examined field by field.
-_PATTERNED_HEADERS = 16
-_INSPECTED_FILES = 10_000
-
 # Marks a field that doesn't fit its type. Being a null token, it is no value's plain spelling.
 _UNFIT = "N/A"
 
 
 def header_columns(headers: DataFrame, required: Iterable[str] = ()) -> DataFrame:
-    """Add each header's lower-case column ``names``, and the required ones that are ``missing`` from them."""
-    names = F.coalesce(split_fields(F.lower("header_line")), F.array())
+    """Add each header's lower-case column ``names``, and the required ones that are ``missing`` from them.
+
+    A column without a name is called ``column_<position>``. One whose name came before, or is among the
+    ``RESERVED_NAMES``, gets its position appended likewise. So every field has a name of its own.
+    """
+    fields = F.coalesce(split_fields(F.lower("header_line")), F.array())
+
+    def own_name(name: Column, place: Column) -> Column:
+        is_taken = name.isin("", *RESERVED_NAMES) | (_index_of(fields, name) < place)
+        numbered = F.concat_ws("_", F.when(name == "", "column").otherwise(name), place + 1)
+        return F.when(is_taken, numbered).otherwise(name)
+
+    names = F.transform(fields, own_name)
     missing = F.array_except(_texts(required), "names")
     return headers.withColumn("names", names).withColumn("missing", missing)
 
@@ -61,9 +67,9 @@ def parse_csv(text: CsvText, required: Mapping[str, str], optional: Mapping[str,
         _index_of(_texts(patterns), F.col("header_line")).alias("layout"),
     )
 
-    line, is_plain = F.col("line_text"), F.lit(False)
+    line, is_plain = F.col("line_text"), F.when(F.col("layout").isNull(), False)
     for layout, pattern in enumerate(patterns.values()):
-        is_plain |= (F.col("layout") == layout) & line.rlike(pattern)
+        is_plain = is_plain.when(F.col("layout") == layout, line.rlike(pattern))
     respelled = F.transform(split_fields(line), lambda field, place: _respell(field, F.get("kinds", place), types))
     cells = F.when(is_plain, F.split(F.replace(line, F.lit('"')), ",")).otherwise(respelled)
     reason = _reject_reason()
@@ -105,9 +111,9 @@ def _index_of(array: Column | str, value: Column) -> Column:
 
 
 def _line_patterns(headers: DataFrame, types: Mapping[str, str]) -> dict[str, str]:
-    """The pattern of plain lines for each of the most frequent header lines."""
-    uses = Counter((header.header_line, tuple(header.names)) for header in headers.take(_INSPECTED_FILES))
-    return {line: _plain_line(names, types) for (line, names), _ in uses.most_common(_PATTERNED_HEADERS)}
+    """The pattern of plain lines for each different header line."""
+    names = dict(headers.select("header_line", "names").collect())
+    return {line: _plain_line(names[line], types) for line in sorted(names)}
 
 
 def _plain_line(names: Iterable[str], types: Mapping[str, str]) -> str:

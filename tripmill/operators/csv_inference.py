@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.functions.conversion import DECIMAL_NUMBER, plain_integer
+from tripmill.functions.conversion import DECIMAL_NUMBER, fits_double, plain_integer
 from tripmill.functions.csv_fields import field_value, split_fields
 from tripmill.operators.csv_columns import header_columns
 from tripmill.sources.csv_text import CsvText
@@ -54,15 +54,29 @@ def _narrowest_type(integers: Column, decimals: Column, texts: Column) -> Column
 
 
 def undeclared_types(text: CsvText, declared: Iterable[str]) -> dict[str, str]:
-    """The inferred type of each named column beyond the declared ones. Without any, no line is read."""
-    known = [*declared, ""]
-    if header_columns(text.headers).where(F.size(F.array_except("names", F.lit(known))) > 0).isEmpty():
+    """The narrowest type that holds all values of each column beyond the declared ones. Only those are examined.
+
+    Numbers that a double would alter, such as 20-digit ids, make their column text.
+    """
+    headers, known = header_columns(text.headers).select("source_file", "names"), set(declared)
+    found = sorted((place, name) for row in headers.collect() for place, name in enumerate(row.names))
+    undeclared = list(dict.fromkeys(name for _, name in found if name not in known))
+    if not undeclared:
         return {}
-    fitting = _narrowest_type(F.sum("integer_values"), F.sum("decimal_values"), F.sum("text_values"))
-    columns = (
-        profile_fields(text)
-        .groupBy(F.lower("column_name").alias("name"))
-        .agg(fitting.alias("kind"), F.min("field_position").alias("position"))
-        .where(~F.col("name").isin(known))
+
+    places = F.transform(F.lit(undeclared), lambda name: F.array_position("names", name).cast("int") - 1)
+    layouts = headers.select("source_file", F.size("names").alias("width"), places.alias("places"))
+    values = F.transform("places", lambda place: field_value(F.get("fields", place)))
+    value = F.col("value")
+    all_integers = F.bool_and(plain_integer(value).isNotNull())
+    kind = F.when(all_integers, "bigint").when(F.bool_and(fits_double(value)), "double").otherwise("string")
+    kinds = (
+        text.lines.where(F.col("line_text") != "")
+        .join(layouts.where(F.array_max("places") >= 0), "source_file")
+        .withColumn("fields", split_fields(F.col("line_text")))
+        .select(F.posexplode(F.when(F.size("fields") == F.col("width"), values)).alias("column", "value"))
+        .where(value.isNotNull())
+        .groupBy("column")
+        .agg(kind)
     )
-    return {row.name: row.kind for row in sorted(columns.collect(), key=lambda row: (row.position, row.name))}
+    return dict.fromkeys(undeclared, "string") | {undeclared[place]: kind for place, kind in kinds.collect()}

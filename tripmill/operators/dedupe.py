@@ -1,6 +1,6 @@
 """Choosing one row from each set of rows that agree in a key, null agreeing with null.
 
-These aggregate rather than rank or join, so that a hot key shrinks in every task before the one shuffle.
+These aggregate rather than rank, so that a hot key shrinks in every task before it is shuffled.
 An ``order`` column must be unique and not null.
 """
 
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions.columns import column
-from tripmill.operators.combine import union_all
+from tripmill.operators.combine import join_null_safe
 
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
@@ -25,12 +25,8 @@ def keep_last(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
 
 def keep_unknown(rows: DataFrame, known: DataFrame, keys: Sequence[str], order: str | None = None) -> DataFrame:
     """The first row of each key that ``known`` lacks. Rows that consist of their key need no ``order``."""
-    both = union_all([rows.withColumn("_known", F.lit(False)), known.select(*keys, F.lit(True).alias("_known"))])
-    if order is None:
-        judged = both.groupBy(*keys).agg(F.bool_or("_known").alias("_any_known"))
-    else:
-        judged = _one_per_key(both, keys, F.min_by, order, _any_known=F.bool_or("_known"))
-    return judged.where(~F.col("_any_known")).select(*map(column, rows.columns))
+    firsts = rows.distinct() if order is None else _one_per_key(rows, keys, F.min_by, order)
+    return join_null_safe(firsts, known.select(*keys).distinct(), keys, "left_anti")
 
 
 def _one_per_key(

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from tripmill.filesystem import exists, join_path
 from tripmill.operators.combine import union_all
+from tripmill.operators.conform import OTHER_COLUMNS
 from tripmill.periods import Month
 from tripmill.reports.revenue import revenue_by
 from tripmill.schema import Service, as_schema
+from tripmill.session import in_threads
 from tripmill.sinks.catalog import Catalog
 from tripmill.sources.literals import literal_rows
 from tripmill.sources.parquet_files import read_deliveries
@@ -27,7 +29,8 @@ class Backfill:
 
     Each file is a partition of its table, and is recorded only after it is written. After a crash between
     the two, the next run overwrites the partition, so no row is doubled or skipped. A file recorded as
-    ``loaded`` is never read again; one recorded as ``missing`` is loaded if it has appeared since.
+    ``loaded`` is never read again; one recorded as ``missing``, because it was absent or had no rows, is loaded
+    once it has some. Columns that the service doesn't know are kept as JSON in ``other_columns``.
     """
 
     def __init__(self, catalog: Catalog, source_folder: str, files_per_step: int = 6) -> None:
@@ -80,15 +83,16 @@ class Backfill:
     def _pending(self, names: list[str]) -> dict[str, str]:
         """The files whose ledger entry is absent or out of date, with the status that each will get."""
         recorded = {entry.source_file: entry.status for entry in self._ledger(names).collect()}
-        found = {
-            name: "loaded" if exists(self.catalog.spark, join_path(self.source_folder, name)) else "missing"
-            for name in names
-            if recorded.get(name) != "loaded"
-        }
-        return {name: status for name, status in found.items() if status != recorded.get(name)}
+        unloaded = [name for name in names if recorded.get(name) != "loaded"]
+        found = zip(unloaded, in_threads(self.catalog.spark, self._status_at_source, unloaded))
+        return {name: status for name, status in found if status != recorded.get(name)}
+
+    def _status_at_source(self, name: str) -> str:
+        spark, path = self.catalog.spark, join_path(self.source_folder, name)
+        return "loaded" if exists(spark, path) and not spark.read.parquet(path).isEmpty() else "missing"
 
     def _ensure_table(self, service: Service) -> None:
-        types = {**service.known_types, "source_file": "string"}
+        types = {"row_index": "bigint", **service.known_types, OTHER_COLUMNS: "string", "source_file": "string"}
         empty = literal_rows(self.catalog.spark, [], as_schema(types))
         self.catalog.ensure(self.table(service), empty, partition_by=["source_file"])
 

@@ -6,25 +6,22 @@ drift, and land side by side so that a failing one holds up none of the rest.
 
 import logging
 from collections.abc import Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from time import sleep
 
 from py4j.protocol import Py4JJavaError
-from pyspark import inheritable_thread_target
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.filesystem import base_name, data_entries, exists, join_path
-from tripmill.operators.conform import REJECT_REASON, split_conforming
+from tripmill.operators.conform import REJECT_REASON, as_json, split_conforming
 from tripmill.periods import Month
 from tripmill.schema import YELLOW, MissingColumnsError, Service, require_columns
+from tripmill.session import in_threads
 from tripmill.sinks.partitions import partition_folder
 from tripmill.sinks.store import quarantine_of
 
-_FULL_PRECISION = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
-
 logger = logging.getLogger(__name__)
 
 
@@ -39,7 +36,10 @@ class LandingPolicy:
 
 @dataclass(frozen=True)
 class Outcome:
-    """What became of one delivery. ``status`` is ``landed``, ``missing`` or ``failed``."""
+    """What became of one delivery. ``status`` is ``landed``, ``missing`` or ``failed``.
+
+    A file without rows is missing too. Only a delivery that is there replaces what was landed before.
+    """
 
     status: str
     landed_rows: int = 0
@@ -94,10 +94,10 @@ class _Dataset:
 
     def land(self, paths: Mapping[str, str]) -> dict[str, Outcome]:
         """Land each path as the partition named by its key."""
-        with ThreadPoolExecutor(self.policy.parallel_files) as pool:
-            in_thread = inheritable_thread_target(self.spark)
-            running = {key: pool.submit(in_thread(self._land_with_retries), key, path) for key, path in paths.items()}
-        outcomes = {key: future.result() for key, future in running.items()}
+        landed = in_threads(
+            self.spark, lambda key: self._land_with_retries(key, paths[key]), paths, self.policy.parallel_files
+        )
+        outcomes = dict(zip(paths, landed))
         for key, outcome in outcomes.items():
             logger.log(logging.INFO if outcome.status == "landed" else logging.WARNING, "%s: %s", key, outcome)
         return outcomes
@@ -109,9 +109,8 @@ class _Dataset:
                 logger.warning("Trying %s again after: %s", path, problem)
                 sleep(self.policy.pause_seconds)
             try:
-                if not exists(self.spark, path):
-                    return Outcome("missing", attempts=attempt)
-                return Outcome("landed", *self._land_once(key, path), attempts=attempt)
+                rows = self._land_once(key, path) if exists(self.spark, path) else (0, 0)
+                return Outcome("landed" if any(rows) else "missing", *rows, attempts=attempt)
             except MissingColumnsError as error:
                 return Outcome("failed", attempts=attempt, error=str(error))
             except (Py4JJavaError, PySparkException, IncompleteLandingError) as error:
@@ -121,12 +120,14 @@ class _Dataset:
     def _land_once(self, key: str, path: str) -> tuple[int, int]:
         """Write a delivery's accepted and rejected rows, and return their verified numbers."""
         delivered = self.spark.read.parquet(path)
+        if not (delivered_rows := delivered.count()):
+            return 0, 0
         require_columns(path, delivered.columns, self.service.types)
         accepted, rejected = split_conforming(delivered, self.service.known_types)
         rejected_rows = rejected.count()
-        accepted_rows = delivered.count() - rejected_rows
+        accepted_rows = delivered_rows - rejected_rows
         # As JSON, refused records share one quarantine whatever types they came in.
-        record = F.to_json(F.struct("*").dropFields(REJECT_REASON), _FULL_PRECISION).alias("record")
+        record = as_json(delivered.columns).alias("record")
         quarantine = quarantine_of(self.folder.rstrip("/"))
         if rejected_rows or exists(self.spark, self._partition(quarantine, key)):
             self._replace_partition(quarantine, key, rejected.select(REJECT_REASON, record), rejected_rows)

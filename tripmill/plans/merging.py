@@ -1,8 +1,9 @@
 """Folding later deliveries into a trip table that spans years.
 
 A trip is identified by its ride and by whether it is a refund, null matching null. Since that includes the
-pick-up time, a delivery is compared only with the months it has trips in. No record is refused here: a
-drifted value that doesn't fit its declared type is stored as null.
+pick-up time, a delivery is compared only with the days it has trips on. No record is refused here: a drifted
+value that doesn't fit its declared type is stored as null, and the record as delivered is kept in the table's
+quarantine. Columns that the service doesn't know are kept as JSON in ``other_columns``.
 """
 
 import operator
@@ -12,13 +13,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.operators.combine import join_null_safe
-from tripmill.operators.conform import conform
+from tripmill.operators.conform import REJECT_REASON, as_json, conform, fold_unknown, reject_reason
 from tripmill.operators.dedupe import keep_last
+from tripmill.operators.records import with_record_ids
 from tripmill.schema import Service, require_columns
-from tripmill.scratch import materialize
+from tripmill.scratch import materialize, passing_results
 from tripmill.sinks.catalog import Catalog
-from tripmill.sinks.monthly import MONTH, balanced, insert_missing, months_touched_by, with_month
+from tripmill.sinks.monthly import (
+    MONTH,
+    balanced,
+    in_day_order,
+    insert_missing,
+    months_touched_by,
+    on_days_of,
+    with_month,
+)
 from tripmill.sinks.partitions import swap_partitions
+from tripmill.sinks.store import quarantine_of
 
 # The columns that a correction may change.
 CORRECTED_AMOUNTS = ("fare_amount", "tip_amount", "total_amount")
@@ -33,8 +44,19 @@ def _records(trips: DataFrame, service: Service) -> DataFrame:
     """Delivered records in the schema of the stored table."""
     require_columns("the delivery", trips.columns, service.types)
     types = service.known_types
-    is_refund = F.coalesce(F.col("total_amount") < 0, F.lit(False)).alias("is_refund")
-    return with_month(conform(trips, types).select("row_id", "source_file", *types, is_refund), service.pickup)
+    records = fold_unknown(conform(with_record_ids(trips).drop("row_index"), types), ["row_id", "source_file", *types])
+    is_refund = F.coalesce(F.col("total_amount") < 0, F.lit(False))
+    return with_month(records.withColumn("is_refund", is_refund), service.pickup)
+
+
+def _keep_unfit_records(catalog: Catalog, table: str, trips: DataFrame, service: Service) -> None:
+    """Add to the quarantine, once each, the delivered records of which a value will be stored as null."""
+    reason = reject_reason(trips, service.known_types, strict_times=True).alias(REJECT_REASON)
+    unfit = with_record_ids(trips).select("source_file", "row_id", reason, as_json(trips.columns).alias("record"))
+    unfit, quarantine = unfit.where(F.col(REJECT_REASON).isNotNull()), quarantine_of(table)
+    catalog.ensure(quarantine, unfit)
+    if not unfit.isEmpty():
+        catalog.append(quarantine, unfit.subtract(catalog.read(quarantine)))
 
 
 def _latest_records(trips: DataFrame, service: Service) -> DataFrame:
@@ -44,19 +66,22 @@ def _latest_records(trips: DataFrame, service: Service) -> DataFrame:
 def create_history(catalog: Catalog, table: str, trips: DataFrame, service: Service) -> None:
     """Store all given records, repeats included, as the target of ``merge_new_trips``."""
     existing = _records(trips, service).withColumn("origin", F.lit("existing"))
+    _keep_unfit_records(catalog, table, trips, service)
     # Records come month by month, so each task holds few months and no shuffle is needed.
-    catalog.replace(table, existing, partition_by=[MONTH])
+    catalog.replace(table, in_day_order(existing), partition_by=[MONTH])
 
 
 def merge_new_trips(catalog: Catalog, table: str, delivery: DataFrame, service: Service) -> None:
     """Add the first delivered record of every trip that the table lacks, with ``origin`` set to ``inserted``."""
     candidates = _records(delivery, service).withColumn("origin", F.lit("inserted"))
+    _keep_unfit_records(catalog, table, delivery, service)
     insert_missing(catalog, table, candidates, identity(service), "row_id")
 
 
 def create_current(catalog: Catalog, table: str, trips: DataFrame, service: Service) -> None:
     """Store the last delivered record of every trip, as the target of ``upsert_corrections``."""
     current = _latest_records(trips, service).withColumn("outcome", F.lit("unchanged"))
+    _keep_unfit_records(catalog, table, trips, service)
     catalog.replace(table, balanced(current), partition_by=[MONTH])
 
 
@@ -65,18 +90,23 @@ def upsert_corrections(catalog: Catalog, table: str, delivery: DataFrame, servic
 
     ``outcome`` keeps the last thing that happened to a row: ``inserted``, ``updated``, or ``unchanged`` since
     the table was created. Applying a delivery again, also after an interruption, leads to the same table.
+
+    The real changes are found from keys and amounts alone. New trips are appended, and only months in which an
+    amount changes are rewritten.
     """
-    key = identity(service)
-    incoming = materialize(_latest_records(delivery, service))
-    stored = months_touched_by(incoming, catalog.read(table))
-    details = [name for name in incoming.columns if name not in key]
-    paired = join_null_safe(stored, incoming.select(*key, F.struct(*details).alias("new")), key, "full")
-
-    is_new, is_delivered = F.col("outcome").isNull(), F.col("new").isNotNull()
-    differs = reduce(operator.or_, (~F.col(name).eqNullSafe(F.col("new")[name]) for name in CORRECTED_AMOUNTS))
-    outcome = F.when(is_new, "inserted").when(is_delivered & differs, "updated").otherwise(F.col("outcome"))
-    values = {
-        name: F.when(is_delivered if name in CORRECTED_AMOUNTS else is_new, F.col("new")[name]).otherwise(F.col(name))
-        for name in details
-    }
-    swap_partitions(catalog, table, balanced(paired.withColumns({**values, "outcome": outcome}).drop("new")))
+    key, incoming = identity(service), _latest_records(delivery, service)
+    _keep_unfit_records(catalog, table, delivery, service)
+    with passing_results(catalog.spark):
+        stored = catalog.read(table).where(on_days_of(_records(delivery, service)))
+        paired = join_null_safe(incoming, stored.select(*key, F.struct(*CORRECTED_AMOUNTS).alias("old")), key, "left")
+        differs = reduce(operator.or_, (~F.col(name).eqNullSafe(F.col("old")[name]) for name in CORRECTED_AMOUNTS))
+        outcome = F.when(F.col("old").isNull(), "inserted").when(differs, "updated")
+        changes = materialize(paired.withColumn("outcome", outcome).where(outcome.isNotNull()).drop("old"))
+
+        updates = changes.where(F.col("outcome") == "updated")
+        corrected = [*CORRECTED_AMOUNTS, "outcome"]
+        new_values = updates.select(*key, F.struct(*corrected).alias("new"))
+        months = join_null_safe(months_touched_by(updates, catalog.read(table)), new_values, key, "left")
+        values = {name: F.when(F.col("new").isNull(), F.col(name)).otherwise(F.col("new")[name]) for name in corrected}
+        swap_partitions(catalog, table, balanced(months.withColumns(values).drop("new")))
+        catalog.append(table, balanced(changes.where(F.col("outcome") == "inserted")))

@@ -1,21 +1,74 @@
-"""Derived tables and views that build on each other, and the checks on their keys."""
+"""Derived tables and views that build on each other, and the checks declared for their columns."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
+from string import Formatter
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions.columns import all_present
-from tripmill.operators.combine import labelled_union
-from tripmill.quality.checks import check_key
+from tripmill.operators.combine import union_all
+from tripmill.quality.checks import CHECKS, check_column
 from tripmill.schema import TRIP_KEY
 from tripmill.sinks.catalog import Catalog
+from tripmill.sources.literals import literal_rows
 
 ALL_TRIPS = "all_trips"
 VENDOR_TRIPS = "vendor_trips"
 
-# The column that should identify the rows of each model.
-MODEL_KEYS = {ALL_TRIPS: "id", VENDOR_TRIPS: "id"}
+_OUTCOMES = (
+    "model string, column_name string, check_name string, model_kind string, "
+    "model_rows bigint, failures bigint, passed boolean"
+)
+
+
+@dataclass(frozen=True)
+class Model:
+    """A named query, stored as a table or published as a view, with the ``CHECKS`` to run on each column.
+
+    ``definition`` is a ``SELECT`` in which ``{name}`` stands for a table or an earlier model of the same database;
+    other braces are doubled. A table may also be defined by a function from the catalog to a DataFrame.
+    """
+
+    name: str
+    definition: str | Callable[[Catalog], DataFrame]
+    kind: Literal["table", "view"] = "view"
+    checks: Mapping[str, Sequence[str]] = field(default_factory=dict)
+
+    def __post_init__(self) -> None:
+        if self.kind not in ("table", "view"):
+            raise ValueError(f"{self.name} must be a table or a view, not {self.kind!r}")
+        if self.kind == "view" and callable(self.definition):
+            raise ValueError(f"the catalog keeps a view as SQL, so {self.name} cannot be defined by a function")
+        if unknown := {name for names in self.checks.values() for name in names}.difference(CHECKS):
+            raise ValueError(f"{self.name} has unknown checks: {', '.join(sorted(unknown))}")
+
+
+def build_models(catalog: Catalog, models: Sequence[Model]) -> None:
+    """Create or replace the models in their order, whatever kind each was before."""
+    for model in models:
+        if callable(model.definition):
+            catalog.replace(model.name, model.definition(catalog))
+            continue
+        names = {name: catalog.name(name) for _, name, _, _ in Formatter().parse(model.definition) if name}
+        select = model.definition.format_map(names)
+        if model.kind == "table":
+            catalog.replace(model.name, catalog.spark.sql(select))
+        else:
+            catalog.create_view(model.name, select)
+
+
+def check_models(catalog: Catalog, models: Sequence[Model]) -> DataFrame:
+    """One row per built model, column and declared check. A failing check changes nothing and stops nothing."""
+    outcomes = [literal_rows(catalog.spark, [], _OUTCOMES)]
+    for model in models:
+        labels = {"model": F.lit(model.name), "model_kind": F.lit(catalog.kind(model.name))}
+        for name, checks in model.checks.items():
+            outcome = check_column(catalog.read(model.name), name, checks)
+            outcomes.append(outcome.withColumns({**labels, "column_name": F.lit(name)}))
+    return union_all(outcomes)
 
 
 def trip_id() -> Column:
@@ -24,12 +77,34 @@ def trip_id() -> Column:
     return F.when(all_present(*parts), F.concat_ws("|", *parts))
 
 
-def build_models(catalog: Catalog, all_trips: DataFrame, vendor_id: int) -> None:
-    """Store all trips with their ids as a table, and publish one vendor's trips as a view on that table."""
-    catalog.replace(ALL_TRIPS, all_trips.select(trip_id().alias("id"), "*"))
-    catalog.create_view(VENDOR_TRIPS, f"SELECT * FROM {catalog.name(ALL_TRIPS)} WHERE vendorid = {vendor_id:d}")
+def trip_models(all_trips: DataFrame, vendor_id: int) -> list[Model]:
+    """A table of all trips with their ids, and one vendor's view of it. The ids should identify the rows of both."""
+    return [
+        Model(ALL_TRIPS, lambda _: all_trips.select(trip_id().alias("id"), "*"), "table", {"id": CHECKS}),
+        Model(VENDOR_TRIPS, f"SELECT * FROM {{{ALL_TRIPS}}} WHERE vendorid = {vendor_id:d}", checks={"id": CHECKS}),
+    ]
 
 
-def check_models(catalog: Catalog, keys: Mapping[str, str]) -> DataFrame:
-    """One row per model and check, with its failures. A failing check changes nothing and stops nothing."""
-    return labelled_union("model", {model: check_key(catalog.read(model), key) for model, key in keys.items()})
+# Revenue per pick-up zone, in steps whose checks show where the zone lookup drops or multiplies trips.
+ZONE_MODELS = (
+    Model(
+        "staged_trips",
+        """SELECT row_id, pulocationid, nanvl(total_amount, NULL) AS total_amount FROM {yellow_trips}
+           UNION ALL
+           SELECT row_id, pulocationid, nanvl(total_amount, NULL) AS total_amount FROM {green_trips}""",
+        checks={"pulocationid": ["not_null"], "total_amount": ["not_null"]},
+    ),
+    Model("zone_list", "SELECT DISTINCT * FROM {zones}", "table", {"locationid": CHECKS}),
+    Model(
+        "zoned_trips",
+        "SELECT * FROM {staged_trips} JOIN {zone_list} ON locationid = pulocationid",
+        "table",
+        {"row_id": CHECKS},
+    ),
+    Model(
+        "zone_totals",
+        """SELECT pulocationid, zone_name, round(sum(total_amount), 2) AS total_amount
+           FROM {zoned_trips} GROUP BY pulocationid, zone_name""",
+        checks={"zone_name": CHECKS, "pulocationid": ["unique"]},
+    ),
+)

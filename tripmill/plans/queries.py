@@ -18,9 +18,9 @@ from tripmill.schema import GREEN, ROUTE, YELLOW, with_common_names
 from tripmill.scratch import scratch_path
 from tripmill.sinks.catalog import Catalog
 from tripmill.sinks.database import Database
-from tripmill.sinks.monthly import MONTH
+from tripmill.sinks.monthly import without_month
 from tripmill.sinks.store import DEFAULT_CHUNK_SIZE
-from tripmill.sources.tables import from_files_of, read_all_trips, read_csv_tables, read_table, read_trips
+from tripmill.sources.tables import from_files_of, read_all_trips, read_csv_tables, read_table, read_trips, table_path
 
 
 def database_load_and_query(
@@ -71,8 +71,24 @@ def build_and_check_models(
 ) -> DataFrame:
     """Build the table of all trips and one vendor's view of it, and check the id of both."""
     catalog = catalog or Catalog.temporary(spark)
-    models.build_models(catalog, read_all_trips(spark, data_dir), vendor_id)
-    return models.check_models(catalog, models.MODEL_KEYS)
+    declared = models.trip_models(read_all_trips(spark, data_dir), vendor_id)
+    models.build_models(catalog, declared)
+    return models.check_models(catalog, declared).select("model", "check_name", "failures", "passed")
+
+
+def build_declared_models(
+    spark: SparkSession,
+    data_dir: str,
+    declared: Sequence[models.Model] = models.ZONE_MODELS,
+    sources: Sequence[str] = ("yellow_trips", "green_trips", "zones"),
+    catalog: Catalog | None = None,
+) -> DataFrame:
+    """Register some tables of the data folder in place, build any list of models on them, and run its checks."""
+    catalog = catalog or Catalog.temporary(spark)
+    for name in sources:
+        catalog.create_external(name, table_path(data_dir, name))
+    models.build_models(catalog, declared)
+    return models.check_models(catalog, declared)
 
 
 def quarantine_invalid_trips(spark: SparkSession, data_dir: str, catalog: Catalog | None = None) -> DataFrame:
@@ -118,7 +134,7 @@ def layout_scan_costs(
     year: int = 2024,
     catalog: Catalog | None = None,
 ) -> DataFrame:
-    """Store a year's yellow files plain and partitioned, and measure what each opens to find some days."""
+    """Store a year's yellow files plain and partitioned, and bound what each reads to find some days."""
     return _both_copies(spark, data_dir, year, catalog).scan_costs([PARTITIONED, PLAIN], first, last)
 
 
@@ -152,4 +168,4 @@ def refresh_daily_summary(spark: SparkSession, data_dir: str, catalog: Catalog |
     trips = read_trips(spark, data_dir, YELLOW)
     summary.build_daily_summary(catalog, table, trips)
     summary.refresh_daily_summary(catalog, table, trips, read_trips(spark, data_dir, YELLOW, "redelivery"))
-    return catalog.read(table).drop(MONTH)
+    return without_month(catalog.read(table))

@@ -1,20 +1,14 @@
 """A stored summary of trips and revenue by pick-up day and zone, kept current as files are replaced."""
 
-import operator
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.functions.times import date_literal
-from tripmill.operators.combine import join_null_safe, keep_matching
-from tripmill.periods import Month
-from tripmill.quality.deliveries import latest_editions
+from tripmill.quality.deliveries import from_files_in, latest_editions
 from tripmill.reports.revenue import revenue_by
 from tripmill.schema import PICKUP
 from tripmill.scratch import materialize
 from tripmill.sinks.catalog import Catalog
-from tripmill.sinks.monthly import MONTH, balanced, with_month
+from tripmill.sinks.monthly import MONTH, balanced, on_days_of, with_month
 from tripmill.sinks.partitions import partition_values, swap_partitions
 
 _DAY = "pickup_date"
@@ -39,27 +33,11 @@ def refresh_daily_summary(catalog: Catalog, table: str, trips: DataFrame, redeli
     Only days that occur in the old or the new edition of such a file are computed again, from all current
     files. The other days of their months are copied, and other months aren't touched.
     """
-    replaced = keep_matching(trips, redelivery, "source_file")
+    replaced = trips.where(from_files_in(redelivery))
     changed = _dated(replaced.select(PICKUP).union(redelivery.select(PICKUP)))
-    days = materialize(changed.select(_DAY).distinct())
-    months = partition_values(with_month(days, _DAY), MONTH)
+    days = with_month(materialize(changed.select(_DAY).distinct()), _DAY)
+    months, is_changed = partition_values(days, MONTH), on_days_of(days)
 
-    current = _dated(latest_editions(trips, redelivery).where(_picked_up_in(months)))
-    recomputed = _summarise(join_null_safe(current, days, [_DAY], "left_semi"))
-    copied = join_null_safe(catalog.read(table).where(F.col(MONTH).isin(months)), days, [_DAY], "left_anti")
+    recomputed = _summarise(_dated(with_month(latest_editions(trips, redelivery), PICKUP).where(is_changed)))
+    copied = catalog.read(table).where(F.col(MONTH).isin(months) & ~is_changed.eqNullSafe(True))
     swap_partitions(catalog, table, balanced(copied.unionByName(recomputed)), replacing=months)
-
-
-def _picked_up_in(month_keys: list[int]) -> Column:
-    """A test of the pick-up time itself, by which the scan skips the row groups of other months."""
-    spans: list[list[Month]] = []
-    for month in sorted(Month(*divmod(key, 100)) for key in month_keys if key):
-        if spans and spans[-1][1].plus(1) == month:
-            spans[-1][1] = month
-        else:
-            spans.append([month, month])
-    tests = [
-        F.to_date(PICKUP).between(date_literal(first.start), F.last_day(date_literal(last.start)))
-        for first, last in spans
-    ]
-    return reduce(operator.or_, tests, F.col(PICKUP).isNull() if 0 in month_keys else F.lit(False))

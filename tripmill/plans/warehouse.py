@@ -1,20 +1,22 @@
 """One year of a service's files in several layouts, and the queries whose cost depends on the layout."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.filesystem import join_path
+from tripmill.filesystem import base_name, data_entries, exists, join_path
 from tripmill.functions.times import date_literal, on_days
 from tripmill.operators.combine import labelled_union
 from tripmill.periods import Day
-from tripmill.reports.counts import trip_count
+from tripmill.plans.landing import LandingPolicy, Outcome, land_months
+from tripmill.reports.counts import trip_count, zero_fare_count
 from tripmill.reports.revenue import revenue_by
-from tripmill.schema import Service
+from tripmill.schema import YELLOW, Service, as_schema
 from tripmill.session import shuffle_tasks
 from tripmill.sinks.catalog import Catalog
+from tripmill.sources.literals import literal_rows
 
 EXTERNAL = "external"
 VIEW = "view"
@@ -47,13 +49,25 @@ class Warehouse:
     def build(self, folder: str) -> None:
         """Create or replace the external table over the year's files in a folder, and both copies of it."""
         self.register_files(folder)
+        self.store_copies()
+
+    def store_copies(self) -> None:
+        """Create or replace both copies of the external table. One that fails leaves its earlier edition."""
         self.store_plain(self.read(EXTERNAL))
         self.store_partitioned(self.read(EXTERNAL))
 
     def register_files(self, folder: str) -> None:
-        """Create or replace the external table and its view. Nothing is copied."""
-        external = self.table(EXTERNAL)
-        self.catalog.create_external(external, join_path(folder, self.service.year_pattern(self.year)))
+        """Create or replace the external table and its view. Nothing is copied.
+
+        The folder holds deliveries whose types agree, or is a dataset in which deliveries of any types were landed.
+        """
+        external, pattern = self.table(EXTERNAL), self.service.year_pattern(self.year)
+        partitionings = {base_name(path).partition("=")[0] for path in data_entries(self.catalog.spark, folder)}
+        if "source_month" in partitionings:
+            pattern = f"source_month={self.year:04d}-*"
+        elif "source_file" in partitionings:
+            pattern = f"source_file={pattern}"
+        self.catalog.create_external(external, join_path(folder, pattern))
         self.catalog.create_view(self.table(VIEW), f"SELECT * FROM {self.catalog.name(external)}")
 
     def notice_new_files(self) -> None:
@@ -66,12 +80,10 @@ class Warehouse:
 
     def store_partitioned(self, trips: DataFrame) -> None:
         """Create or replace the copy in which a filter on day skips folders, and one on vendor skips files."""
-        # Ranges that end in a hash of the record can cut through even one vendor's busiest day.
+        # Ranges that end in the pick-up time can cut through even one vendor's busiest day.
         clustered = (
             trips.withColumn(DROPOFF_DATE, F.to_date(self.service.dropoff))
-            .withColumn("_spread", F.xxhash64("*"))
-            .repartitionByRange(shuffle_tasks(self.catalog.spark), DROPOFF_DATE, "vendorid", "_spread")
-            .drop("_spread")
+            .repartitionByRange(shuffle_tasks(self.catalog.spark), DROPOFF_DATE, "vendorid", self.service.pickup)
             .sortWithinPartitions(DROPOFF_DATE, "vendorid")
         )
         self.catalog.replace(self.table(PARTITIONED), clustered, partition_by=[DROPOFF_DATE])
@@ -90,7 +102,11 @@ class Warehouse:
         return trips.where(F.col(DROPOFF_DATE).between(date_literal(first), date_literal(last)))
 
     def scan_costs(self, layouts: Sequence[str], first: Day, last: Day) -> DataFrame:
-        """What each table opens to find a range of days, in files, bytes and rows, and the rows it finds."""
+        """The files that each table opens to find a range of days, and the rows that it finds.
+
+        ``bytes_at_most`` and ``rows_at_most`` are the whole sizes of those files. They are upper bounds, not
+        measurements: the real scan also skips row groups by their statistics, and columns that it doesn't need.
+        """
 
         def cost(layout: str) -> DataFrame:
             files = (
@@ -103,8 +119,8 @@ class Warehouse:
             )
             return files.agg(
                 F.count("*").alias("opened_files"),
-                F.sum("file_size").alias("opened_bytes"),
-                F.sum("file_rows").alias("opened_rows"),
+                F.sum("file_size").alias("bytes_at_most"),
+                F.sum("file_rows").alias("rows_at_most"),
                 F.sum("matches").alias("matching_rows"),
             )
 
@@ -124,6 +140,26 @@ class Warehouse:
             layouts, lambda layout: self.dropped_off_on(layout, first, last).select("vendorid").distinct()
         )
 
+    def answers(self, layouts: Sequence[str], first: Day, last: Day) -> DataFrame:
+        """Each layout's ``trip_count`` by ``question``: in all, with a zero fare, and per ``item_id``.
+
+        The items are the pick-up locations, and the vendors with a drop-off on a range of days.
+        """
+
+        def per_item(trips: DataFrame, item: str) -> DataFrame:
+            return trips.groupBy(F.col(item).alias("item_id")).agg(F.count("*").alias("trip_count"))
+
+        def ask(layout: str) -> DataFrame:
+            questions = {
+                "all_trips": trip_count(self.read(layout)),
+                "zero_fares": zero_fare_count(self.read(layout)),
+                "pickup_locations": per_item(self.read(layout), "pulocationid"),
+                "vendors": per_item(self.dropped_off_on(layout, first, last), "vendorid"),
+            }
+            return labelled_union("question", questions).select("question", "item_id", "trip_count")
+
+        return _per_layout(layouts, ask)
+
     def daily_vendor_revenue(self, layouts: Sequence[str]) -> DataFrame:
         """Trips and revenue per drop-off day and vendor in each layout: control totals that must agree."""
         day = F.to_date(self.service.dropoff).alias(DROPOFF_DATE)
@@ -136,5 +172,32 @@ class Warehouse:
         )
 
 
+def land_then_query(
+    catalog: Catalog,
+    source_folder: str,
+    destination: str,
+    year: int,
+    months: Iterable[int],
+    first: Day,
+    last: Day,
+    service: Service = YELLOW,
+    policy: LandingPolicy = LandingPolicy(),
+) -> tuple[dict[str, Outcome], DataFrame]:
+    """Land some months, build the year's three tables on the landed data, and ask each the standard questions.
+
+    Returns each month's verified outcome, and the ``Warehouse.answers`` for the days from ``first`` to ``last``.
+    A month that is missing or fails keeps what was landed for it before. Without any, the tables are empty.
+    """
+    spark, warehouse = catalog.spark, Warehouse(catalog, service, year)
+    outcomes = land_months(spark, source_folder, destination, year, months, service, policy)
+    landed = data_entries(spark, destination) if exists(spark, destination) else []
+    if any(base_name(path).startswith(f"source_month={year:04d}-") for path in landed):
+        warehouse.register_files(destination)
+    else:
+        catalog.ensure(warehouse.table(EXTERNAL), literal_rows(spark, [], as_schema(service.known_types)))
+    warehouse.store_copies()
+    return outcomes, warehouse.answers([EXTERNAL, PLAIN, PARTITIONED], first, last)
+
+
 def _per_layout(layouts: Sequence[str], query: Callable[[str], DataFrame]) -> DataFrame:
     return labelled_union("layout", {layout: query(layout) for layout in layouts})

@@ -12,6 +12,7 @@ from tripmill.functions.times import month_start
 from tripmill.operators.combine import join_null_safe, labelled_union
 from tripmill.operators.ordered import row_number, with_running
 from tripmill.operators.quantiles import nearest_rank_quantiles
+from tripmill.operators.records import as_records
 from tripmill.schema import CHARGES, PICKUP, ROUTE, TRIP_KEY, TRIP_TYPES
 from tripmill.scratch import materialize
 
@@ -20,7 +21,7 @@ def unreconciled_totals(trips: DataFrame) -> DataFrame:
     """The records whose billed total is at least a cent off the sum of their charges."""
     charges = reduce(operator.add, (nearest_cent(F.zeroifnull(finite(name))) for name in CHARGES))
     difference = nearest_cent(finite("total_amount")) - charges
-    return trips.where(difference != 0).select(
+    return as_records(trips).where(difference != 0).select(
         "row_id",
         "vendorid",
         "total_amount",
@@ -36,7 +37,7 @@ def match_refunds(trips: DataFrame) -> DataFrame:
     equal numbers meet, so many copies of one ride cost no more than as many different rides.
     """
     group = [*TRIP_KEY, "amount"]
-    records = trips.select("row_id", *TRIP_KEY, "total_amount", F.abs("total_amount").alias("amount"))
+    records = as_records(trips).select("row_id", *TRIP_KEY, "total_amount", F.abs("total_amount").alias("amount"))
     refunds = materialize(records.where(F.col("total_amount") < 0))
     refunded = refunds.select(group).distinct()
     charges = join_null_safe(records.where(is_positive("total_amount")), refunded, group, "left_semi")
@@ -80,7 +81,8 @@ def route_fare_outliers(trips: DataFrame, min_trips: int, spreads: float) -> Dat
 
     Routes with fewer than ``min_trips`` such fares aren't judged.
     """
-    fares = trips.where(all_present(*ROUTE) & (finite("fare_amount") > 0)).select("row_id", *ROUTE, "fare_amount")
+    judged = as_records(trips).where(all_present(*ROUTE) & (finite("fare_amount") > 0))
+    fares = judged.select("row_id", *ROUTE, "fare_amount")
     quartiles = nearest_rank_quantiles(fares, ROUTE, "fare_amount", lower_quartile=0.25, upper_quartile=0.75)
     lower, upper = nearest_cent("lower_quartile"), nearest_cent("upper_quartile")
     margin = (upper - lower) * spreads

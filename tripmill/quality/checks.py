@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tripmill.functions.columns import FLOAT_TYPES, all_present, column, nan_as_null
 
+CHECKS = ("unique", "not_null")
+
 
 def _value(rows: DataFrame, name: str) -> Column:
     """A column in which NaN, if it can occur, reads as null."""
@@ -46,14 +48,18 @@ def missing_values(rows: DataFrame, tested: Sequence[str]) -> DataFrame:
     return incomplete.withColumn("column_name", F.explode(F.array(*names))).where(all_present("column_name"))
 
 
-def check_key(rows: DataFrame, key: str) -> DataFrame:
-    """The outcome of the ``unique`` and ``not_null`` checks on one column, from one scan.
+def check_column(rows: DataFrame, name: str, checks: Sequence[str] = CHECKS) -> DataFrame:
+    """The outcome of each of the ``checks`` on one column, and the ``model_rows`` checked, from one scan.
 
-    ``failures`` counts the values that repeat and the rows without a value, respectively.
+    ``failures`` counts the values that repeat for ``unique``, and the rows without a value for ``not_null``. Only
+    ``unique`` shuffles the values.
     """
-    counts = rows.groupBy(_value(rows, key).alias("value")).agg(F.count("*").alias("copies"))
+    value = _value(rows, name) if "unique" in checks else F.when(_value(rows, name).isNotNull(), True)
+    counts = rows.groupBy(value.alias("value")).agg(F.count("*").alias("copies"))
     failures = counts.agg(
+        F.zeroifnull(F.sum("copies")).alias("model_rows"),
         F.count_if(F.col("value").isNotNull() & (F.col("copies") > 1)).alias("unique"),
         F.zeroifnull(F.sum(F.when(F.col("value").isNull(), F.col("copies")))).alias("not_null"),
     )
-    return failures.unpivot([], None, "check_name", "failures").withColumn("passed", F.col("failures") == 0)
+    outcomes = failures.unpivot("model_rows", None, "check_name", "failures").where(F.col("check_name").isin(*checks))
+    return outcomes.withColumn("passed", F.col("failures") == 0)

@@ -10,10 +10,12 @@ from tripmill.functions.columns import all_present, without_nan
 from tripmill.functions.conversion import convert, is_missing
 from tripmill.functions.money import sum_amounts
 from tripmill.functions.times import DAY, HOUR, SECOND, elapsed, micros, micros_between, month_key, time_slot
-from tripmill.operators.combine import keep_matching, labelled_union, union_all
+from tripmill.operators.combine import labelled_union, union_all
 from tripmill.operators.ordered import running_max, with_running
+from tripmill.operators.records import as_records
 from tripmill.periods import Month
 from tripmill.schema import DROPOFF, PICKUP, TRIP_TYPES, Service
+from tripmill.sinks.partitions import partition_values
 from tripmill.sources.literals import literal_rows
 
 
@@ -49,10 +51,14 @@ def verify_landing(
     return compared.fillna(0).select("source_month", "source_rows", "landed_rows", status.alias("status"))
 
 
+def from_files_in(records: DataFrame) -> Column:
+    """True for rows whose ``source_file`` occurs in ``records``. Unlike a join, a list of names shuffles no trips."""
+    return F.col("source_file").isin(partition_values(records, "source_file"))
+
+
 def latest_editions(first: DataFrame, redelivery: DataFrame) -> DataFrame:
     """The rows of the current files: a redelivered file stands in for the earlier one of its name."""
-    replaced = redelivery.select("source_file").distinct()
-    return union_all([first.join(replaced, "source_file", "left_anti"), redelivery])
+    return union_all([first.where(~from_files_in(redelivery)), redelivery])
 
 
 def conversion_audit(raw: DataFrame, types: Mapping[str, str]) -> DataFrame:
@@ -100,7 +106,7 @@ def out_of_month_trips(trips: DataFrame, service: Service) -> DataFrame:
 
 def late_arrival_profile(trips: DataFrame) -> DataFrame:
     """Per file, how many records lag behind the latest pick-up delivered before them, and by how much."""
-    timed = trips.where(all_present(PICKUP)).select("source_file", "row_id", PICKUP)
+    timed = as_records(trips).where(all_present(PICKUP)).select("source_file", "row_id", PICKUP)
     seen = with_running(timed, ["source_file"], ["row_id"], latest=running_max(PICKUP))
     lag = F.col("lag")
     return (
@@ -138,8 +144,8 @@ def redelivery_diff(first: DataFrame, redelivery: DataFrame) -> DataFrame:
 
     Records are compared in all trip columns and copy by copy, so a correction is one removal and one addition.
     """
-    old = keep_matching(first, redelivery, "source_file")
-    new = keep_matching(redelivery, old, "source_file")
+    old = first.where(from_files_in(redelivery))
+    new = redelivery.where(from_files_in(old))
     drifted = [name for name, kind in TRIP_TYPES.items() if any((name, kind) not in e.dtypes for e in (old, new))]
     records = labelled_union("edition", {"old": _comparable(old, drifted), "new": _comparable(new, drifted)})
     copies = records.groupBy(records.drop("edition").columns).agg(

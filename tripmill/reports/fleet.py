@@ -7,6 +7,7 @@ from tripmill.functions.columns import all_present
 from tripmill.functions.times import HOUR, SECOND, elapsed
 from tripmill.operators.asof import with_next_event
 from tripmill.operators.ordered import first_rows, running_sum, with_running
+from tripmill.operators.records import as_records
 from tripmill.schema import DROPOFF, IMPLAUSIBLE_MILES, PICKUP
 
 
@@ -81,7 +82,7 @@ def peak_concurrent_trips(trips: DataFrame) -> DataFrame:
 
 def wait_to_next_pickup(trips: DataFrame) -> DataFrame:
     """For each drop-off, the same vendor's next pick-up in that zone and the seconds until then."""
-    usable = trips.where(all_present("vendorid") & _lasts())
+    usable = as_records(trips).where(all_present("vendorid") & _lasts())
 
     def ends(zone: str, time: str) -> DataFrame:
         located = usable.where(all_present(zone))

@@ -7,6 +7,7 @@ from tripmill.functions.columns import all_present, nan_as_null
 from tripmill.functions.money import is_positive, sum_amounts
 from tripmill.functions.times import month_start, within
 from tripmill.operators.ordered import first_rows, with_sort_position
+from tripmill.operators.records import as_records
 from tripmill.operators.zones import join_zones
 from tripmill.periods import Day
 from tripmill.reports.routes import route_counts
@@ -26,24 +27,22 @@ def top_distance_days(trips: DataFrame, days: int, below_miles: float = IMPLAUSI
 
 def longest_trip_per_day(trips: DataFrame, below_miles: float = IMPLAUSIBLE_MILES) -> DataFrame:
     """Each pick-up day's longest plausible trip; of equally long ones, the one delivered first."""
-    plausible = trips.where(all_present(PICKUP) & (F.col("trip_distance") < below_miles)).select(
+    plausible = as_records(trips).where(all_present(PICKUP) & (F.col("trip_distance") < below_miles)).select(
         F.to_date(PICKUP).alias("pickup_date"), "row_id", "trip_distance", *ROUTE
     )
     return first_rows(plausible, ["pickup_date"], [F.desc("trip_distance"), "row_id"], 1).drop("place")
 
 
-def tips_from_zone(
-    trips: DataFrame, zones: DataFrame, start: Day, end: Day, zone_id: int, id_column: str = "row_id"
-) -> DataFrame:
+def tips_from_zone(trips: DataFrame, zones: DataFrame, start: Day, end: Day, zone_id: int) -> DataFrame:
     """Every trip of a period from one zone with its destination's name: unknown tips, then the largest.
 
-    Both ends must be in the lookup. Equal tips go by ``id_column``, which spreads them over the sorting tasks.
+    Both ends must be in the lookup. Equal tips go by ``row_id``, which spreads them over the sorting tasks.
     """
-    chosen = trips.where(within(PICKUP, start, end) & (F.col("pulocationid") == zone_id))
+    chosen = as_records(trips).where(within(PICKUP, start, end) & (F.col("pulocationid") == zone_id))
     return (
         _with_destination_names(chosen, zones)
         .withColumn("tip_amount", nan_as_null("tip_amount"))
-        .orderBy(F.desc_nulls_first("tip_amount"), id_column)
+        .orderBy(F.desc_nulls_first("tip_amount"), "row_id")
         .select(*ROUTE, "zone_name", "tip_amount")
     )
 
@@ -55,7 +54,7 @@ def _with_destination_names(rows: DataFrame, zones: DataFrame) -> DataFrame:
 
 def rank_by_tip(trips: DataFrame) -> DataFrame:
     """Number all trips in ``sort_position``: unknown tips first, then the largest, ties in delivery order."""
-    tips = trips.select("row_id", *ROUTE, nan_as_null("tip_amount").alias("tip_amount"))
+    tips = as_records(trips).select("row_id", *ROUTE, nan_as_null("tip_amount").alias("tip_amount"))
     ranked = with_sort_position(tips, [F.desc_nulls_first("tip_amount"), "row_id"], "sort_position")
     return ranked.select("row_id", "sort_position", *ROUTE, "tip_amount")
 

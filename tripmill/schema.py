@@ -43,6 +43,9 @@ CHARGES = (
     "congestion_surcharge",
 )
 
+# The columns that loads add to those of a file.
+RESERVED_NAMES = ("source_file", "row_index", "line_id", "line_text", "reject_reason")
+
 ROUTE = ("pulocationid", "dolocationid")
 
 # Records have no key. These columns tell rides apart; a ride's repeats and refunds share them.

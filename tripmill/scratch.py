@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,8 @@ _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Step = Callable[[DataFrame], DataFrame]
 
+_passing_folder: ContextVar[str | None] = ContextVar("passing_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, or else one in the warehouse, which executors share too."""
@@ -43,10 +46,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage and fixes values that could change on recomputation. It also tells the planner
     the true size, so that a join broadcasts the result only below ``spark.sql.autoBroadcastJoinThreshold``.
     """
-    return _written(rows, scratch_path(rows.sparkSession, "rows"))
+    return _written(rows, _passing_folder.get() or _session_folder(rows.sparkSession))
 
 
-def _written(rows: DataFrame, path: str) -> DataFrame:
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    path = join_path(folder, f"rows_{uuid.uuid4().hex}")
     rows.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -58,12 +62,31 @@ def intermediates(spark: SparkSession) -> Iterator[Step]:
     Within the block Spark also frees each step's shuffle files as soon as the step is written. Whatever is
     read after the block must be written by ``materialize`` itself or to a table.
     """
-    folder = scratch_path(spark, "steps")
     setting = spark.conf.get(_FREE_SHUFFLE_FILES)
     spark.conf.set(_FREE_SHUFFLE_FILES, "true")
     try:
-        yield lambda rows: _written(rows, join_path(folder, uuid.uuid4().hex))
+        with _new_folder(spark) as folder:
+            yield lambda rows: _written(rows, folder)
     finally:
         spark.conf.set(_FREE_SHUFFLE_FILES, setting)
+
+
+@contextmanager
+def passing_results(spark: SparkSession) -> Iterator[None]:
+    """Remove what this thread passes to ``materialize`` when the block ends, for work that only fills tables."""
+    with _new_folder(spark) as folder:
+        token = _passing_folder.set(folder)
+        try:
+            yield
+        finally:
+            _passing_folder.reset(token)
+
+
+@contextmanager
+def _new_folder(spark: SparkSession) -> Iterator[str]:
+    folder = scratch_path(spark, "steps")
+    try:
+        yield folder
+    finally:
         filesystem, path = resolve(spark, folder)
         filesystem.delete(path, True)

@@ -1,7 +1,9 @@
 """A Spark session with defaults that suit these jobs."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -16,7 +18,7 @@ DEFAULT_SETTINGS = {
 
 
 def build_session(app_name: str = "tripmill", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Create or reuse a session. The library works with any session and changes no setting of it."""
+    """Create or reuse a session. The library works with any session and leaves its settings as they were."""
     builder = SparkSession.builder.appName(app_name)
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
@@ -27,3 +29,10 @@ def shuffle_tasks(spark: SparkSession) -> int:
     Spark merges small shuffle partitions unless their number is given explicitly.
     """
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def in_threads(spark: SparkSession, function: Callable, items: Iterable, threads: int = 8) -> list:
+    """The function's result for each item, with their Spark jobs running side by side."""
+    with ThreadPoolExecutor(threads) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(function), item) for item in items]
+    return [future.result() for future in running]

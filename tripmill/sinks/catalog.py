@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import atexit
 import json
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 
-from tripmill.filesystem import base_name, qualified
+from tripmill.filesystem import base_name, join_path, make_folder, qualified
 from tripmill.functions.columns import column, quoted
 from tripmill.scratch import scratch_path
-from tripmill.sinks.store import checked_chunk_size
+from tripmill.sinks.store import checked_chunk_size, quarantine_of
+
+# As a partition column, this divides the files of one write between a table and its quarantine.
+_REJECTED = "tripmill_rejected"
 
 
 class Catalog:
@@ -48,6 +52,17 @@ class Catalog:
         """Whether a table or view of that name exists."""
         return self.spark.catalog.tableExists(self.name(table))
 
+    def kind(self, table: str) -> str | None:
+        """``table`` or ``view``, or ``None`` if the name is free."""
+        if not self.exists(table):
+            return None
+        return "view" if self.describe(table)["type"] == "VIEW" else "table"
+
+    def editions_folder(self, table: str) -> str:
+        """Where ``replace`` writes each new edition of a table."""
+        database = self.spark.sql(f"DESCRIBE DATABASE {quoted(self.database)}").collect()
+        return join_path(dict(database)["Location"], f"{table.lower()}.editions")
+
     def read(self, table: str) -> DataFrame:
         """The rows of a table or view."""
         return self.spark.table(self.name(table))
@@ -63,25 +78,54 @@ class Catalog:
     def replace(
         self, table: str, rows: DataFrame, *, chunk_size: int | None = None, partition_by: Sequence[str] = ()
     ) -> None:
-        """Replace a table's schema and rows, creating the table if it is absent.
+        """Replace a table or view with a table of these rows, which may be computed from the old one.
 
-        ``chunk_size`` bounds the rows of a Parquet row group. The old table is dropped before the new one
-        is written; ``swap_partitions`` rewrites a table that has to stay readable.
+        The rows go to a new folder, and only then is the name pointed at it, so a failed job leaves the old table
+        as it was. Its files stay for running readers; see ``superseded_files``. ``chunk_size`` bounds the rows of a
+        Parquet row group.
         """
-        writer = _chunked_writer(rows, chunk_size).format("parquet").mode("overwrite")
+        self._point(table, self._write_edition(table, rows, chunk_size, partition_by), rows, partition_by)
+
+    def replace_with_quarantine(
+        self,
+        table: str,
+        rows: DataFrame,
+        is_rejected: Column,
+        columns: Sequence[str],
+        rejected_columns: Sequence[str],
+        *,
+        chunk_size: int | None = None,
+    ) -> None:
+        """Like ``replace``, for a table and its quarantine. One write fills a folder for each."""
+        edition = self._write_edition(table, rows.withColumn(_REJECTED, is_rejected), chunk_size, [_REJECTED])
+        for name, side, own in ((quarantine_of(table), "true", rejected_columns), (table, "false", columns)):
+            folder = make_folder(self.spark, join_path(edition, f"{_REJECTED}={side}"))
+            self._point(name, folder, rows.select(*map(column, own)))
+
+    def _write_edition(self, table: str, rows: DataFrame, chunk_size: int | None, partition_by: Sequence[str]) -> str:
+        folder = join_path(self.editions_folder(table), uuid.uuid4().hex)
+        _chunked_writer(rows, chunk_size).partitionBy(*partition_by).parquet(folder)
+        return folder
+
+    def _point(self, table: str, folder: str, like: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Give a name to finished files. A trial under another name first shows that the catalog accepts them."""
+        definition = f"{_layout(like, partition_by)} LOCATION :folder"
+        if self.exists(table):
+            trial = self.name(f"trial_{uuid.uuid4().hex}")
+            self.spark.sql(f"CREATE TABLE {trial} {definition}", {"folder": folder})
+            self.spark.sql(f"DROP TABLE {trial}")
+            self._drop(table)
+        self.spark.sql(f"CREATE TABLE {self.name(table)} {definition}", {"folder": folder})
         if partition_by:
-            # Stored with the table, this option confines later overwrites to the partitions they write.
-            writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
-        writer.saveAsTable(self.name(table))
+            self.spark.catalog.recoverPartitions(self.name(table))
+
+    def _drop(self, table: str) -> None:
+        if kind := self.kind(table):
+            self.spark.sql(f"DROP {kind} {self.name(table)}")
 
     def ensure(self, table: str, like: DataFrame, *, partition_by: Sequence[str] = ()) -> None:
         """Create an empty table with the columns of ``like``, which may be a stream, unless it exists."""
-        columns = ", ".join(f"{quoted(name)} {kind}" for name, kind in like.dtypes)
-        statement = f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({columns}) USING parquet"
-        if partition_by:
-            partitioning = ", ".join(map(quoted, partition_by))
-            statement += f" OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({partitioning})"
-        self.spark.sql(statement)
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(table)} {_layout(like, partition_by)}")
 
     def append(self, table: str, rows: DataFrame, *, chunk_size: int | None = None) -> None:
         """Add rows to a table by column name, keeping duplicates."""
@@ -102,16 +146,36 @@ class Catalog:
         self.refresh(table)
 
     def create_external(self, table: str, pattern: str) -> None:
-        """Create or replace a table that reads the Parquet files matching a glob where they lie."""
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
+        """Create or replace a table that reads the Parquet files matching a glob where they lie.
+
+        It has the columns of all files. If there are none, or their types disagree, the old table stays.
+        """
         # The catalog would resolve a relative path against the database's folder.
-        self.spark.catalog.createTable(self.name(table), path=qualified(self.spark, pattern), source="parquet")
+        pattern = qualified(self.spark, pattern)
+        schema = self.spark.read.option("mergeSchema", "true").parquet(pattern).schema
+        self._drop(table)
+        self.spark.catalog.createTable(self.name(table), path=pattern, source="parquet", schema=schema)
 
     def create_view(self, view: str, select: str) -> None:
-        """Create or replace a permanent view from a ``SELECT`` statement."""
+        """Replace a table or view with a permanent view. A ``SELECT`` that is not valid leaves the old one."""
+        if self.kind(view) == "table":
+            trial = self.name(f"trial_{uuid.uuid4().hex}")
+            self.spark.sql(f"CREATE VIEW {trial} AS {select}")
+            self.spark.sql(f"DROP VIEW {trial}")
+            self._drop(view)
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(view)} AS {select}")
 
 
+def _layout(like: DataFrame, partition_by: Sequence[str]) -> str:
+    """The part of ``CREATE TABLE`` that gives the columns, the format and the partitioning."""
+    layout = f"({like.schema.toNullable().toDDL()}) USING parquet"
+    if not partition_by:
+        return layout
+    partitioning = ", ".join(map(quoted, partition_by))
+    # Stored with the table, this option confines later overwrites to the partitions they write.
+    return f"{layout} OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({partitioning})"
+
+
 def _chunked_writer(rows: DataFrame, chunk_size: int | None) -> DataFrameWriter:
     if chunk_size is None:
         return rows.write

@@ -1,8 +1,8 @@
-"""Tables partitioned by pick-up month, in which a change reads and writes only the months it touches."""
+"""Tables partitioned by pick-up month and ordered by day, in which a change reads only the days it touches."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions.times import month_key
@@ -13,15 +13,28 @@ from tripmill.sinks.partitions import partition_values, swap_partitions
 
 MONTH = "month_key"
 
+# Spark's Parquet reader skips row groups by dates, but not by wall-clock times, so the day is stored as well.
+DAY_KEY = "day_key"
+
 
 def with_month(rows: DataFrame, time: str) -> DataFrame:
-    """Add the partition column, taken from a time or date."""
-    return rows.withColumn(MONTH, month_key(time))
+    """Add the partition column and the day, both taken from a time or date."""
+    return rows.withColumns({DAY_KEY: F.to_date(time), MONTH: month_key(time)})
+
+
+def without_month(rows: DataFrame) -> DataFrame:
+    """Drop the columns of ``with_month``."""
+    return rows.drop(DAY_KEY, MONTH)
+
+
+def in_day_order(rows: DataFrame) -> DataFrame:
+    """Sort each task's rows, so that a row group holds few days."""
+    return rows.sortWithinPartitions(MONTH, DAY_KEY)
 
 
 def balanced(rows: DataFrame) -> DataFrame:
-    """Arrange rows for writing: few files per month, with large months split among tasks."""
-    return rows.hint("rebalance", MONTH)
+    """Arrange rows for writing: few files per month, large months split among tasks, and each file in day order."""
+    return in_day_order(rows.hint("rebalance", MONTH))
 
 
 def months_touched_by(rows: DataFrame, stored: DataFrame) -> DataFrame:
@@ -29,13 +42,39 @@ def months_touched_by(rows: DataFrame, stored: DataFrame) -> DataFrame:
     return stored.where(F.col(MONTH).isin(partition_values(rows, MONTH)))
 
 
+def on_days_of(rows: DataFrame) -> Column:
+    """True on the days, null included, on which ``rows`` lie.
+
+    A scan with this filter opens only the partitions of those days' months, and skips the row groups of other days.
+    """
+    touched = partition_values(rows, F.struct(F.unix_date(DAY_KEY), MONTH))
+    days = [day for day, _ in touched]
+    tests = [F.col(DAY_KEY).between(first, last) for first, last in day_ranges(days)]
+    on_those_days = any_of([*tests, F.col(DAY_KEY).isNull()] if None in days else tests)
+    return F.col(MONTH).isin(sorted({month for _, month in touched})) & on_those_days
+
+
+def day_ranges(days: Sequence[int | None]) -> list[tuple[Column, Column]]:
+    """The first and last date of each run of consecutive days, which are given as numbers since 1970."""
+    known = set(days) - {None}
+    firsts, lasts = (sorted(day for day in known if day + side not in known) for side in (-1, 1))
+    return [tuple(F.date_from_unix_date(F.lit(day)) for day in run) for run in zip(firsts, lasts)]
+
+
+def any_of(tests: Sequence[Column]) -> Column:
+    """True where any test is. They are joined in halves, as a long chain would exhaust the planner's stack."""
+    if len(tests) < 2:
+        return tests[0] if tests else F.lit(False)
+    return any_of(tests[: len(tests) // 2]) | any_of(tests[len(tests) // 2 :])
+
+
 def insert_missing(catalog: Catalog, table: str, rows: DataFrame, key: Sequence[str], order: str | None = None) -> None:
-    """Append the first row, by ``order``, of each key that the table lacks. The key must determine the month.
+    """Append the first row, by ``order``, of each key that the table lacks. The key must determine the day.
 
     Repeating the call, also after an interruption, adds only what is still missing.
     """
-    stored = months_touched_by(rows, catalog.read(table))
-    catalog.append(table, balanced(keep_unknown(rows, stored, [*key, MONTH], order)))
+    stored = catalog.read(table).where(on_days_of(rows))
+    catalog.append(table, balanced(keep_unknown(rows, stored, key, order)))
 
 
 def replace_by_key(catalog: Catalog, table: str, rows: DataFrame, key: Sequence[str]) -> None:

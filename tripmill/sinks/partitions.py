@@ -15,9 +15,6 @@ from tripmill.sinks.catalog import Catalog
 # More partitions than any table here should have: one per day for over 250 years.
 MAX_PARTITIONS = 100_000
 
-# Whatever the cluster's defaults, replace a whole folder and mark it with _SUCCESS once it is complete.
-_MARKED_OVERWRITE = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-
 # The characters that Spark writes as %XX in the name of a partition folder.
 _ESCAPED = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 
@@ -41,7 +38,6 @@ def swap_partitions(
     rows: DataFrame,
     *,
     replacing: Iterable = (),
-    version: str | None = None,
     max_file_rows: int = 0,
 ) -> None:
     """Make ``rows`` the whole content of the partitions that they fall into.
@@ -50,16 +46,13 @@ def swap_partitions(
     table's folder. Each partition is then pointed at its new files in one catalog step, so an interruption
     leaves it either old or new. Partitions listed in ``replacing`` that get no rows are emptied.
 
-    A ``version`` that was already written completely is not computed again, which makes a retry safe even
-    if ``rows`` adds to what the table holds. The earlier files stay for running readers; see
-    ``superseded_files``. No other job may write to the table meanwhile.
+    The earlier files stay for running readers; see ``superseded_files``. No other job may write to the table
+    meanwhile.
     """
     spark, details = catalog.spark, catalog.describe(table)
     (partition_column,) = details["partition_columns"]
-    folder = join_path(details["location"], "versions", version or uuid.uuid4().hex)
-    if not exists(spark, join_path(folder, "_SUCCESS")):
-        writer = rows.write.partitionBy(partition_column).option("maxRecordsPerFile", max_file_rows)
-        writer.options(**_MARKED_OVERWRITE).parquet(folder, mode="overwrite")
+    folder = join_path(details["location"], "versions", uuid.uuid4().hex)
+    rows.write.partitionBy(partition_column).option("maxRecordsPerFile", max_file_rows).parquet(folder)
     written = {_partition_value(path): path for path in data_entries(spark, folder)}
     for value in set(map(str, replacing)).difference(written):
         written[value] = make_folder(spark, join_path(folder, partition_folder(partition_column, value)))
@@ -89,13 +82,14 @@ def _partition_value(folder: str) -> str:
 
 
 def superseded_files(catalog: Catalog, table: str) -> DataFrame:
-    """The ``path``, ``length`` and ``modificationTime`` of files in a table's folder that give it no rows.
+    """The ``path``, ``length`` and ``modificationTime`` of a table's replaced partitions and editions.
 
     Nothing here deletes them. A retention job may, once no reader or writer of the table is that old.
     """
-    reader = catalog.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    stored = reader.load(catalog.describe(table)["location"]).select(
-        F.col("_metadata.file_path").alias("path"), "length", "modificationTime"
-    )
+    spark, location, editions = catalog.spark, catalog.describe(table)["location"], catalog.editions_folder(table)
+    every_edition = data_entries(spark, editions) if exists(spark, editions) else []
+    folders = [location, *(edition for edition in every_edition if base_name(edition) not in location)]
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    stored = reader.load(folders).select(F.col("_metadata.file_path").alias("path"), "length", "modificationTime")
     live = catalog.read(table).select(F.col("_metadata.file_path").alias("path")).distinct()
     return stored.join(live, "path", "left_anti")

@@ -1,8 +1,9 @@
 """What a load needs from the place that holds its tables."""
 
+from collections.abc import Sequence
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 DEFAULT_CHUNK_SIZE = 100_000
 
@@ -21,6 +22,18 @@ class TableStore(Protocol):
     def replace(self, table: str, rows: DataFrame, *, chunk_size: int | None = None) -> None:
         """Replace a table's schema and rows, creating the table if it is absent."""
 
+    def replace_with_quarantine(
+        self,
+        table: str,
+        rows: DataFrame,
+        is_rejected: Column,
+        columns: Sequence[str],
+        rejected_columns: Sequence[str],
+        *,
+        chunk_size: int | None = None,
+    ) -> None:
+        """Replace a table with the accepted rows and its quarantine with the others, computing the rows once."""
+
     def append(self, table: str, rows: DataFrame, *, chunk_size: int | None = None) -> None:
         """Add rows to a table by column name, keeping duplicates."""
 

@@ -26,12 +26,12 @@ def read_csv_text(spark: SparkSession, paths: Sequence[str], required: Sequence[
 def parse_csv_files(spark: SparkSession, paths: Sequence[str], declared: Mapping[str, str]) -> DataFrame:
     """``parse_csv`` of the deliveries at ``paths``, with inferred types for the columns that aren't declared."""
     text = read_csv_text(spark, paths, list(declared))
-    return materialize(parse_csv(text, declared, undeclared_types(text, declared)))
+    return parse_csv(text, declared, undeclared_types(text, declared))
 
 
 def read_csv(spark: SparkSession, paths: Sequence[str], declared: Mapping[str, str] | None = None) -> DataFrame:
     """All rows of some CSV files with their ``source_file`` and ``line_id``. Any bad line is an error."""
-    parsed = parse_csv_files(spark, paths, declared or {})
+    parsed = materialize(parse_csv_files(spark, paths, declared or {}))
     if bad := rejected_lines(parsed).first():
         raise BadLineError(f"{bad.source_file}, line {bad.line_id}: {bad.reject_reason}")
     return accepted_rows(parsed)

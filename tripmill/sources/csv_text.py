@@ -10,10 +10,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmill.filesystem import base_name, data_entries
+from tripmill.filesystem import base_name, data_entries, without_wildcards
 from tripmill.operators.combine import union_all
 from tripmill.operators.ordered import number_runs
 from tripmill.scratch import materialize
+from tripmill.session import in_threads
 from tripmill.sources.literals import literal_rows
 
 _HEADER_SCHEMA = "source_file string, header_line string"
@@ -33,7 +34,7 @@ class CsvText:
 
 def read_csv_headers(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The first non-empty line of each delivery, read without unpacking the rest."""
-    headers = [(base_name(path), _first_line(spark, path)) for path in paths]
+    headers = in_threads(spark, lambda path: (base_name(path), _first_line(spark, path)), paths)
     return literal_rows(spark, headers, _HEADER_SCHEMA)
 
 
@@ -45,7 +46,7 @@ def _first_line(spark: SparkSession, path: str) -> str:
 
 
 def _non_empty_lines(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.text(path).where(F.col("value") != "")
+    return spark.read.text(without_wildcards(path)).where(F.col("value") != "")
 
 
 def read_csv_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:

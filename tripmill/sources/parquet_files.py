@@ -2,31 +2,52 @@
 
 from collections import defaultdict
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmill.filesystem import base_name
+from tripmill.filesystem import base_name, without_wildcards
+from tripmill.functions.columns import column
 from tripmill.operators.combine import union_all
-from tripmill.operators.conform import conform_or_fail
+from tripmill.operators.conform import conform_or_fail, fold_unknown
 from tripmill.operators.ordered import number_runs
-from tripmill.schema import Service, require_columns
+from tripmill.schema import RESERVED_NAMES, Service, require_columns
+from tripmill.session import in_threads
 
 
-def read_deliveries(spark: SparkSession, paths: Sequence[str], service: Service) -> DataFrame:
-    """The known columns of one or more deliveries in their declared types, with each row's ``source_file``.
+def scan_deliveries(spark: SparkSession, paths: Sequence[str], service: Service) -> list[DataFrame]:
+    """The deliveries as they are, with each row's ``source_file`` and ``row_index``: one frame per schema.
 
-    Spark cannot scan files together whose types differ, so each is read by its own schema and those that
-    agree are converted together. A number that doesn't fit fails the job that reads it.
+    Spark cannot scan files together whose types differ. A file's own column with one of the ``RESERVED_NAMES``
+    gets its position appended.
     """
     by_schema: dict[str, list[DataFrame]] = defaultdict(list)
-    for path in paths:
-        delivered = spark.read.parquet(path)
-        require_columns(path, delivered.columns, service.types)
-        by_schema[delivered.schema.json()].append(delivered.withColumn("source_file", F.lit(base_name(path))))
+    for scan in in_threads(spark, partial(_scan, spark, service), paths):
+        by_schema[scan.schema.json()].append(scan)
+    return [number_runs(union_all(alike), ["_file_path"], "row_index", ["source_file"]) for alike in by_schema.values()]
+
+
+def _scan(spark: SparkSession, service: Service, path: str) -> DataFrame:
+    delivered = spark.read.parquet(without_wildcards(path))
+    require_columns(base_name(path), delivered.columns, service.types)
+    own = [
+        column(name).alias(f"{name}_{position}") if name.lower() in RESERVED_NAMES else column(name)
+        for position, name in enumerate(delivered.columns, 1)
+    ]
+    origin = delivered.metadataColumn("_metadata")
+    place = origin["row_index"].alias("row_index"), origin["file_path"].alias("_file_path")
+    return delivered.select(F.lit(base_name(path)).alias("source_file"), *place, *own)
+
+
+def read_deliveries(spark: SparkSession, paths: Sequence[str], service: Service) -> DataFrame:
+    """One or more deliveries with the known columns in their declared types, and the rest in ``other_columns``.
+
+    Each row has its ``source_file`` and ``row_index``. A number that doesn't fit fails the job that reads it.
+    """
     types = service.known_types
-    typed = (conform_or_fail(union_all(alike), types) for alike in by_schema.values())
-    return union_all(each.select(*types, "source_file") for each in typed)
+    typed = (conform_or_fail(alike, types) for alike in scan_deliveries(spark, paths, service))
+    return union_all(fold_unknown(each, ["row_index", *types, "source_file"]) for each in typed)
 
 
 def with_row_index(scan: DataFrame, keys: Sequence[str] = (), name: str = "row_index") -> DataFrame:

@@ -3,15 +3,41 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmill.filesystem import join_path, resolve
+from tripmill.sources.literals import literal_rows
 
-def read_text_directory(spark: SparkSession, folder: str, skip_name: str | None = None) -> DataFrame:
-    """One row of ``file_name`` and whole, unchanged UTF-8 ``content`` per file directly in a folder.
 
-    As with every Spark file source, empty files and names starting with ``_`` or ``.`` give no row.
-    """
+def read_text_directory(spark: SparkSession, folder: str, skip_name: str | None = None) -> DataFrame:
+    """One row of ``file_name`` and whole, unchanged UTF-8 ``content`` per non-empty file directly in a folder."""
     files = spark.read.format("binaryFile").load(folder)
     # Spark reports names as in a URI, where a plus sign, unlike in a web form, stands for itself.
     name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
     if skip_name is not None:
         files = files.where(name != skip_name)
-    return files.select(name.alias("file_name"), F.decode("content", "UTF-8").alias("content"))
+    files = files.select(name.alias("file_name"), "content")
+    if hidden := [(name, uri) for name, uri in _hidden_files(spark, folder) if name != skip_name]:
+        files = files.union(_read_by_uri(literal_rows(spark, hidden, "file_name string, uri string")))
+    return files.withColumn("content", F.decode("content", "UTF-8"))
+
+
+def _hidden_files(spark: SparkSession, folder: str) -> list[tuple[str, str]]:
+    """The name and URI of each non-empty file that Spark's readers pass over because it starts with ``_`` or ``.``."""
+    filesystem, pattern = resolve(spark, join_path(folder, "[_.]*"))
+    paths = [status.getPath() for status in filesystem.globStatus(pattern) if status.isFile() and status.getLen()]
+    # Spark does list those with an equals sign after the underscore, taking them for partitions.
+    named = [(path.getName(), path.toUri().toASCIIString()) for path in paths]
+    return [(name, uri) for name, uri in named if not (name.startswith("_") and "=" in name)]
+
+
+def _read_by_uri(files: DataFrame) -> DataFrame:
+    # Nested, the function is sent to the executors as it is, and they don't need this package.
+    def read(batches):
+        import pyarrow.fs
+
+        for batch in batches:
+            for name, uri in zip(*batch.to_pydict().values()):
+                filesystem, path = pyarrow.fs.FileSystem.from_uri(uri)
+                with filesystem.open_input_file(path) as file:
+                    yield pyarrow.record_batch({"file_name": [name], "content": [file.read()]})
+
+    return files.mapInArrow(read, "file_name string, content binary")

@@ -4,6 +4,6 @@ Each job returns a ``DataStreamWriter``. Pass it to ``drain`` to work off what h
 its ``start`` to keep it running. A job resumes from its checkpoint without losing or doubling rows; the
 checkpoint and the tables it feeds belong together.
 
-Trips come up to months late and none may be dropped, so no job sets a watermark. State that would grow
-with the number of trips is therefore kept in tables partitioned by month, not in the state store.
+Trips come up to months late and none may be dropped, so no job sets a watermark. What they must remember
+is therefore kept in tables, not in the state store, and a batch reads only the stored days that it touches.
 """

@@ -3,11 +3,13 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructType
 
 DEFAULT_BATCH_FILES = 1_000
 
+_FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+
 logger = logging.getLogger(__name__)
 
 
@@ -18,11 +20,19 @@ def read_arrivals(
 
     With ``None`` a batch takes all that is new, so a folder of parts that was moved in at once stays whole.
     """
+    return _file_reader(spark, batch_files).schema(schema).parquet(folder)
+
+
+def list_arrivals(spark: SparkSession, folder: str, batch_files: int | None = DEFAULT_BATCH_FILES) -> DataFrame:
+    """Like ``read_arrivals``, but only the ``path`` of each non-empty file of any format. No content is read."""
+    reader = _file_reader(spark, batch_files).format("binaryFile")
+    return reader.schema(_FILE_LISTING).load(folder).select("path")
+
+
+def _file_reader(spark: SparkSession, batch_files: int | None) -> DataStreamReader:
     # By default Spark ignores a file that is a week older than the newest, as a backfilled one may be.
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup="true", maxFileAge="36500d")
-    if batch_files is not None:
-        reader = reader.option("maxFilesPerTrigger", batch_files)
-    return reader.parquet(folder)
+    reader = spark.readStream.options(recursiveFileLookup="true", maxFileAge="36500d")
+    return reader if batch_files is None else reader.option("maxFilesPerTrigger", batch_files)
 
 
 def drain(job: DataStreamWriter) -> dict[int, int]:

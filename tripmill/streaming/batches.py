@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tripmill.scratch import passing_results
+
 # The partition column of tables to which each batch adds rows. A replayed batch overwrites its own rows.
 BATCH = "batch_id"
 
@@ -15,21 +17,19 @@ def in_batch(rows: DataFrame, batch_id: int = 0) -> DataFrame:
     return rows.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
 
 
-def each_batch(
-    stream: DataFrame, checkpoint: str, store: Callable[[DataFrame, int], None], output_mode: str = "append"
-) -> DataStreamWriter:
+def each_batch(stream: DataFrame, checkpoint: str, store: Callable[[DataFrame, int], None]) -> DataStreamWriter:
     """A job that calls ``store`` with every batch and its id.
 
     The batch is computed once, however often ``store`` reads it. After a crash the last batch comes again
-    with the same id and rows, so ``store`` must be safe to repeat.
+    with the same id and rows, so ``store`` must be safe to repeat. Its intermediate results go with the batch.
     """
 
     def store_cached(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            store(batch, batch_id)
+            with passing_results(stream.sparkSession):
+                store(batch, batch_id)
         finally:
             batch.unpersist()
 
-    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
-    return writer.foreachBatch(store_cached)
+    return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(store_cached)

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import date, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,25 +10,34 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tripmill.functions.columns import all_present
 from tripmill.functions.times import DAY, date_literal, interval
+from tripmill.operators.combine import union_all
 from tripmill.schema import PICKUP
 from tripmill.sinks.catalog import Catalog
 from tripmill.sources.literals import literal_rows
 from tripmill.streaming.batches import BATCH, each_batch, in_batch
 
-_LEDGER_SCHEMA = "pickup_date date, on_time_trips bigint, first_open_date date"
+_PROGRESS_SCHEMA = "open_from date, open_after date, source_file string"
+
+
+class _Progress(NamedTuple):
+    """The first day that is open to a delivery, and the first that will be open once it is complete."""
+
+    open_from: date = date.min
+    open_after: date = date.min
+    source_file: str | None = None
 
 
 @dataclass(frozen=True)
 class DayClosing:
     """Closes a day after the delivery that brings a pick-up at least ``allowance`` past the day's end.
 
-    A delivery is all records of one ``source_file``, and must not be split between batches. Several that
-    share a batch, as after downtime, take effect one after the other in name order, so the outcome is that
-    of one batch per delivery.
+    A delivery is all records of one ``source_file``, and deliveries arrive one after the other in name order. How
+    they fall into batches changes nothing: one may span many batches, and a batch may hold many. A delivery counts
+    as complete, and its days are published, when the next one begins or ``finish_delivery`` says so.
 
-    A watermark would drop late trips silently, so the bookkeeping is explicit. Each batch writes one
-    partition of ``<name>_ledger`` with the days that it leaves open or closes, and only the open ones are
-    carried on. The view ``<name>`` publishes the closed days, and ``<name>_late`` keeps the late records.
+    A watermark would drop late trips silently, so the bookkeeping is explicit. Each batch writes one partition of
+    ``<name>_ledger`` with its on-time counts and the progress. The view ``<name>`` publishes the closed days, and
+    ``<name>_late`` keeps the late records.
     """
 
     catalog: Catalog
@@ -36,7 +46,7 @@ class DayClosing:
 
     @property
     def ledger_table(self) -> str:
-        """The table of each batch's open and newly closed days."""
+        """The table of each batch's on-time trips per day, and of the progress after it."""
         return f"{self.name}_ledger"
 
     @property
@@ -47,51 +57,52 @@ class DayClosing:
     def job(self, trips: DataFrame, checkpoint: str) -> DataStreamWriter:
         """The job that feeds the tables from a stream of trips."""
         catalog, timed = self.catalog, trips.where(all_present(PICKUP))
-        no_days = literal_rows(catalog.spark, [], _LEDGER_SCHEMA)
-        catalog.ensure(self.ledger_table, in_batch(no_days), partition_by=[BATCH])
+        no_entries = literal_rows(catalog.spark, [], f"pickup_date date, on_time_trips bigint, {_PROGRESS_SCHEMA}")
+        catalog.ensure(self.ledger_table, in_batch(no_entries), partition_by=[BATCH])
         catalog.ensure(self.late_table, in_batch(timed), partition_by=[BATCH])
+        ledger = catalog.name(self.ledger_table)
         catalog.create_view(
             self.name,
-            f"SELECT pickup_date, on_time_trips FROM {catalog.name(self.ledger_table)} "
-            "WHERE pickup_date < first_open_date",
+            f"""SELECT pickup_date, sum(on_time_trips) AS on_time_trips FROM {ledger}
+                WHERE pickup_date < (SELECT max(open_from) FROM {ledger}) GROUP BY pickup_date""",
         )
         return each_batch(timed, checkpoint, self._store)
 
+    def finish_delivery(self) -> None:
+        """Publish the days that the latest delivery closes. Call it when the job has read all of it and is idle."""
+        ledger = self.catalog.read(self.ledger_table)
+        latest = ledger.where(all_present("open_from")).orderBy(F.desc(BATCH)).limit(1)
+        self.catalog.append(self.ledger_table, latest.withColumn("open_from", F.col("open_after")))
+
     def status(self) -> DataFrame:
-        """Per pick-up day so far, its on-time and late trips and whether it has closed."""
+        """Per pick-up day so far, its on-time and late trips, and whether it is closed to any further delivery."""
         ledger = self.catalog.read(self.ledger_table)
-        on_time = ledger.groupBy("pickup_date").agg(F.max_by("on_time_trips", BATCH).alias("on_time_trips"))
-        late = (
-            self.catalog.read(self.late_table)
-            .groupBy(F.to_date(PICKUP).alias("pickup_date"))
-            .agg(F.count("*").alias("late_trips"))
-        )
-        is_closed = F.col("pickup_date") < ledger.agg(F.max("first_open_date")).scalar()
+        counts = ledger.where(all_present("pickup_date"))
+        on_time = counts.groupBy("pickup_date").agg(F.sum("on_time_trips").alias("on_time_trips"))
+        late = _per_day(self.catalog.read(self.late_table), "late_trips")
+        is_closed = F.col("pickup_date") < ledger.agg(F.max("open_after")).scalar()
         return on_time.join(late, "pickup_date", "full").fillna(0).withColumn("is_closed", is_closed)
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
-        catalog = self.catalog
-        before = catalog.read(self.ledger_table).where(F.col(BATCH) == batch_id - 1)
-        entry = before.first()
-        deliveries, first_open = self._advance(batch, entry.first_open_date if entry else date.min)
-
-        judged, is_late = batch.join(deliveries, "source_file"), F.to_date(PICKUP) < F.col("open_from")
-        catalog.overwrite_partitions(self.late_table, in_batch(judged.where(is_late).drop("open_from"), batch_id))
-
-        days = (
-            before.where("pickup_date >= first_open_date")
-            .select("pickup_date", "on_time_trips")
-            .union(judged.where(~is_late).select(F.to_date(PICKUP), F.lit(1)))
-            .groupBy("pickup_date")
-            .agg(F.sum("on_time_trips").alias("on_time_trips"), date_literal(first_open).alias("first_open_date"))
-        )
-        catalog.overwrite_partitions(self.ledger_table, in_batch(days, batch_id))
-
-    def _advance(self, batch: DataFrame, first_open: date) -> tuple[DataFrame, date]:
-        """The first day that each delivery of a batch finds open, and the first that is open after them all."""
-        closes_before = F.greatest(F.to_date(F.max(PICKUP) - interval(self.allowance)), date_literal(first_open))
-        found = []
+        catalog, deliveries = self.catalog, []
+        entries = catalog.read(self.ledger_table).where((F.col(BATCH) == batch_id - 1) & all_present("open_from"))
+        progress = _Progress(*max(entries.select(*_Progress._fields).collect(), default=()))
+        closes_before = F.greatest(F.to_date(F.max(PICKUP) - interval(self.allowance)), date_literal(date.min))
         for name, closed in sorted(batch.groupBy("source_file").agg(closes_before).collect()):
-            found.append((name, first_open))
-            first_open = max(first_open, closed)
-        return literal_rows(batch.sparkSession, found, "source_file string, open_from date"), first_open
+            open_from = progress.open_from if name == progress.source_file else progress.open_after
+            progress = _Progress(open_from, max(progress.open_after, closed), name)
+            deliveries.append(progress)
+
+        open_from = F.lit(None).cast("date")
+        if deliveries:
+            days = [each for delivery in deliveries for each in (delivery.source_file, delivery.open_from.isoformat())]
+            open_from = F.create_map(*map(F.lit, days))[F.col("source_file")].cast("date")
+        is_late = F.to_date(PICKUP) < open_from
+        catalog.overwrite_partitions(self.late_table, in_batch(batch.where(is_late), batch_id))
+        on_time = _per_day(batch.where(~is_late), "on_time_trips")
+        entries = union_all([on_time, literal_rows(batch.sparkSession, [progress], _PROGRESS_SCHEMA)])
+        catalog.overwrite_partitions(self.ledger_table, in_batch(entries.coalesce(1), batch_id))
+
+
+def _per_day(trips: DataFrame, name: str) -> DataFrame:
+    return trips.groupBy(F.to_date(PICKUP).alias("pickup_date")).agg(F.count("*").alias(name))

@@ -23,7 +23,7 @@ def append_trips(trips: DataFrame, catalog: Catalog, table: str, checkpoint: str
     return writer.option("path", catalog.describe(table)["location"])
 
 
-def ingest_new_files(
+def ingest_record_files(
     catalog: Catalog,
     inbox: str,
     table: str,
@@ -31,8 +31,14 @@ def ingest_new_files(
     service: Service,
     batch_files: int = DEFAULT_BATCH_FILES,
 ) -> dict[int, int]:
-    """Append the record files that came into a folder since the last run; return the rows of each batch."""
-    trips = read_arrivals(catalog.spark, inbox, service.record_schema, batch_files)
+    """Append the record files that came into a folder since the last run; return the rows of each batch.
+
+    The files must have the declared types. One without ``source_file`` or ``row_id`` gets its name and its row
+    numbers. For files as the services publish them, whose types drift, see ``streaming.published``.
+    """
+    records = read_arrivals(catalog.spark, inbox, service.record_schema, batch_files)
+    origin = {"row_id": "_metadata.row_index", "source_file": "_metadata.file_name"}
+    trips = records.withColumns({name: F.coalesce(name, fallback) for name, fallback in origin.items()})
     rows_by_batch = drain(append_trips(trips, catalog, table, checkpoint))
     catalog.refresh(table)
     return rows_by_batch
@@ -71,7 +77,7 @@ def append_distinct_trips(
 ) -> DataStreamWriter:
     """Append each combination of the trip columns once, however much later it is delivered again.
 
-    The table itself is the memory: a batch is compared with the stored months in which its trips lie.
+    The table itself is the memory: a batch is compared with the stored days on which its trips lie.
     """
     key = list(service.types)
     records = with_month(without_nan(trips.select(key)), service.pickup)

@@ -1,22 +1,30 @@
 """Linking refunds to the charges of the same ride, whichever arrives first and however far apart."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tripmill.functions.columns import all_present
 from tripmill.functions.money import cents, to_amount
 from tripmill.schema import PICKUP, TRIP_KEY
+from tripmill.scratch import materialize
+from tripmill.session import shuffle_tasks
 from tripmill.sinks.catalog import Catalog
-from tripmill.sinks.monthly import MONTH, months_touched_by, with_month
+from tripmill.sinks.monthly import DAY_KEY, MONTH, on_days_of, with_month
+from tripmill.sources.literals import literal_rows
 from tripmill.streaming.batches import BATCH, each_batch, in_batch
 
+# A ride with more charges than this has its pairs made by several tasks.
+CHARGES_PER_PART = 1_000
+
+_PAIR_SCHEMA = "charge_row_id bigint, refund_row_id bigint, net_amount double"
+
 
 def link_refunds(trips: DataFrame, catalog: Catalog, table: str, checkpoint: str) -> DataStreamWriter:
     """Append one row for every charge and refund of the same ride, in the batch that brings the later one.
 
-    Rides and amounts seen so far are logged in ``<table>_payments``, of which a batch reads only the months
-    in which its own rides lie.
+    Rides and amounts seen so far are logged in ``<table>_payments``, of which a batch reads only the days
+    on which its own rides lie.
     """
     log_table = f"{table}_payments"
     amounts = trips.where(all_present(*TRIP_KEY)).select(*TRIP_KEY, "row_id", cents("total_amount").alias("cents"))
@@ -24,22 +32,31 @@ def link_refunds(trips: DataFrame, catalog: Catalog, table: str, checkpoint: str
     payments = with_month(amounts.withColumn("side", side).where(all_present("side")), PICKUP)
     # With the few refunds in partitions of their own, Spark knows their size and needn't shuffle the charges.
     catalog.ensure(log_table, in_batch(payments), partition_by=["side", MONTH, BATCH])
-    catalog.ensure(table, in_batch(_links(payments, payments)), partition_by=[BATCH])
+    catalog.ensure(table, in_batch(literal_rows(catalog.spark, [], _PAIR_SCHEMA)), partition_by=[BATCH])
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        catalog.overwrite_partitions(log_table, in_batch(batch, batch_id))
-        log = months_touched_by(batch, catalog.read(log_table))
-        new, earlier = log.where(F.col(BATCH) == batch_id), log.where(F.col(BATCH) < batch_id)
-        links = _links(charges_in=log, refunds_in=new).union(_links(charges_in=new, refunds_in=earlier))
-        catalog.overwrite_partitions(table, in_batch(links, batch_id))
+        catalog.overwrite_partitions(log_table, in_batch(batch.sortWithinPartitions("side", MONTH, DAY_KEY), batch_id))
+        log = catalog.read(log_table).where(on_days_of(batch))
+        refunded = log.where(F.col("side") == "refund").select(*TRIP_KEY).distinct()
+        involved = materialize(log.join(refunded, list(TRIP_KEY), "left_semi"))
+        catalog.overwrite_partitions(table, in_batch(_new_pairs(involved, batch_id), batch_id))
 
     return each_batch(payments, checkpoint, store)
 
 
-def _links(charges_in: DataFrame, refunds_in: DataFrame) -> DataFrame:
-    def only(side: str, payments: DataFrame) -> DataFrame:
-        chosen = payments.where(F.col("side") == side)
-        return chosen.select(*TRIP_KEY, F.col("row_id").alias(f"{side}_row_id"), F.col("cents").alias(side))
+def _new_pairs(payments: DataFrame, batch_id: int) -> DataFrame:
+    """The pairs of which a side came in this batch. A ride's charges are salted, and its refunds go to each part."""
+    ride, is_charge, is_new = list(TRIP_KEY), F.col("side") == "charge", F.col(BATCH) == batch_id
+    sizes = payments.where(is_charge).groupBy(ride).agg(F.ceil(F.count("*") / CHARGES_PER_PART).alias("parts"))
+    own_part, every_part = F.array(F.pmod(F.xxhash64("row_id"), "parts")), F.sequence(F.lit(0), F.col("parts") - 1)
+    parts = F.explode(F.when(is_charge, own_part).otherwise(every_part))
+    dealt = materialize(payments.join(sizes, ride).withColumn("part", parts))
+
+    def only(side: str, chosen: Column) -> DataFrame:
+        own = dealt.where((F.col("side") == side) & chosen)
+        named = own.select(*ride, "part", F.col("row_id").alias(f"{side}_row_id"), F.col("cents").alias(side))
+        return named.repartition(shuffle_tasks(payments.sparkSession), *ride, "part")
 
-    pairs = only("charge", charges_in).join(only("refund", refunds_in), list(TRIP_KEY))
+    with_new_refunds = only("charge", F.lit(True)).join(only("refund", is_new), [*ride, "part"])
+    pairs = with_new_refunds.union(only("charge", is_new).join(only("refund", ~is_new), [*ride, "part"]))
     return pairs.select("charge_row_id", "refund_row_id", to_amount(F.expr("charge + refund")).alias("net_amount"))

@@ -1,10 +1,11 @@
 """Spells of continuous demand per zone.
 
 Spark's session windows would send all pick-ups of a zone to one task and, without a watermark, rewrite all
-sessions in every batch. Here pick-ups are first condensed in parallel to one span per zone and time slot,
-and only spans are merged.
+sessions in every batch. Here pick-ups are condensed in parallel to one span per zone and time slot, spans are merged
+within each zone and day, and only the pieces that come near midnight are stitched across days.
 """
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -12,61 +13,105 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tripmill.functions.columns import all_present
-from tripmill.functions.times import micros, micros_between, time_slot
-from tripmill.operators.combine import labelled_union
+from tripmill.functions.times import DAY, interval, micros, micros_between, month_key, time_slot
 from tripmill.schema import PICKUP
+from tripmill.scratch import materialize
 from tripmill.sinks.catalog import Catalog
-from tripmill.sinks.monthly import MONTH, balanced, with_month
-from tripmill.sinks.partitions import partition_values, swap_partitions
-from tripmill.streaming.batches import each_batch
+from tripmill.sinks.monthly import DAY_KEY, MONTH, any_of, balanced, day_ranges, with_month
+from tripmill.sinks.partitions import partition_values
+from tripmill.streaming.batches import BATCH, each_batch, in_batch
+
+_SPELL = ["pulocationid", "first_pickup", "last_pickup", "trip_count"]
+_LAST_DAY = "last_day_key"
+_LAST_MONTH = "last_month_key"
 
 
 def keep_busy_spells(
-    trips: DataFrame, max_gap: timedelta, catalog: Catalog, table: str, checkpoint: str
+    trips: DataFrame, max_gap: timedelta, catalog: Catalog, view: str, checkpoint: str
 ) -> DataStreamWriter:
-    """Keep a table of each zone's spells, in which no pick-up follows the last by more than ``max_gap``.
+    """Keep a view of each zone's spells, in which no pick-up follows the last by more than ``max_gap``.
 
-    A late trip may join two stored spells. Only the months in which a changed spell began are rewritten.
+    A late trip may join two stored spells. A batch reads only the spells on and next to its own days, and logs in
+    ``<view>_changes`` those that it absorbs (``change`` -1) and those that it makes (+1). Nothing is rewritten.
     """
+    log_table, columns = f"{view}_changes", ", ".join([*_SPELL, MONTH])
     pickups = trips.where(all_present(PICKUP, "pulocationid")).select("pulocationid", PICKUP)
-    catalog.ensure(table, _spans(pickups, max_gap), partition_by=[MONTH])
+
+    def logged(changes: DataFrame) -> DataFrame:
+        ends = {_LAST_DAY: F.to_date("last_pickup"), _LAST_MONTH: month_key("last_pickup")}
+        return with_month(changes, "first_pickup").withColumns(ends)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        spans = labelled_union("origin", {"stored": catalog.read(table), "new": _spans(batch, max_gap)})
-        spells = _merge(spans, max_gap).persist()
-        try:
-            changed = spells.where("is_changed").select(F.explode("span_months").alias(MONTH))
-            months = partition_values(changed, MONTH)
-            rows = spells.drop("is_changed", "span_months").where(F.col(MONTH).isin(months))
-            swap_partitions(catalog, table, balanced(rows), replacing=months, version=f"batch-{batch_id}")
-        finally:
-            spells.unpersist()
+        earlier = catalog.read(log_table).where(F.col(BATCH) < batch_id)
+        stored = materialize(_net(_near(earlier, batch, max_gap)).select(_SPELL))
+        merged = _merge(stored.union(_spans(batch, max_gap)), max_gap)
+        changes = _net(_as_change(merged, 1).union(_as_change(stored, -1)))
+        catalog.overwrite_partitions(log_table, in_batch(balanced(logged(changes)), batch_id))
 
+    like = in_batch(logged(_as_change(_spans(pickups, max_gap), 1)))
+    catalog.ensure(log_table, like, partition_by=[MONTH, _LAST_MONTH, BATCH])
+    catalog.create_view(
+        view, f"SELECT {columns} FROM {catalog.name(log_table)} GROUP BY {columns} HAVING sum(change) > 0"
+    )
     return each_batch(pickups, checkpoint, store)
 
 
+def _as_change(spells: DataFrame, change: int) -> DataFrame:
+    return spells.withColumn("change", F.lit(change).cast("bigint"))
+
+
+def _net(changes: DataFrame) -> DataFrame:
+    return changes.groupBy(_SPELL).agg(F.sum("change").alias("change")).where(F.col("change") != 0)
+
+
+def _near(log: DataFrame, pickups: DataFrame, max_gap: timedelta) -> DataFrame:
+    """The entries of all spells that one of the pick-ups could touch, judged by whole days."""
+    reach = math.ceil(max_gap / DAY)
+    days = partition_values(pickups, F.unix_date(F.to_date(PICKUP)))
+    ranges = day_ranges([day + shift for day in days for shift in range(-reach, reach + 1)])
+    months = [(F.col(MONTH) <= month_key(last)) & (F.col(_LAST_MONTH) >= month_key(first)) for first, last in ranges]
+    times = [(F.col(DAY_KEY) <= last) & (F.col(_LAST_DAY) >= first) for first, last in ranges]
+    return log.where(any_of(months) & any_of(times))
+
+
 def _spans(pickups: DataFrame, max_gap: timedelta) -> DataFrame:
     """One span per zone and slot. Slots are as wide as the gap, so a slot's pick-ups share a spell."""
     spans = pickups.groupBy("pulocationid", time_slot(PICKUP, max_gap).alias("slot")).agg(
         F.min(PICKUP).alias("first_pickup"), F.max(PICKUP).alias("last_pickup"), F.count("*").alias("trip_count")
     )
-    return with_month(spans.drop("slot"), "first_pickup")
+    return spans.select(_SPELL)
 
 
 def _merge(spans: DataFrame, max_gap: timedelta) -> DataFrame:
-    """Join the spans of a zone that overlap or nearly touch, noting what each spell was made of."""
-    timeline = Window.partitionBy("pulocationid").orderBy("first_pickup", "origin")
+    """The spells that spans form. A span is first cut at each midnight, and its trips stay with its first piece."""
+    day_start = F.col("day").cast("timestamp_ntz")
+    days = F.sequence(F.unix_date(F.to_date("first_pickup")), F.unix_date(F.to_date("last_pickup")))
+    cut = spans.withColumn("day", F.explode(days)).withColumn("day", F.date_from_unix_date("day"))
+    cut = cut.withColumns(
+        {
+            "first_pickup": F.greatest("first_pickup", day_start),
+            "last_pickup": F.least("last_pickup", day_start + interval(DAY)),
+            "trip_count": F.when(F.col("first_pickup") >= day_start, F.col("trip_count")).otherwise(0),
+        }
+    )
+    pieces = _join_touching(cut, ["pulocationid", "day"], max_gap)
+    margin = F.least(micros_between(day_start, "first_pickup"), micros(DAY) - micros_between(day_start, "last_pickup"))
+    # A piece far from both midnights is a group of its own, so a zone's group has two pieces per day at most.
+    grouped = pieces.withColumn("inner_piece", F.when(margin > micros(max_gap), F.col("first_pickup")))
+    return _join_touching(grouped, ["pulocationid", "inner_piece"], max_gap).select(_SPELL)
+
+
+def _join_touching(spans: DataFrame, keys: list[str], max_gap: timedelta) -> DataFrame:
+    """Join the spans of a group that overlap or nearly touch."""
+    timeline = Window.partitionBy(keys).orderBy("first_pickup")
     busy_until = F.max("last_pickup").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
-    spells = (
+    return (
         spans.withColumn("after_lull", micros_between(busy_until, "first_pickup") > micros(max_gap))
         .withColumn("spell", F.count_if("after_lull").over(timeline))
-        .groupBy("pulocationid", "spell")
+        .groupBy(*keys, "spell")
         .agg(
             F.min("first_pickup").alias("first_pickup"),
             F.max("last_pickup").alias("last_pickup"),
             F.sum("trip_count").alias("trip_count"),
-            F.bool_or(F.col("origin") == "new").alias("is_changed"),
-            F.collect_set(MONTH).alias("span_months"),
         )
     )
-    return with_month(spells.drop("spell"), "first_pickup")

@@ -1,7 +1,7 @@
 """Running totals that late trips keep updating.
 
-Their state has one entry per zone and day or window, so it grows with the calendar but not with the number
-of trips. Each batch emits the full totals of the groups it changed, which makes storing them safe to repeat.
+Nothing is kept in the state store. Each batch is aggregated by itself and logged under its id, so a replayed batch
+overwrites its own share, and a total is the sum of the logged shares.
 """
 
 from datetime import timedelta
@@ -14,48 +14,66 @@ from tripmill.functions.columns import all_present
 from tripmill.functions.times import micros
 from tripmill.reports.revenue import by_zone_name, takings
 from tripmill.schema import PICKUP
+from tripmill.scratch import materialize
 from tripmill.sinks.catalog import Catalog
-from tripmill.sinks.monthly import MONTH, replace_by_key, with_month
-from tripmill.streaming.batches import each_batch
+from tripmill.sinks.monthly import MONTH, balanced, on_days_of, replace_by_key, with_month
+from tripmill.streaming.batches import BATCH, each_batch, in_batch
+
+_DAY = "pickup_date"
 
 
 def keep_zone_revenue(
     trips: DataFrame, zones: DataFrame, catalog: Catalog, table: str, checkpoint: str
 ) -> DataStreamWriter:
-    """Keep a table of trips and revenue per pick-up day and named zone current."""
-    totals = takings(trips.where(all_present(PICKUP)), F.to_date(PICKUP).alias("pickup_date"), "pulocationid")
+    """Keep a table of trips and revenue per pick-up day and named zone current.
+
+    The shares are logged in ``<table>_shares``, of which a batch reads only the days that it has trips on.
+    """
+    log_table, key = f"{table}_shares", [_DAY, "pulocationid"]
+    timed = trips.where(all_present(PICKUP)).select(F.to_date(PICKUP).alias(_DAY), "pulocationid", "total_amount")
 
-    def named(rows: DataFrame) -> DataFrame:
-        return with_month(by_zone_name(rows, zones, ["pickup_date"]), "pickup_date")
+    def shares_of(rows: DataFrame) -> DataFrame:
+        return with_month(takings(rows, *key), _DAY)
 
-    def store(changed: DataFrame, _: int) -> None:
-        replace_by_key(catalog, table, named(changed), ["pickup_date", "pulocationid"])
+    def totals_of(shares: DataFrame) -> DataFrame:
+        return with_month(by_zone_name(shares, zones, [_DAY]), _DAY)
 
-    catalog.ensure(table, named(totals), partition_by=[MONTH])
-    return each_batch(totals, checkpoint, store, "update")
+    def store(batch: DataFrame, batch_id: int) -> None:
+        catalog.overwrite_partitions(log_table, in_batch(balanced(shares_of(batch)), batch_id))
+        totals = materialize(totals_of(catalog.read(log_table).where(on_days_of(with_month(batch, _DAY)))))
+        replace_by_key(catalog, table, totals, key)
+
+    catalog.ensure(log_table, in_batch(shares_of(timed)), partition_by=[MONTH, BATCH])
+    catalog.ensure(table, totals_of(shares_of(timed)), partition_by=[MONTH])
+    return each_batch(timed, checkpoint, store)
 
 
 def keep_sliding_demand(
-    trips: DataFrame, length: timedelta, step: timedelta, catalog: Catalog, table: str, checkpoint: str
+    trips: DataFrame, length: timedelta, step: timedelta, catalog: Catalog, view: str, checkpoint: str
 ) -> DataStreamWriter:
-    """Keep a table of each zone's pick-ups and passengers in windows of ``length`` that start every ``step``."""
+    """Keep a view of each zone's pick-ups and passengers in windows of ``length`` that start every ``step``.
+
+    A batch reads nothing that is stored; it adds its shares to ``<view>_shares``. Passengers are summed exactly,
+    and a total beyond 64 bits is null in the view.
+    """
+    log_table = f"{view}_shares"
+    pickups = trips.where(all_present(PICKUP, "pulocationid")).select(PICKUP, "pulocationid", "passenger_count")
     window = F.window(PICKUP, f"{micros(length)} microseconds", f"{micros(step)} microseconds")
-    counts = (
-        trips.where(all_present(PICKUP, "pulocationid"))
-        .groupBy("pulocationid", window)
-        .agg(F.count("*").alias("trip_count"), F.try_sum(F.zeroifnull("passenger_count")).alias("passengers"))
-        .select(
-            "pulocationid",
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
-            "trip_count",
-            "passengers",
-        )
-    )
-    demand = with_month(counts, "window_start")
+    passengers = F.sum(F.zeroifnull("passenger_count").cast("decimal(28,0)")).alias("passengers")
+
+    def shares_of(rows: DataFrame) -> DataFrame:
+        counts = rows.groupBy("pulocationid", window).agg(F.count("*").alias("trip_count"), passengers)
+        bounds = {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
+        return with_month(counts.withColumns(bounds).drop("window"), "window_start")
 
-    def store(changed: DataFrame, _: int) -> None:
-        replace_by_key(catalog, table, changed, ["pulocationid", "window_start"])
+    def store(batch: DataFrame, batch_id: int) -> None:
+        catalog.overwrite_partitions(log_table, in_batch(balanced(shares_of(batch)), batch_id))
 
-    catalog.ensure(table, demand, partition_by=[MONTH])
-    return each_batch(demand, checkpoint, store, "update")
+    catalog.ensure(log_table, in_batch(shares_of(pickups)), partition_by=[MONTH, BATCH])
+    catalog.create_view(
+        view,
+        f"""SELECT pulocationid, window_start, window_end, sum(trip_count) AS trip_count,
+                   try_cast(sum(passengers) AS bigint) AS passengers, {MONTH}
+            FROM {catalog.name(log_table)} GROUP BY pulocationid, window_start, window_end, {MONTH}""",
+    )
+    return each_batch(pickups, checkpoint, store)
