@@ -10,7 +10,6 @@ from tests.comparison import assert_same_rows, rows_of
 from tests.llm.corpus import CLASHING_NAMES
 from tripmill.llm import queries, url_filter
 from tripmill.llm.url_filter import filter_urls, pattern_rules, site_rules
-from tripmill.scratch import materialize
 from tripmill.sources.literals import literal_rows
 
 
@@ -73,7 +72,7 @@ def test_random_patterns_agree_with_trying_them_all(spark, as_if_large):
 def test_a_rule_is_filed_under_its_rarest_whole_token(spark):
     rules = patterns(spark, [("||common.rare.org/unseen", "block"), ("track*", "block")])
     tokens = literal_rows(spark, [(token,) for token in [*["", "common", "org"] * 3, "rare"]], "token string")
-    index = url_filter._index(rules, tokens, materialize)
+    index = url_filter._index(rules, tokens)
     assert dict(rows_of(index.select("rule", "token"))) == {"||common.rare.org/unseen": "rare", "track*": ""}
 
 

@@ -101,7 +101,10 @@ def _estimated(placed: DataFrame, dimensions: int, support: float) -> DataFrame:
     # With a leading 1, the products of coordinates hold the count, the sums and the second moments.
     factors = ["1D", *(f"vector[{axis}]" for axis in range(dimensions))]
     products = ", ".join(f"sum({one} * {other})" for one, other in combinations_with_replacement(factors, 2))
-    shells = placed.groupBy("cohort", "attempt", "log_det", "shell").agg(F.expr(f"array({products})").alias("moments"))
+    # Grouping by the cohort itself would keep Spark from splitting a large one in the join before.
+    estimate = F.struct("cohort", "attempt", "log_det").alias("estimate")
+    summed = placed.groupBy(estimate, "shell").agg(F.expr(f"array({products})").alias("moments"))
+    shells = summed.select("estimate.*", "shell", "moments")
     # The inner part of a normal distribution has a smaller covariance than the whole, by this factor.
     widening = support / chi_square_share(chi_square_quantile(support, dimensions), dimensions + 2)
     return shells.groupBy("cohort", "attempt").applyInArrow(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tripmill.functions.columns import column
 from tripmill.llm.documents import lookup_side
-from tripmill.scratch import Step, intermediates, materialize
+from tripmill.scratch import intermediates, materialize
 
 # Every URL has this token, and a rule that is sure of no other is filed under it.
 _ANY = ""
@@ -63,7 +63,7 @@ def filter_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> D
 
     with intermediates(pages.sparkSession) as step:
         occurrences = step(pages.select(address).distinct()).select("address", F.explode(tokens).alias("token"))
-        index = lookup_side(step(_index(step(rules.distinct()), occurrences, step)))
+        index = lookup_side(step(_index(rules, occurrences)))
         candidates = step(occurrences.join(index, "token").sortWithinPartitions("regex"))
         # Unlike ``rlike``, this function compiles an expression only when it differs from that of the row before.
         fitting = candidates.where(F.regexp_instr("address", F.col("regex")) > 0)
@@ -76,11 +76,10 @@ def filter_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> D
     return decided.select("row.*", "best.rule", "best.rule_kind", verdict)
 
 
-def _index(rules: DataFrame, occurrences: DataFrame, step: Step) -> DataFrame:
+def _index(rules: DataFrame, occurrences: DataFrame) -> DataFrame:
     """Each rule under its ``token`` that the fewest URLs have; of equally rare ones, the longest."""
     offers = rules.withColumn("token", F.explode(F.array_append("tokens", _ANY)))
-    wanted = lookup_side(step(offers.select("token").distinct()))
-    frequencies = step(occurrences.join(wanted, "token", "left_semi").groupBy("token").count())
+    frequencies = occurrences.groupBy("token").count()
     rarity = F.struct(F.coalesce("count", F.lit(0)), -F.length("token"), "token")
     each_rule = offers.join(frequencies, "token", "left").groupBy("rule", "rule_kind", "action", "regex")
     return each_rule.agg(F.min_by("token", rarity).alias("token"))
