@@ -8,7 +8,8 @@ from hypothesis import strategies as st
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, awkward, by_id, documents, prose
 from tripmill.llm.arrays import scramble
-from tripmill.llm.decontamination import drop_contaminated, find_leaks, greedy_tiles
+from tripmill.llm.decontamination import drop_contaminated, find_leaks
+from tripmill.llm.tiling import greedy_tiles, tiles_at_seeds
 from tripmill.sources.literals import literal_rows
 
 tokens = st.lists(st.integers(1, 3), max_size=25)
@@ -29,8 +30,11 @@ def tiles_by_definition(item, document, min_match):
 @settings(deadline=None, max_examples=300)
 @given(tokens, tokens, st.integers(1, 4))
 def test_tiles_are_those_of_trying_every_run_longest_first(item, document, min_match):
-    hashed = (scramble(np.array(sequence, np.uint64)) for sequence in (item, document))
-    assert greedy_tiles(*hashed, min_match) == tiles_by_definition(item, document, min_match)
+    hashed = [scramble(np.array(sequence, np.uint64)) for sequence in (item, document)]
+    runs = [item[start : start + min_match] for start in range(len(item) - min_match + 1)]
+    seeds = np.flatnonzero([document[start : start + min_match] in runs for start in range(len(document))])
+    expected = tiles_by_definition(item, document, min_match)
+    assert greedy_tiles(*hashed, min_match) == tiles_at_seeds(*hashed, seeds, min_match) == expected
 
 
 def benchmark(spark, items):

@@ -48,7 +48,8 @@ def test_copies_of_copies_long_texts_and_odd_rows(spark, as_if_large):
         family.append(edited(random.Random(generation).choice(family), 4, generation))
     long_text = prose(20_000, "long")
     quoting = [f"{prose(30, seed)} {prose(70, 'quoted')} {prose(seed, -seed)}" for seed in range(1, 30)]
-    assert_exact(spark, [*family, *quoting, long_text, edited(long_text, 100, 0), "x " * 70, "x " * 900, *ODD_TEXTS], 50)
+    monotonous = ["x " * 70, "x " * 900]
+    assert_exact(spark, [*family, *quoting, long_text, edited(long_text, 100, 0), *monotonous, *ODD_TEXTS], 50)
 
 
 @pytest.mark.parametrize(("min_words", "anchor_words"), [(9, 1), (9, 4), (1, 1)])

@@ -3,7 +3,6 @@
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,13 +19,12 @@ from tripmill.llm.arrays import (
     Words,
     character_classes,
     distinct,
-    offsets_of,
     opens_run,
     ranges,
     terminated_utf8,
-    true_runs,
 )
 from tripmill.llm.documents import identified_texts, unique_documents, whole_text, without_documents
+from tripmill.llm.tiling import tiles_at_seeds
 from tripmill.llm.workers import map_texts
 from tripmill.operators.combine import union_all
 from tripmill.operators.ordered import running_sum, with_running
@@ -36,14 +34,6 @@ _TILE = pa.struct({"item_start": pa.int32(), "doc_start": pa.int32(), "length":
 _MATCHES = pa.schema({"doc_id": pa.int64(), "item": pa.int64(), "coverage": pa.float64(), "tiles": pa.list_(_TILE)})
 
 
-class Tile(NamedTuple):
-    """A run of tokens that an item and a document share."""
-
-    item_start: int
-    doc_start: int
-    length: int
-
-
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -90,66 +80,6 @@ def drop_contaminated(
     return without_documents(docs, find_leaks(docs, benchmark, min_match, min_coverage))
 
 
-def greedy_tiles(item: np.ndarray, document: np.ndarray, min_match: int) -> list[Tile]:
-    """Tile two sequences of token hashes: lay all of the longest unmarked matches, and again until none is left."""
-    pattern, text = _Unmarked(item), _Unmarked(document)
-    tiles, length = [], len(item)
-    while (length := _longest_match(pattern, text, min_match, length)) >= min_match:
-        (item_starts, item_hashes), (doc_starts, doc_hashes) = pattern.windows(length), text.windows(length)
-        found = np.isin(item_hashes, doc_hashes)
-        for item_start, value in zip(item_starts[found], item_hashes[found]):
-            if not pattern.is_free(item_start, length):
-                continue
-            doc_start = next((start for start in doc_starts[doc_hashes == value] if text.is_free(start, length)), None)
-            if doc_start is not None:
-                pattern.mark(item_start, length)
-                text.mark(doc_start, length)
-                tiles.append(Tile(int(item_start), int(doc_start), length))
-        length -= 1
-    return tiles
-
-
-class _Unmarked:
-    """The tokens of a sequence that no tile covers yet."""
-
-    def __init__(self, tokens: np.ndarray) -> None:
-        self._rolling = RollingHash(tokens)
-        self._free = np.ones(len(tokens), bool)
-
-    def longest_run(self) -> int:
-        starts, ends = true_runs(self._free)
-        return int((ends - starts).max(initial=0))
-
-    def windows(self, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """The starts and Karp-Rabin hashes of all unmarked runs of that length."""
-        free_before = offsets_of(self._free)
-        starts = np.flatnonzero(free_before[length:] - free_before[:-length] == length)
-        return starts, self._rolling.of(starts, length)
-
-    def is_free(self, start: int, length: int) -> bool:
-        """Whether a run is unmarked. No tile so far is shorter than it, so one that overlaps it covers an end."""
-        return self._free[start] and self._free[start + length - 1]
-
-    def mark(self, start: int, length: int) -> None:
-        self._free[start : start + length] = False
-
-
-def _longest_match(pattern: _Unmarked, text: _Unmarked, shortest: int, longest: int) -> int:
-    """The longest unmarked common run within the bounds, or less than ``shortest`` if there is none.
-
-    The upper bound is tried first, because verbatim copies are the usual case.
-    """
-    known, longest = shortest - 1, min(longest, pattern.longest_run(), text.longest_run())
-    length = longest
-    while known < longest:
-        if np.isin(pattern.windows(length)[1], text.windows(length)[1]).any():
-            known = length
-        else:
-            longest = length - 1
-        length = (known + longest + 1) // 2
-    return known
-
-
 def _tokens(texts: pa.Array) -> Words:
     data, offsets = terminated_utf8(pc.utf8_lower(texts))
     return Words.of_bytes(data, offsets, character_classes(data) >= DIGIT)
@@ -176,32 +106,44 @@ class _SeedIndex:
         order = np.argsort(seeds)
         return cls(min_match, block["item"].to_numpy(), tokens, seeds[order], starts[order], seen)
 
-    def shared_seeds(self, documents: Words) -> Iterator[tuple[int, np.ndarray]]:
-        """Each document that has seeds of this block, with those seeds."""
+    def shared_seeds(self, documents: Words) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Each document that has seeds of this block, with those seeds in ascending order and their starts in it."""
         rows, starts = documents.windows(self.min_match)
         seeds = documents.rolling.of(starts, self.min_match)
         hits = np.flatnonzero(self.low_bits_seen[seeds.view(np.int64) & (len(self.low_bits_seen) - 1)])
         hits = hits[self.seeds.take(np.searchsorted(self.seeds, seeds[hits]), mode="clip") == seeds[hits]]
         firsts = np.flatnonzero(opens_run(rows[hits]))
-        return zip(rows[hits[firsts]], np.split(seeds[hits], firsts[1:]))
-
-    def candidates(self, seeds: np.ndarray, min_coverage: float) -> np.ndarray:
-        """The items of which these seeds cover enough. Tiles consist of seeds, so they cannot cover more."""
-        seeds = distinct(seeds)
-        first, last = np.searchsorted(self.seeds, seeds), np.searchsorted(self.seeds, seeds, "right")
-        starts = np.sort(self.starts[ranges(first, last - first)])
+        for row, own in zip(rows[hits[firsts]], np.split(hits, firsts[1:])):
+            in_order = own[np.argsort(seeds[own])]
+            yield row, seeds[in_order], starts[in_order] - documents.offsets[row]
+
+    def candidates(self, seeds: np.ndarray, min_coverage: float) -> Iterator[tuple[int, np.ndarray]]:
+        """The items of which these seeds cover enough, each with its own among them. Tiles cannot cover more."""
+        entries = _places_of(seeds, self.seeds)
+        entries = entries[np.argsort(self.starts[entries])]
+        starts = self.starts[entries]
         items = np.searchsorted(self.tokens.offsets, starts, "right") - 1
-        opens = np.flatnonzero(opens_run(items))
-        covered = np.add.reduceat(np.minimum(np.diff(starts, prepend=-self.min_match), self.min_match), opens)
-        return items[opens][covered / self.tokens.counts[items[opens]] >= min_coverage]
+        firsts = np.flatnonzero(opens_run(items))
+        covered = np.add.reduceat(np.minimum(np.diff(starts, prepend=-self.min_match), self.min_match), firsts)
+        enough = covered / self.tokens.counts[items[firsts]] >= min_coverage
+        for first, end in zip(firsts[enough], np.append(firsts[1:], len(items))[enough]):
+            yield items[first], self.seeds[entries[first:end]]
+
+
+def _places_of(wanted: np.ndarray, ascending: np.ndarray) -> np.ndarray:
+    """All places at which an ascending array has one of the wanted values."""
+    wanted = distinct(wanted)
+    first, end = np.searchsorted(ascending, wanted), np.searchsorted(ascending, wanted, "right")
+    return ranges(first, end - first)
 
 
 def _match_chunk(chunk: pa.RecordBatch, index: Broadcast, min_coverage: float) -> pa.RecordBatch:
     block: _SeedIndex = index.value
     documents, ids, matches = _tokens(chunk["text"]), chunk["doc_id"].to_numpy(), []
-    for row, seeds in block.shared_seeds(documents):
-        for item in block.candidates(seeds, min_coverage):
-            tiles = greedy_tiles(block.tokens.in_text(item), documents.in_text(row), block.min_match)
+    for row, seeds, starts in block.shared_seeds(documents):
+        for item, item_seeds in block.candidates(seeds, min_coverage):
+            seed_starts = starts[_places_of(item_seeds, seeds)]
+            tiles = tiles_at_seeds(block.tokens.in_text(item), documents.in_text(row), seed_starts, block.min_match)
             coverage = sum(tile.length for tile in tiles) / block.tokens.counts[item]
             if coverage >= min_coverage:
                 matches.append({"doc_id": ids[row], "item": block.items[item], "coverage": coverage, "tiles": tiles})
