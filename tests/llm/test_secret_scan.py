@@ -42,7 +42,8 @@ def test_base_spans_agree_with_python_on_odd_rows(spark, tmp_path, as_if_large):
     texts += [*ODD_TEXTS, f"{prose(20_000, 1)} secret={made_up(6)}", f"token={made_up(7)} " * 3000, "a" * 200_000]
     awkward(documents(spark, dict(enumerate(texts)))).write.parquet(str(tmp_path / "documents.parquet"))
     found = by_id(queries.secret_scan(spark, str(tmp_path)), "n_assign", "n_access", "n_hex", "base_sha256", "spans")
-    assert found == dict(enumerate(map(reported_plainly, texts)))
+    base = {doc_id: (*row[:4], re.sub(r",opaque:\d+:\d+", "", f",{row[4]}")[1:]) for doc_id, row in found.items()}
+    assert base == dict(enumerate(map(reported_plainly, texts))) and base != found
 
 
 def test_ownership_tells_examples_from_live_credentials(spark):
@@ -51,6 +52,8 @@ def test_ownership_tells_examples_from_live_credentials(spark):
         f"ghp_{made_up('tutorial')}": [(owner, "docs") for owner in "abcde"],
         f"password={made_up('own')}": [("a", f"fork {number}") for number in range(40)],
         f"token: {made_up('leaked')}": [("a", "x"), ("a", "x"), (None, None), ("b", "x")],
+        f"the standard digest x{made_up('constant', 30)}": [(owner, "docs") for owner in "abcde"],
+        f"log in with x{made_up('bare', 30)}": [("c", "x")],
         "password=changeme1": [("a", "x")],
         "secret=aaaabbbb": [("a", "x")],
         f"see ghp_{made_up('live')}": [("c", "x")],
@@ -64,6 +67,7 @@ def test_ownership_tells_examples_from_live_credentials(spark):
         ("assign", 1, 40, "live", 40),
         ("assign", 3, 3, "shared", 4),
         ("assign", 1, 1, "placeholder", 2),
+        ("opaque", 1, 1, "live", 1),
         ("service", 1, 1, "live", 1),
         ("url_password", 1, 1, "live", 1),
     ]

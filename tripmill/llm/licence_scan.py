@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.llm.documents import constant_rows, identified_texts, unique_documents
+from tripmill.llm.documents import constant_rows, identified_texts, lookup_side, unique_documents
 from tripmill.llm.licence_model import (
     UNKNOWN,
     LicenceModel,
@@ -48,7 +48,7 @@ def scan_licences(
     with intermediates(docs.sparkSession) as step:
         features = step(hashed.withColumn("grams", known))
         likely = (F.col("family") != UNKNOWN) & (F.col("probability") >= min_probability)
-        predictions = step(_classify(features, model).where(likely))
+        predictions = lookup_side(step(_classify(features, model).where(likely)))
         compared = _with_closest_template(predictions.join(features, ["doc_id", "paragraph"]), model)
         return materialize(compared.withColumn("confirmed", F.col("similarity") >= min_similarity))
 

@@ -33,13 +33,14 @@ BASE_DETECTORS = (
 )
 
 # Shapes that are reported only if they look live: prefixed service tokens, signed web tokens, HTTP credentials,
-# passwords inside addresses, and the bodies of private keys.
+# passwords inside addresses, the bodies of private keys, and long words that mix both cases with digits.
 FURTHER_DETECTORS = (
     Detector("service", r"(?<![A-Za-z0-9])(?:gh[oprsu]_|glpat-|xox[abprs]-|[rs]k_live_|AIza)[A-Za-z0-9_-]{16,}"),
     Detector("web_token", r"eyJ(?<![A-Za-z0-9_-]eyJ)[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]{16,}"),
     Detector("bearer", r"Bearer\x20([A-Za-z0-9+/_.=~-]{20,})", 1),
     Detector("url_password", r"://[^\s:/@]++:([^\s/@]{8,}+)@", 1),
     Detector("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s*+([A-Za-z0-9+/=\r\n]{40,})", 1),
+    Detector("opaque", r"(?<![\w-])(?=\p{Alnum}{24})(?=[A-Za-z]*+\d)(?=[A-Z\d]*+[a-z])(?=[a-z\d]*+[A-Z])\p{Alnum}+"),
 )
 
 DETECTORS = BASE_DETECTORS + FURTHER_DETECTORS
