@@ -15,12 +15,17 @@ class BadLineError(ValueError):
     """A CSV line cannot be typed."""
 
 
-def read_csv_text(spark: SparkSession, paths: Sequence[str], required: Sequence[str] = ()) -> CsvText:
-    """The headers and lines of the deliveries at ``paths``. A header that lacks a required column fails first."""
+def checked_headers(spark: SparkSession, paths: Sequence[str], required: Sequence[str]) -> DataFrame:
+    """The headers of the deliveries at ``paths``, each of which must have the required columns."""
     headers = read_csv_headers(spark, paths)
     for header in header_columns(headers).collect():
         require_columns(header.source_file, header.names, required)
-    return CsvText(headers, read_csv_lines(spark, paths))
+    return headers
+
+
+def read_csv_text(spark: SparkSession, paths: Sequence[str], required: Sequence[str] = ()) -> CsvText:
+    """The headers and lines of the deliveries at ``paths``. A header that lacks a required column fails first."""
+    return CsvText(checked_headers(spark, paths, required), read_csv_lines(spark, paths))
 
 
 def parse_csv_files(spark: SparkSession, paths: Sequence[str], declared: Mapping[str, str]) -> DataFrame:

@@ -71,6 +71,19 @@ def read_csv_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return numbered.where(F.col("line_id") >= 0)
 
 
+def read_lookup_lines(spark: SparkSession, path: str, header: str) -> DataFrame:
+    """The non-empty lines after the header of a lookup, whose parts are small and whose lines need no numbers.
+
+    That takes one job instead of five. ``line_id`` is null.
+    """
+    text = F.regexp_replace("value", r"\A\uFEFF", "")
+    parts = spark.read.text(without_wildcards(path), wholetext=True)
+    lines = parts.select(F.posexplode(F.regexp_extract_all(text, F.lit(r"[^\r\n]+"), 0)).alias("place", "line_text"))
+    origin = {"source_file": F.lit(base_name(path)), "line_id": F.lit(None).cast("bigint")}
+    is_header = (F.col("place") == 0) & (F.col("line_text") == header)
+    return materialize(lines.where(~is_header).drop("place").withColumns(origin))
+
+
 def split_off_header(lines: DataFrame, source_file: str) -> CsvText:
     """Interpret a table of ``line_id`` and ``line_text`` as one file, whose first line is its header."""
     header_id, header = lines.select("line_id", "line_text").orderBy("line_id").first() or (None, "")
