@@ -14,13 +14,14 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmill.filesystem import base_name, data_entries, exists, join_path
+from tripmill.filesystem import base_name, data_entries, exists, join_path, make_folder
 from tripmill.operators.conform import REJECT_REASON, as_json, split_conforming
 from tripmill.periods import Month
-from tripmill.schema import YELLOW, MissingColumnsError, Service, require_columns
+from tripmill.schema import YELLOW, MissingColumnsError, Service, as_schema, require_columns
 from tripmill.session import in_threads
 from tripmill.sinks.partitions import partition_folder
 from tripmill.sinks.store import quarantine_of
+from tripmill.sources.literals import literal_rows
 
 logger = logging.getLogger(__name__)
 
@@ -79,8 +80,14 @@ def land_folder(
     return _Dataset(spark, destination, "source_file", service, policy).land(paths)
 
 
-def read_landed(spark: SparkSession, destination: str) -> DataFrame:
-    """A landed dataset under one schema. A column that only some deliveries have is null in the others."""
+def read_landed(spark: SparkSession, destination: str, service: Service = YELLOW) -> DataFrame:
+    """A landed dataset under one schema. A column that only some deliveries have is null in the others.
+
+    While every delivery has been missing, it has no rows and the usual columns of the service's records.
+    """
+    if not data_entries(spark, destination):
+        origin = {"row_id": "bigint", "source_file": "string", "source_month": "string"}
+        return literal_rows(spark, [], as_schema(origin | service.known_types))
     return spark.read.option("mergeSchema", "true").parquet(destination)
 
 
@@ -94,6 +101,7 @@ class _Dataset:
 
     def land(self, paths: Mapping[str, str]) -> dict[str, Outcome]:
         """Land each path as the partition named by its key."""
+        make_folder(self.spark, self.folder)
         landed = in_threads(
             self.spark, lambda key: self._land_with_retries(key, paths[key]), paths, self.policy.parallel_files
         )

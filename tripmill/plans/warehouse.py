@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.filesystem import base_name, data_entries, exists, join_path
+from tripmill.filesystem import base_name, data_entries, join_path
 from tripmill.functions.times import date_literal, on_days
 from tripmill.operators.combine import labelled_union
 from tripmill.periods import Day
@@ -190,8 +190,7 @@ def land_then_query(
     """
     spark, warehouse = catalog.spark, Warehouse(catalog, service, year)
     outcomes = land_months(spark, source_folder, destination, year, months, service, policy)
-    landed = data_entries(spark, destination) if exists(spark, destination) else []
-    if any(base_name(path).startswith(f"source_month={year:04d}-") for path in landed):
+    if any(base_name(path).startswith(f"source_month={year:04d}-") for path in data_entries(spark, destination)):
         warehouse.register_files(destination)
     else:
         catalog.ensure(warehouse.table(EXTERNAL), literal_rows(spark, [], as_schema(service.known_types)))
