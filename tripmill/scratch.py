@@ -9,6 +9,7 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmill.filesystem import join_path, resolve
+from tripmill.session import temporary_setting
 
 # Row groups are the unit of parallel reading. Small ones let many tasks share what one task wrote.
 ROW_GROUP_BYTES = 4 * 1024 * 1024
@@ -62,13 +63,8 @@ def intermediates(spark: SparkSession) -> Iterator[Step]:
     Within the block Spark also frees each step's shuffle files as soon as the step is written. Whatever is
     read after the block must be written by ``materialize`` itself or to a table.
     """
-    setting = spark.conf.get(_FREE_SHUFFLE_FILES)
-    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
-    try:
-        with _new_folder(spark) as folder:
-            yield lambda rows: _written(rows, folder)
-    finally:
-        spark.conf.set(_FREE_SHUFFLE_FILES, setting)
+    with temporary_setting(spark, _FREE_SHUFFLE_FILES, "true"), _new_folder(spark) as folder:
+        yield lambda rows: _written(rows, folder)
 
 
 @contextmanager

@@ -1,7 +1,8 @@
 """A Spark session with defaults that suit these jobs."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -23,6 +24,17 @@ def build_session(app_name: str = "tripmill", settings: Mapping[str, str] | None
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def temporary_setting(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
+    """Change a setting of the session for the length of a block."""
+    earlier = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, earlier)
+
+
 def shuffle_tasks(spark: SparkSession) -> int:
     """The session's number of shuffle partitions, for work that is heavier than its bytes suggest.
 
