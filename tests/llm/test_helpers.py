@@ -14,7 +14,7 @@ from tripmill.llm import documents as shared
 from tripmill.llm.arrays import LETTER, Words, character_classes
 from tripmill.llm.components import component_roots
 from tripmill.llm.spans import merge_spans
-from tripmill.llm.workers import text_chunks
+from tripmill.llm.workers import BATCH_BYTES, python_steps, text_chunks
 from tripmill.scratch import materialize
 from tripmill.sources.literals import literal_rows
 
@@ -44,6 +44,13 @@ def test_chunks_are_bounded_and_keep_long_texts_whole():
     assert sum(chunks, []) == texts and all(chunk and len("".join(chunk[1:])) <= 10 for chunk in chunks)
 
 
+def test_texts_reach_python_in_bounded_batches(spark):
+    texts = spark.range(20_000, numPartitions=1).selectExpr("lpad(id, 1000) AS text")
+    sizes = texts.mapInArrow(lambda batches: (pa.record_batch({"n": [each.nbytes]}) for each in batches), "n bigint")
+    with python_steps(spark) as step:
+        assert max(rows_of(step(sizes))) < (1.1 * BATCH_BYTES,)
+
+
 def test_one_row_stands_for_an_id_and_rows_without_one_all_stay(spark):
     rows = [(1, "b", "en", "s"), (1, "a", "fr", "s"), (2, "c", None, None), *[(None, "d", None, None)] * 2]
     assert_same_rows(rows_of(shared.unique_documents(table(spark, rows + rows[:3]))), rows[1:])

@@ -25,10 +25,10 @@ from tripmill.llm.arrays import (
 )
 from tripmill.llm.documents import identified_texts, unique_documents, whole_text, without_documents
 from tripmill.llm.tiling import tiles_at_seeds
-from tripmill.llm.workers import map_texts
+from tripmill.llm.workers import map_texts, python_steps
 from tripmill.operators.combine import union_all
 from tripmill.operators.ordered import running_sum, with_running
-from tripmill.scratch import intermediates, materialize
+from tripmill.scratch import materialize
 
 _TILE = pa.struct({"item_start": pa.int32(), "doc_start": pa.int32(), "length": pa.int32()})
 _MATCHES = pa.schema({"doc_id": pa.int64(), "item": pa.int64(), "coverage": pa.float64(), "tiles": pa.list_(_TILE)})
@@ -57,7 +57,7 @@ def find_leaks(
     if min_match < 1 or not 0 < min_coverage <= 1:
         raise ValueError("a match needs at least one token, and the coverage must lie above 0 and at most at 1")
     spark, texts = docs.sparkSession, identified_texts(unique_documents(docs))
-    with intermediates(spark) as step:
+    with python_steps(spark) as step:
         items = benchmark.select("item_id", whole_text().alias("text")).distinct()
         # An item is named by the place where it ends in the benchmark, which also tells its block.
         items = step(with_running(items, [], ["item_id", "text"], item=running_sum(F.octet_length("text") + 1)))

@@ -24,7 +24,8 @@ from tripmill.llm.arrays import opens_run
 from tripmill.llm.components import component_roots
 from tripmill.llm.documents import identified_texts, lookup_side, unique_documents, without_documents
 from tripmill.llm.shingles import matrix_rows, private_shingles, set_digests
-from tripmill.scratch import Step, intermediates, materialize
+from tripmill.llm.workers import python_steps
+from tripmill.scratch import Step, materialize
 from tripmill.session import shuffle_tasks
 
 # The columns of a tile that are expanded and multiplied at a time.
@@ -52,7 +53,7 @@ def jaccard_join(
         raise ValueError("a shingle needs at least one word, and the threshold must lie above 0 and at most at 1")
     ratio = Fraction(threshold).limit_denominator(1_000_000)
     texts = identified_texts(unique_documents(docs))
-    with intermediates(docs.sparkSession) as step:
+    with python_steps(docs.sparkSession) as step:
         sets = step(set_digests(texts, shingle_words))
         classes = step(
             sets.where(F.col("n_shingles") > 0)

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tripmill.llm.covariance import chi_square_quantile, fit_mcd, squared_distance
 from tripmill.llm.documents import identified_texts, lookup_side, unique_documents, without_documents
 from tripmill.llm.text_statistics import STATISTICS, text_statistics
-from tripmill.scratch import Step, intermediates, materialize
+from tripmill.llm.workers import python_steps
+from tripmill.scratch import Step, materialize
 
 # The ratios that describe a text, transformed towards a normal distribution with constant variance. Beside each
 # stands its least spread: what chance, or one address or quotation, does to it in a short piece of plain prose.
@@ -50,7 +51,7 @@ def judge_quality(
     vector = F.when(~failed, F.array(*[F.expr(feature) / spread for feature, spread in FEATURES.items()]))
     cutoff = chi_square_quantile(1 - significance, len(FEATURES)) ** 0.5
 
-    with intermediates(docs.sparkSession) as step:
+    with python_steps(docs.sparkSession) as step:
         measured = step(text_statistics(identified_texts(unique_documents(docs), *origin)))
         measured = measured.withColumns({"base_failed": failed, "vector": vector, "origin": _cohorts()[0]})
         vectors = step(measured.where(~failed).select("lang", "source", "vector").distinct())

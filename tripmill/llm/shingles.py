@@ -15,10 +15,10 @@ from tripmill.llm.workers import map_texts
 from tripmill.session import shuffle_tasks
 
 # The matrix entries that one task sorts at a time, at 12 bytes each.
-TASK_ENTRIES = 4_000_000
+TASK_ENTRIES = 2_000_000
 
 # Larger chunks than usual put more entries into each shuffled row.
-_DEALT_CHUNK_BYTES = 4 * 1024 * 1024
+_DEALT_CHUNK_BYTES = 3 * 1024 * 1024
 
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:

@@ -29,9 +29,9 @@ from tripmill.llm.documents import (
     words_of,
 )
 from tripmill.llm.spans import covered, merge_spans, or_no_spans, outside_spans
-from tripmill.llm.workers import map_texts
+from tripmill.llm.workers import map_texts, python_steps
 from tripmill.operators.ordered import first_rows
-from tripmill.scratch import Step, intermediates, materialize
+from tripmill.scratch import Step, materialize
 
 # The windows that pick an anchor start between ``most_left`` and ``least_left`` words before its ``position``.
 _ANCHORS = "doc_id bigint, anchor bigint, position int, least_left int, most_left int"
@@ -53,7 +53,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, anchor_words:
     if not 1 <= anchor_words <= min_words:
         raise ValueError("an anchor must have between 1 and min_words words")
     docs = unique_documents(docs)
-    with intermediates(docs.sparkSession) as step:
+    with python_steps(docs.sparkSession) as step:
         seeds = step(_seeds(identified_texts(docs), min_words, anchor_words, step))
         extended = step(_extended(seeds, min_words - anchor_words, step))
         with_leader = extended.where(F.col("is_later") & (F.col("left") + anchor_words + F.col("right") >= min_words))

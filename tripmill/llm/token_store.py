@@ -38,12 +38,11 @@ from tripmill.filesystem import data_entries, join_path, make_folder, read_bytes
 from tripmill.llm.arrays import offsets_of, opens_run
 from tripmill.llm.documents import lookup_side, whole_text
 from tripmill.llm.tokenizer import encoder_for
-from tripmill.llm.workers import map_texts, ship_package, text_chunks
-from tripmill.scratch import Step, intermediates
+from tripmill.llm.workers import BATCH_BYTES, map_texts, python_steps, ship_package, text_chunks
+from tripmill.scratch import Step
 from tripmill.session import shuffle_tasks
 
 _SKIPPABLE_FRAME = 0x184D2A50
-_ENCODED_CHUNK_BYTES = 8 * 1024 * 1024
 _READ_BYTES = 1024 * 1024
 _FRAMES = "doc_id bigint, start bigint, n_tokens bigint, shard string, offset bigint, length bigint"
 
@@ -111,7 +110,7 @@ def write_token_store(
     write_bytes(spark, join_path(folder, "dictionary"), layout.dictionary)
 
     shards = max(shuffle_tasks(spark), math.ceil((text_bytes or 0) / shard_text_bytes))
-    with intermediates(spark) as step:
+    with python_steps(spark) as step:
         write = partial(_write_shard, layout=layout, tokenizer=tokenizer, level=level)
         frames = step(_in_id_order(texts, shards).mapInArrow(write, _FRAMES))
         _with_global_starts(frames, step).write.parquet(join_path(folder, "index"))
@@ -179,7 +178,8 @@ def _write_shard(
     batches: Iterable[pa.RecordBatch], layout: _Format, tokenizer: Broadcast, level: int
 ) -> Iterator[pa.RecordBatch]:
     """Write a task's texts as one shard, and yield its index with ``start`` counted from the shard's beginning."""
-    chunks = text_chunks(batches, _ENCODED_CHUNK_BYTES)
+    # Each call of the encoder has a fixed cost, so it gets whole batches.
+    chunks = text_chunks(batches, 2 * BATCH_BYTES)
     if (first := next(chunks, None)) is None:
         return
     compressor = zstandard.ZstdCompressor(level, layout.zstd_dictionary, write_checksum=True, write_dict_id=False)

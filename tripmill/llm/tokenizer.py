@@ -17,8 +17,8 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from tripmill.llm.arrays import LETTER, WHITE, character_classes, offsets_of, utf8
 
-# The pieces that a worker remembers between chunks, at about 40 bytes each.
-REMEMBERED_PIECES = 1_000_000
+# The pieces that a worker remembers between chunks. Arrow's hash table quadruples, to 128 MB, at 2 ** 20 of them.
+REMEMBERED_PIECES = 750_000
 
 # New pieces go to the library joined into runs, and runs in batches, which bounds its memory and its overhead.
 _RUN_PIECES = 128

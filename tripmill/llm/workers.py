@@ -3,6 +3,7 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from functools import cache
 from itertools import pairwise
 from pathlib import Path
@@ -14,11 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tripmill.filesystem import write_bytes
-from tripmill.scratch import scratch_path
+from tripmill.scratch import Step, intermediates, scratch_path
+from tripmill.session import temporary_setting
 
 # Working arrays are some ten times the text they describe. At this size they stay near the processor's cache.
 CHUNK_BYTES = 1024 * 1024
 
+# What Spark hands to a worker at a time. Its own limit is 64 MB, of which JVM and worker each keep several copies.
+BATCH_BYTES = 5 * 1024 * 1024
+
 
 @cache
 def ship_package(spark: SparkSession) -> None:
@@ -33,6 +38,14 @@ def ship_package(spark: SparkSession) -> None:
     spark.sparkContext.addPyFile(path)
 
 
+@contextmanager
+def python_steps(spark: SparkSession) -> Iterator[Step]:
+    """``intermediates`` for a job that hands texts to Python, which then come in batches of about ``BATCH_BYTES``."""
+    with temporary_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES):
+        with intermediates(spark) as step:
+            yield step
+
+
 def text_chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in non-empty batches with at most ``chunk_bytes`` of ``text`` besides their first row."""
     for batch in filter(len, batches):
@@ -40,6 +53,8 @@ def text_chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTE
         cuts = np.flatnonzero(np.diff(ends // chunk_bytes)) + 1
         for start, end in pairwise([0, *cuts, len(batch)]):
             yield batch.slice(start, end - start)
+        # Workers outlive their tasks, and Arrow would keep what it has freed.
+        pa.default_memory_pool().release_unused()
 
 
 def map_texts(
