@@ -31,12 +31,15 @@ from tripmill.session import shuffle_tasks
 # The columns of a tile that are expanded and multiplied at a time.
 _PANEL_COLUMNS = 4096
 
+# Smaller blocks than this are not worth the tiles that they add.
+_LEAST_BLOCK_ROWS = 48
+
 
 def jaccard_join(
     docs: DataFrame,
     shingle_words: int = 5,
     threshold: float = 0.75,
-    block_rows: int = 256,
+    block_rows: int = 1024,
     block_entries: int = 500_000,
 ) -> DataFrame:
     """Link all documents whose sets of shingles have a Jaccard similarity of at least ``threshold``.
@@ -47,7 +50,7 @@ def jaccard_join(
     similarity equal to the threshold links. Rows that repeat an id count once, rows without an id are left out,
     other columns are ignored, and no documents give no rows.
 
-    ``block_rows`` and ``block_entries`` size the blocks, and with them a task's memory. They change no result.
+    ``block_rows`` and ``block_entries`` bound the blocks, and with them a task's memory. They change no result.
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("a shingle needs at least one word, and the threshold must lie above 0 and at most at 1")
@@ -63,7 +66,7 @@ def jaccard_join(
         linkable = lookup_side(step(_linkable(texts, classes, shingle_words, ratio)))
         rows = step(matrix_rows(texts.join(linkable, "doc_id"), shingle_words))
         routes = _routes(step(_prefixes(rows, ratio, step)), block_rows, block_entries, step)
-        tiles = step(_multiply_tiles(rows.join(step(routes), "doc_id"), ratio))
+        tiles = step(_multiply_tiles(rows.join(lookup_side(step(routes)), "doc_id"), ratio))
 
         counts = tiles.groupBy("doc_id").agg(F.sum("n_links").alias("n_links"))
         linked = classes.join(component_roots(tiles, step), "doc_id", "left").join(counts, "doc_id", "left")
@@ -114,18 +117,24 @@ def _prefixes(rows: DataFrame, ratio: Fraction, step: Step) -> DataFrame:
 
 
 def _blocks(prefixes: DataFrame, block_rows: int, block_entries: int, step: Step) -> DataFrame:
-    """A ``block`` for each row that meets another. Rows gather around the smallest id that they meet."""
+    """A ``block`` for each row that meets another. Rows gather around the smallest id that they meet.
+
+    A large gathering is cut into enough parts to give every task some tiles. Beyond that, blocks are as large as
+    memory allows, because a row is sent once for every block that it meets.
+    """
     columns = prefixes.groupBy("shingle").agg(F.min("doc_id").alias("centre"), F.count("*").alias("rows"))
     meetings = prefixes.join(step(columns.where(F.col("rows") > 1)), "shingle")
     gathered = step(meetings.groupBy("doc_id", "size").agg(F.min("centre").alias("centre")))
-    parts = F.ceil(F.greatest(F.count("*") / block_rows, F.sum("size") / block_entries))
+    for_balance = F.least(F.count("*") / _LEAST_BLOCK_ROWS, F.lit(3 * shuffle_tasks(prefixes.sparkSession) ** 0.5))
+    parts = F.ceil(F.greatest(F.count("*") / block_rows, F.sum("size") / block_entries, for_balance))
     cut = gathered.join(step(gathered.groupBy("centre").agg(parts.alias("parts"))), "centre")
     return cut.select("doc_id", F.xxhash64("centre", F.pmod(F.xxhash64("doc_id"), "parts")).alias("block"))
 
 
 def _routes(prefixes: DataFrame, block_rows: int, block_entries: int, step: Step) -> DataFrame:
     """Each row's ``block`` with every ``other_block``, possibly the same, in which it may have a partner."""
-    entries = step(prefixes.join(step(_blocks(prefixes, block_rows, block_entries, step)), "doc_id"))
+    blocks = lookup_side(step(_blocks(prefixes, block_rows, block_entries, step)))
+    entries = step(prefixes.join(blocks, "doc_id"))
     offers = entries.groupBy("shingle", F.col("block").alias("other_block")).agg(
         F.min("size").alias("smallest"), F.max("largest_partner").alias("largest_wanted")
     )
