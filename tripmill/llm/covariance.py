@@ -89,7 +89,7 @@ def _median_start(vectors: DataFrame, dimensions: int) -> DataFrame:
     bars = values.groupBy("cohort", "axis", (F.rint(F.col("value") * 4) / 4).alias("value")).count()
     axis = Window.partitionBy("cohort", "axis")
     past_half = 2 * F.sum("count").over(axis.orderBy("value")) >= F.sum("count").over(axis)
-    upper = bars.repartition("cohort").withColumn("past_half", past_half).where("past_half")
+    upper = bars.withColumn("past_half", past_half).where("past_half")
     medians = upper.groupBy("cohort", "axis").agg(F.min("value").alias("value"))
     centre = F.sort_array(F.collect_list(F.struct("axis", "value")))["value"].alias("centre")
     sphere = {"attempt": F.lit(0), "whitening": F.lit(np.eye(dimensions).ravel())}
