@@ -111,6 +111,11 @@ def test_draws_from_billions_of_blocks_have_the_right_mean_and_spread(spark):
     assert counts.mean() == pytest.approx(50_000, abs=30) and counts.std() == pytest.approx(158, rel=0.15)
 
 
+def test_a_source_column_of_untyped_nulls_is_one_source(spark):
+    docs = table(spark, [(1, "a b", None, None), (2, "c", None, None)]).withColumn("source", F.lit(None))
+    assert_same_rows(rows_of(plan_mix(docs, cycling_weights(docs)).draws.select("doc_id", "words")), [(1, 2), (2, 1)])
+
+
 def test_no_documents_give_no_rows(no_documents):
     mix = plan_mix(no_documents, cycling_weights(no_documents))
     assert mix.sizes.collect() == mix.documents().collect() == []

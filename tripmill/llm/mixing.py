@@ -9,7 +9,7 @@ The plan is made from ids and sizes alone.
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmill.functions.columns import column, finite, quotient
@@ -83,7 +83,7 @@ def plan_mix(
         raise ValueError("epochs, block and shard sizes must be positive, and the total must not be negative")
     docs = unique_documents(docs)
     with intermediates(docs.sparkSession) as step:
-        texts = identified_texts(docs, F.col("source"))
+        texts = identified_texts(docs, _source())
         counted = step(texts.select("doc_id", "source", word_count(F.col("text")).alias("size")))
         sources = counted.groupBy("source").agg(F.sum("size").alias("source_size"))
         targets = step(_targets(sources, weights, total_words, max_epochs))
@@ -102,7 +102,11 @@ def plan_mix(
 def cycling_weights(docs: DataFrame, cycle: tuple[float, ...] = (1, 2, 3)) -> DataFrame:
     """A ``weight`` for each ``source``: the values of ``cycle`` in turn, by code point and with null last."""
     turn = (F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1) % len(cycle)
-    return docs.select("source").distinct().withColumn("weight", F.lit([float(value) for value in cycle])[turn])
+    return docs.select(_source()).distinct().withColumn("weight", F.lit([float(value) for value in cycle])[turn])
+
+
+def _source() -> Column:
+    return F.col("source").cast("string").alias("source")
 
 
 def _targets(sources: DataFrame, weights: DataFrame, total_words: int | None, max_epochs: int) -> DataFrame:
@@ -111,7 +115,7 @@ def _targets(sources: DataFrame, weights: DataFrame, total_words: int | None, ma
     Sources reach their caps in the order of cap per weight. Supposing that the first few are capped gives a level
     of words per weight for the rest, and the true level is the highest of these.
     """
-    usable = weights.select("source", finite(F.col("weight").cast("double")).alias("weight")).where("weight > 0")
+    usable = weights.select(_source(), finite(F.col("weight").cast("double")).alias("weight")).where("weight > 0")
     summed = usable.groupBy("source").agg(F.sum("weight").alias("weight"))
     weighted = join_null_safe(sources, summed, ["source"], "left")
     weight, everything = F.col("weight"), Window.partitionBy()
