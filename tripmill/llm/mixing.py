@@ -86,7 +86,7 @@ def plan_mix(
         texts = identified_texts(docs, _source())
         counted = step(texts.select("doc_id", "source", word_count(F.col("text")).alias("size")))
         sources = counted.groupBy("source").agg(F.sum("size").alias("source_size"))
-        targets = step(_targets(sources, weights, total_words, max_epochs))
+        targets = step(_targets(sources, step(_usable(weights)), total_words, max_epochs))
         sizes = materialize(join_null_safe(counted, lookup_side(targets), ["source"]))
 
         draws = step(_follow_streams(sizes, whole_documents, block_words, seed))
@@ -109,15 +109,18 @@ def _source() -> Column:
     return F.col("source").cast("string").alias("source")
 
 
+def _usable(weights: DataFrame) -> DataFrame:
+    positive = weights.select(_source(), finite(F.col("weight").cast("double")).alias("weight")).where("weight > 0")
+    return positive.groupBy("source").agg(F.sum("weight").alias("weight"))
+
+
 def _targets(sources: DataFrame, weights: DataFrame, total_words: int | None, max_epochs: int) -> DataFrame:
     """Each source's ``target`` by water filling, and a ``source_id``.
 
     Sources reach their caps in the order of cap per weight. Supposing that the first few are capped gives a level
     of words per weight for the rest, and the true level is the highest of these.
     """
-    usable = weights.select(_source(), finite(F.col("weight").cast("double")).alias("weight")).where("weight > 0")
-    summed = usable.groupBy("source").agg(F.sum("weight").alias("weight"))
-    weighted = join_null_safe(sources, summed, ["source"], "left")
+    weighted = join_null_safe(sources, weights, ["source"], "left")
     weight, everything = F.col("weight"), Window.partitionBy()
     cap = F.when(weight.isNotNull(), F.col("source_size") * max_epochs).otherwise(0)
     total = F.sum("source_size").over(everything) if total_words is None else F.lit(total_words)
