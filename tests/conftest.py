@@ -17,6 +17,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "tripmill-tests",
         {
             "spark.master": "local[*]",
+            "spark.driver.memory": "3g",
+            "spark.sql.ui.retainedExecutions": "10",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.crossJoin.enabled": "false",
