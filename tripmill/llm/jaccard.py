@@ -7,9 +7,10 @@ which parts of it are worth computing, and lose no link:
 2. A row of n shingles needs an overlap of at least ``threshold * n``, so rows with too many private shingles go.
 3. With the rarest columns first, two linked rows meet in a column that leaves both enough further shingles.
 4. The rows are cut into bounded blocks, and a *tile* of the product is made from the rows of two blocks that meet.
+5. Rows in the *core* of a large group of near copies are known to be linked, so no tile lies between them.
 
-A tile reports one spanning forest and a count per row instead of its pairs. A large group of near copies is
-thus spread over many tiles; its arithmetic is quadratic, as counting its links exactly requires.
+A tile reports one spanning forest and a count per row instead of its pairs. The work on a core is linear in its
+size. Only the rows around it are multiplied with all that they meet, spread over many tiles.
 """
 
 from fractions import Fraction
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from tripmill.functions.columns import quotient
 from tripmill.llm.arrays import opens_run
 from tripmill.llm.components import component_roots
+from tripmill.llm.cores import core_links, find_cores
 from tripmill.llm.documents import identified_texts, lookup_side, unique_documents, without_documents
 from tripmill.llm.shingles import matrix_rows, private_shingles, set_digests
 from tripmill.llm.workers import python_steps
@@ -34,6 +36,8 @@ _PANEL_COLUMNS = 4096
 # Smaller blocks than this are not worth the tiles that they add.
 _LEAST_BLOCK_ROWS = 48
 
+_NO_CORE = 0
+
 
 def jaccard_join(
     docs: DataFrame,
@@ -41,6 +45,7 @@ def jaccard_join(
     threshold: float = 0.75,
     block_rows: int = 1024,
     block_entries: int = 500_000,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link all documents whose sets of shingles have a Jaccard similarity of at least ``threshold``.
 
@@ -51,6 +56,7 @@ def jaccard_join(
     other columns are ignored, and no documents give no rows.
 
     ``block_rows`` and ``block_entries`` bound the blocks, and with them a task's memory. They change no result.
+    Without ``count_links`` there is no ``n_links``, and the same components cost less in large, loose groups.
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("a shingle needs at least one word, and the threshold must lie above 0 and at most at 1")
@@ -65,27 +71,29 @@ def jaccard_join(
         )
         linkable = lookup_side(step(_linkable(texts, classes, shingle_words, ratio)))
         rows = step(matrix_rows(texts.join(linkable, "doc_id"), shingle_words))
-        routes = _routes(step(_prefixes(rows, ratio, step)), block_rows, block_entries, step)
-        tiles = step(_multiply_tiles(rows.join(lookup_side(step(routes)), "doc_id"), ratio))
-
-        counts = tiles.groupBy("doc_id").agg(F.sum("n_links").alias("n_links"))
-        linked = classes.join(component_roots(tiles, step), "doc_id", "left").join(counts, "doc_id", "left")
+        prefixes = step(_prefixes(rows, ratio, step))
+        gathered = step(_gathered(prefixes, step))
+        cores = find_cores(rows, gathered, ratio, count_links, min(block_rows, _LEAST_BLOCK_ROWS), step)
+        routes = step(_routes(prefixes, step(_blocks(gathered, cores, block_rows, block_entries, step)), step))
+        links = step(_multiply_tiles(rows.join(lookup_side(routes), "doc_id"), ratio).union(core_links(cores, step)))
+
+        counts = links.groupBy("doc_id").agg(F.sum("n_links").alias("n_links"))
+        linked = classes.join(component_roots(links, step), "doc_id", "left").join(counts, "doc_id", "left")
         n_links = F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1
         linked = linked.select("digest", F.coalesce("root", "doc_id").alias("component_id"), n_links.alias("n_links"))
-        return materialize(
-            sets.join(step(linked.where(F.col("n_links") > 0)), "digest", "left").select(
-                "doc_id",
-                "n_shingles",
-                F.coalesce("component_id", "doc_id").alias("component_id"),
-                F.coalesce("n_links", F.lit(0)).alias("n_links"),
-            )
+        joined = sets.join(step(linked.where(F.col("n_links") > 0)), "digest", "left").select(
+            "doc_id",
+            "n_shingles",
+            F.coalesce("component_id", "doc_id").alias("component_id"),
+            F.coalesce("n_links", F.lit(0)).alias("n_links"),
         )
+        return materialize(joined if count_links else joined.drop("n_links"))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.75) -> DataFrame:
     """Keep one row for the smallest id of each component of ``jaccard_join``, and all rows without an id."""
     docs = unique_documents(docs)
-    components = jaccard_join(docs, shingle_words, threshold)
+    components = jaccard_join(docs, shingle_words, threshold, count_links=False)
     return without_documents(docs, components.where(F.col("component_id") != F.col("doc_id")))
 
 
@@ -116,30 +124,41 @@ def _prefixes(rows: DataFrame, ratio: Fraction, step: Step) -> DataFrame:
     )
 
 
-def _blocks(prefixes: DataFrame, block_rows: int, block_entries: int, step: Step) -> DataFrame:
-    """A ``block`` for each row that meets another. Rows gather around the smallest id that they meet.
+def _gathered(prefixes: DataFrame, step: Step) -> DataFrame:
+    """The ``size`` and ``centre`` of each row that meets another. Rows gather around the smallest id that they meet."""
+    columns = prefixes.groupBy("shingle").agg(F.min("doc_id").alias("centre"), F.count("*").alias("rows"))
+    meetings = prefixes.join(step(columns.where(F.col("rows") > 1)), "shingle")
+    return meetings.groupBy("doc_id", "size").agg(F.min("centre").alias("centre"))
+
+
+def _blocks(gathered: DataFrame, cores: DataFrame, block_rows: int, block_entries: int, step: Step) -> DataFrame:
+    """The ``core`` and a ``block`` for each gathered row. A block lies wholly inside a core or outside all.
 
     A large gathering is cut into enough parts to give every task some tiles. Beyond that, blocks are as large as
     memory allows, because a row is sent once for every block that it meets.
     """
-    columns = prefixes.groupBy("shingle").agg(F.min("doc_id").alias("centre"), F.count("*").alias("rows"))
-    meetings = prefixes.join(step(columns.where(F.col("rows") > 1)), "shingle")
-    gathered = step(meetings.groupBy("doc_id", "size").agg(F.min("centre").alias("centre")))
-    for_balance = F.least(F.count("*") / _LEAST_BLOCK_ROWS, F.lit(3 * shuffle_tasks(prefixes.sparkSession) ** 0.5))
+    core = F.coalesce("core", F.lit(_NO_CORE)).alias("core")
+    placed = gathered.join(cores, "doc_id", "left").select("doc_id", "size", "centre", core)
+    for_balance = F.least(F.count("*") / _LEAST_BLOCK_ROWS, F.lit(3 * shuffle_tasks(gathered.sparkSession) ** 0.5))
     parts = F.ceil(F.greatest(F.count("*") / block_rows, F.sum("size") / block_entries, for_balance))
-    cut = gathered.join(step(gathered.groupBy("centre").agg(parts.alias("parts"))), "centre")
-    return cut.select("doc_id", F.xxhash64("centre", F.pmod(F.xxhash64("doc_id"), "parts")).alias("block"))
+    cut = placed.join(step(placed.groupBy("centre", "core").agg(parts.alias("parts"))), ["centre", "core"])
+    block = F.xxhash64("centre", "core", F.pmod(F.xxhash64("doc_id"), "parts"))
+    return cut.select("doc_id", "core", block.alias("block"))
 
 
-def _routes(prefixes: DataFrame, block_rows: int, block_entries: int, step: Step) -> DataFrame:
-    """Each row's ``block`` with every ``other_block``, possibly the same, in which it may have a partner."""
-    blocks = lookup_side(step(_blocks(prefixes, block_rows, block_entries, step)))
-    entries = step(prefixes.join(blocks, "doc_id"))
-    offers = entries.groupBy("shingle", F.col("block").alias("other_block")).agg(
-        F.min("size").alias("smallest"), F.max("largest_partner").alias("largest_wanted")
-    )
+def _routes(prefixes: DataFrame, blocks: DataFrame, step: Step) -> DataFrame:
+    """Each row's ``block`` with every ``other_block``, possibly the same, in which it may have an unknown partner.
+
+    An entry first finds the cores that have its shingle, so that it skips its own without meeting its blocks.
+    """
+    entries = step(prefixes.join(lookup_side(blocks), "doc_id"))
+    by_block = entries.groupBy("shingle", F.col("core").alias("other_core"), F.col("block").alias("other_block"))
+    offers = step(by_block.agg(F.min("size").alias("smallest"), F.max("largest_partner").alias("largest_wanted")))
+    unsettled = (F.col("core") == _NO_CORE) | (F.col("core") != F.col("other_core"))
+    asking = entries.join(step(offers.select("shingle", "other_core").distinct()), "shingle").where(unsettled)
     fits = (F.col("smallest") <= F.col("largest_partner")) & (F.col("size") <= F.col("largest_wanted"))
-    return entries.join(step(offers), "shingle").where(fits).select("doc_id", "block", "other_block").distinct()
+    met = asking.join(offers, ["shingle", "other_core"]).where(fits)
+    return met.select("doc_id", "block", "other_block").distinct()
 
 
 def _multiply_tiles(routed: DataFrame, ratio: Fraction) -> DataFrame:
