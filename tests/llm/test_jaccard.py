@@ -6,6 +6,7 @@ from itertools import combinations
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, awkward, by_id, documents, edited, prose, split_words
+from tripmill.llm import jaccard
 from tripmill.llm.jaccard import drop_near_duplicates, jaccard_join
 
 
@@ -48,6 +49,43 @@ def test_small_sets_with_many_ties_at_the_threshold(spark, percent):
     assert_exact(spark, texts, 1, percent, block_entries=100)
 
 
+@pytest.fixture
+def multiplied_rows(monkeypatch):
+    """How many rows each join of a test sends to its tiles."""
+    counts, multiply = [], jaccard._multiply_tiles
+
+    def counting(routed, ratio):
+        counts.append(routed.count())
+        return multiply(routed, ratio)
+
+    monkeypatch.setattr(jaccard, "_multiply_tiles", counting)
+    return counts
+
+
+def test_the_links_in_a_tight_group_are_counted_without_any_tile(spark, multiplied_rows):
+    texts = {seed: edited(prose(300, "tight"), 2, seed % 500) for seed in range(600)}
+    result = jaccard_join(documents(spark, texts))
+    assert by_id(result, "component_id", "n_links") == dict.fromkeys(texts, (0, 599))
+    assert multiplied_rows == [0]
+
+
+def test_a_loose_group_is_connected_through_its_hub_without_any_tile(spark, multiplied_rows):
+    texts = {seed: edited(prose(300, "loose"), 0 if seed == 77 else 7, seed) for seed in range(300)}
+    result = jaccard_join(documents(spark, texts), block_rows=8, count_links=False)
+    assert "n_links" not in result.columns and by_id(result, "component_id") == dict.fromkeys(texts, 0)
+    assert multiplied_rows == [0]
+
+
+def test_components_alone_keep_links_that_leave_a_core_far_from_its_hub(spark, as_if_large):
+    words = prose(400, "drift").split()
+    group = [edited(" ".join(words[100:250]), seed % 6, seed) for seed in range(80)]
+    drifting = [" ".join(words[start : start + 150]) for start in (40, 55, 70, 85, 115, 130, 145, 200, 215)]
+    texts = dict(enumerate([*drifting, *group, *ODD_TEXTS]))
+    result = jaccard_join(awkward(documents(spark, texts)), block_rows=8, count_links=False)
+    expected = {doc_id: found[:2] for doc_id, found in by_all_pairs(texts, 5, 75).items()}
+    assert by_id(result, "n_shingles", "component_id") == expected
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     original = prose(200, 1)
     docs = awkward(documents(spark, {3: original, 4: edited(original, 2, 0), 6: original, 9: prose(200, 2), 10: ""}))
