@@ -35,8 +35,8 @@ class Mix:
     draws: DataFrame
     shards: int
 
-    def documents(self, shard_column: str | None = "shard") -> DataFrame:
-        """One row per draw with the columns of the input, and the shard in place of any column of that name.
+    def documents(self, shard_column: str | None = "shard", position_column: str | None = None) -> DataFrame:
+        """One row per draw with the columns of the input, and shard and position in place of any of these names.
 
         Partitions hold whole shards or equal parts of one, in order, so writing the rows gives the shuffled mix.
         """
@@ -45,12 +45,14 @@ class Mix:
         cut = F.col("row").withField("text", F.array_join(F.slice(spaced_words, 1, F.col("words").cast("int")), ""))
         parts = math.ceil(shuffle_tasks(self.docs.sparkSession) / self.shards)
         part = F.col("shard") * parts + F.shiftright(F.shiftright("position", 32) * parts, 31)
+        drawn = F.when(F.col("words") < F.col("size"), cut).otherwise(F.col("row"))
+        for name, value in ((shard_column, "shard"), (position_column, "position")):
+            drawn = drawn.withField(name, F.col(value)) if name else drawn
         return (
             rows.join(self.draws, "doc_id")
             .repartitionById(self.shards * parts, part.cast("int"))
             .sortWithinPartitions("position", "doc_id", "epoch")
-            .withColumn("row", F.when(F.col("words") < F.col("size"), cut).otherwise(F.col("row")))
-            .withColumn("row", F.col("row").withField(shard_column, F.col("shard")) if shard_column else F.col("row"))
+            .withColumn("row", drawn)
             .select("row.*")
         )
 

@@ -4,7 +4,7 @@ A store is a folder with:
 
 - ``dictionary``: the Zstandard dictionary, empty if there was too little to train one.
 - ``shards/part-<number>-<attempt>.zst``: a skippable frame with the dictionary's SHA-256, then one frame per
-  document in ascending ``doc_id`` order. A frame holds little-endian unsigned ids.
+  document, by default in ascending ``doc_id`` order. A frame holds little-endian unsigned ids.
 - ``index``: Parquet with each document's ``doc_id``, ``start`` (the ids of all documents before it), ``n_tokens``,
   and the ``shard``, byte ``offset`` and ``length`` of its frame. One ranged read fetches a document.
 - ``manifest.json``: the hashes of dictionary and tokenizer, the width of an id and the end id. It is written last.
@@ -19,7 +19,7 @@ import json
 import math
 import struct
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain, pairwise
@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tripmill.filesystem import data_entries, join_path, make_folder, read_bytes, resolve, write_bytes
+from tripmill.functions.columns import column
 from tripmill.llm.arrays import offsets_of, opens_run
 from tripmill.llm.documents import lookup_side, whole_text
 from tripmill.llm.tokenizer import encoder_for
@@ -83,12 +84,14 @@ def write_token_store(
     dictionary_bytes: int = 110 * 1024,
     sample_documents: int = 2_000,
     shard_text_bytes: int = 256 * 1024 * 1024,
+    order_by: Sequence[str] = (),
 ) -> None:
     """Encode every row's whole text, append ``end_id``, and write the ids as a store in a new or empty folder.
 
     ``tokenizer_file`` is a JSON file of the ``tokenizers`` library, and is read only where the job is submitted.
     The dictionary is trained on at most ``sample_documents`` short texts, chosen by hash; it changes the size of
-    the files but no id.
+    the files but no id. Rows are sorted by the columns ``order_by``, such as the shard and position of a mix, and
+    then by ``doc_id``.
 
     A null or empty text is just the end id. Every row is written, so a mix keeps its repeats: rows without an id
     come first, and a hash of the text orders equal ids. Other columns are ignored. No rows give an empty store.
@@ -99,7 +102,8 @@ def write_token_store(
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     id_bytes = 2 if max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) < 1 << 16 else 4
     tokenizer = spark.sparkContext.broadcast(definition)
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), whole_text().alias("text"))
+    keys = [column(name).alias(f"key_{place}") for place, name in enumerate(order_by)]
+    texts = docs.select(*keys, F.col("doc_id").cast("bigint").alias("doc_id"), whole_text().alias("text"))
     is_short = F.octet_length("text") <= _SHORT_TEXT_BYTES
     text_bytes, short_texts = texts.agg(F.sum(F.octet_length("text")), F.count_if(is_short)).first()
 
@@ -112,7 +116,7 @@ def write_token_store(
     shards = max(shuffle_tasks(spark), math.ceil((text_bytes or 0) / shard_text_bytes))
     with python_steps(spark) as step:
         write = partial(_write_shard, layout=layout, tokenizer=tokenizer, level=level)
-        frames = step(_in_id_order(texts, shards).mapInArrow(write, _FRAMES))
+        frames = step(_in_order(texts, shards).mapInArrow(write, _FRAMES))
         _with_global_starts(frames, step).write.parquet(join_path(folder, "index"))
     tokenizer.destroy()
 
@@ -168,9 +172,9 @@ def _train_dictionary(samples: list[bytes], size: int, level: int) -> bytes:
         return b""
 
 
-def _in_id_order(texts: DataFrame, shards: int) -> DataFrame:
-    """Sorted ranges of rows. The text's hash orders equal ids, so that rows without an id spread out too."""
-    order = F.col("doc_id"), F.xxhash64("text")
+def _in_order(texts: DataFrame, shards: int) -> DataFrame:
+    """Ranges of rows sorted by all but the text. Its hash breaks ties, so that rows without an id spread out too."""
+    order = *texts.drop("text").columns, F.xxhash64("text")
     return texts.repartitionByRange(shards, *order).sortWithinPartitions(*order)
 
 
