@@ -40,6 +40,14 @@ def test_inner_steps_are_removed_and_settings_restored(spark):
     assert spark.conf.get(setting) == "false" and spark.sparkContext.getCheckpointDir() == checkpoints
 
 
+def test_inner_steps_split_hot_join_keys_in_any_session(spark, configure):
+    setting = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+    configure(setting, "false")
+    with intermediates(spark):
+        assert spark.conf.get(setting) == "true"
+    assert spark.conf.get(setting) == "false"
+
+
 def test_a_cluster_cannot_use_the_in_process_database():
     with pytest.raises(ValueError, match="in-process"):
         Database.in_process(cluster_session("hdfs:///work"))

@@ -15,6 +15,7 @@ from tripmill.session import temporary_setting
 ROW_GROUP_BYTES = 4 * 1024 * 1024
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SPLIT_HOT_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -60,10 +61,15 @@ def _written(rows: DataFrame, folder: str) -> DataFrame:
 def intermediates(spark: SparkSession) -> Iterator[Step]:
     """A ``materialize`` for the inner steps of a job, whose files are removed when the block ends.
 
-    Within the block Spark also frees each step's shuffle files as soon as the step is written. Whatever is
-    read after the block must be written by ``materialize`` itself or to a table.
+    Within the block Spark also frees each step's shuffle files as soon as the step is written, and splits a hot
+    join key even at the price of another shuffle, whoever made the session. Whatever is read after the block must
+    be written by ``materialize`` itself or to a table.
     """
-    with temporary_setting(spark, _FREE_SHUFFLE_FILES, "true"), _new_folder(spark) as folder:
+    with (
+        temporary_setting(spark, _FREE_SHUFFLE_FILES, "true"),
+        temporary_setting(spark, _SPLIT_HOT_KEYS, "true"),
+        _new_folder(spark) as folder,
+    ):
         yield lambda rows: _written(rows, folder)
 
 
