@@ -6,12 +6,14 @@ from datetime import timedelta
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from tests.comparison import connect, rows_of, sample_dir
 from tests.records import at, trips
 from tripmill import YELLOW
 from tripmill.learning import anomalies, queries
+from tripmill.learning.additive import AdditiveModel
 from tripmill.learning.demand import forecast_zone_demand
 from tripmill.learning.prediction import predict_durations, predict_tipping
 from tripmill.learning.profiles import cluster_zone_profiles
@@ -149,6 +151,19 @@ def test_few_different_profiles_each_form_a_cluster(spark):
     assert sorted(rows_of(clusters)) == [(1, 2, 1, 0.0), (2, 3, 1, 0.0), (3, 2, 3, 0.0)]
 
 
+def test_k_means_warns_when_its_iterations_run_out(spark, caplog):
+    rides = [{"pulocationid": zone, PICKUP: f"2024-03-05 {hour:02}:00"} for zone in range(9) for hour in range(zone)]
+    cluster_zone_profiles(trips(spark, rides), clusters=2, min_trips=1, max_iterations=1)
+    assert "had not settled after 1 iterations" in caplog.text
+
+
+@pytest.mark.parametrize(("max_iterations", "warns"), [(1, True), (100, False)])
+def test_an_additive_fit_warns_only_when_its_iterations_run_out(spark, caplog, max_iterations, warns):
+    cells = spark.range(12).selectExpr("id % 3 AS zone", "id % 4 AS hour", "pow(id, 2) AS label", "id + 1 AS trips")
+    AdditiveModel.fit(cells, ["zone", "hour"], LinearRegression, penalty_trips=1, max_iterations=max_iterations)
+    assert ("had not settled" in caplog.text) == warns
+
+
 def test_planted_anomalies_are_flagged_for_the_right_reason(spark):
     draw = random.Random(5)
 
